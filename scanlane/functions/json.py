@@ -27,18 +27,18 @@ def json_object(body: Column | str) -> Column:
     inside ``[...]`` and inside ``[...,0]`` closes that gap: only a body that
     is one complete value followed by nothing but white space yields a
     one-element array in the first form and a two-element array in the
-    second.  Surrounding white space and pretty-printing are allowed.
+    second.  The value is an object when the body starts (after white space)
+    with ``{``.  Surrounding white space and pretty-printing are allowed.
     """
     b = _col(body)
-    one = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    one = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))), "$", "array<variant>")
     two = F.try_parse_json(F.concat(F.lit("["), b, F.lit(",0]")))
-    first = F.try_variant_get(one, "$[0]", "variant")
     single = (
-        (F.array_size(F.try_variant_get(one, "$", "array<variant>")) == 1)
+        b.rlike(r"^\s*\{")
+        & (F.array_size(one) == 1)
         & (F.array_size(F.try_variant_get(two, "$", "array<variant>")) == 2)
-        & F.schema_of_variant(first).startswith("OBJECT")
     )
-    return F.when(single, first)
+    return F.when(single, F.try_element_at(one, F.lit(1)))
 
 
 def is_json_object(body: Column | str) -> Column:
@@ -122,6 +122,6 @@ def form_value(body: Column | str, name: str) -> Column:
     """First value of ``name`` in a form-encoded body, percent-decoded ('+' is a space)."""
     pairs = F.split(_col(body), "&")
     hits = F.filter(pairs, lambda p: F.split_part(p, F.lit("="), F.lit(1)) == F.lit(name))
-    raw = F.element_at(hits, 1)
+    raw = F.try_element_at(hits, F.lit(1))
     value = F.when(raw.isNotNull(), F.regexp_extract(raw, r"^[^=]*=(.*)$", 1))
     return F.try_url_decode(value)

@@ -34,10 +34,21 @@ def read_api_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(API_REQUESTS).parquet(table_path(path, "api_requests"))
 
 
-def distinct_requests(raw: DataFrame, route: str | None = None) -> DataFrame:
-    """One row per request_id (exact repeats count once), optionally of one route."""
+def distinct_requests(raw: DataFrame, route: str | None = None, parse_body: bool = False) -> DataFrame:
+    """One row per request_id (exact repeats count once), optionally of one route.
+
+    With ``parse_body`` the row also carries ``_v``: the body parsed once as a
+    VARIANT (null unless it is exactly one JSON object).  The parse runs after
+    the deduplicating shuffle, so it is spread over all shuffle partitions
+    and done once per distinct request.  Callers read fields from ``_v`` and
+    do not filter on it directly, so the optimizer never copies the parse
+    into a pushed-down filter.
+    """
     df = raw if route is None else raw.where(F.col("route") == route)
-    return df.dropDuplicates(["request_id"])
+    df = df.dropDuplicates(["request_id"])
+    if parse_body:
+        df = df.withColumn("_v", J.json_object(F.col("body")))
+    return df
 
 
 def route_kind(route: Column) -> Column:
@@ -91,11 +102,9 @@ def cart_sync_requests(raw: DataFrame) -> DataFrame:
 
     ``items`` is null unless the body is a JSON object whose items is an array.
     """
-    df = distinct_requests(raw, ROUTE_CART_SYNC)
-    v = J.json_object(F.col("body"))
-    items = F.when(
-        J.field_type(v, "items").startswith("ARRAY"), F.try_variant_get(v, "$.items", "array<variant>")
-    )
+    df = distinct_requests(raw, ROUTE_CART_SYNC, parse_body=True)
+    v = F.col("_v")
+    items = F.try_variant_get(v, "$.items", "array<variant>")
     return df.select(
         "request_id",
         "ts",
@@ -113,14 +122,23 @@ def cart_sync_lines(syncs: DataFrame) -> DataFrame:
     product_id and qty take a JSON integer or a string of only an integer;
     anything else is null.  The client's unit_price is never read.
     """
-    lines = syncs.where(F.col("items").isNotNull()).select(
-        "request_id", F.posexplode("items").alias("position", "element")
+    # posexplode_outer plus a filter on its output: with plain posexplode the
+    # optimizer would add a size(items) > 0 filter below the projection that
+    # parses the body, and parse every body twice.
+    lines = syncs.select("request_id", F.posexplode_outer("items").alias("position", "element")).where(
+        F.col("position").isNotNull()
     )
-    return lines.select(
+    fields = lines.select(
         "request_id",
         F.col("position").cast("int").alias("position"),
-        J.integer_value(F.try_variant_get("element", "$.product_id", "variant")).alias("product_id"),
-        J.integer_value(F.try_variant_get("element", "$.qty", "variant")).alias("qty"),
+        F.try_variant_get("element", "$.product_id", "variant").alias("_product_id"),
+        F.try_variant_get("element", "$.qty", "variant").alias("_qty"),
+    )
+    return fields.select(
+        "request_id",
+        "position",
+        J.integer_value(F.col("_product_id")).alias("product_id"),
+        J.integer_value(F.col("_qty")).alias("qty"),
     )
 
 
@@ -134,9 +152,9 @@ def parse_cart_sync_lines(raw: DataFrame) -> DataFrame:
 
 def checkout_requests(raw: DataFrame) -> DataFrame:
     """Distinct checkouts with the payment fields read from JSON or form bodies."""
-    df = distinct_requests(raw, ROUTE_CHECKOUT)
+    df = distinct_requests(raw, ROUTE_CHECKOUT, parse_body=True)
     form = is_form(F.col("content_type"))
-    v = J.json_object(F.col("body"))
+    v = F.col("_v")
     method = F.when(form, J.form_value("body", "payment_method")).otherwise(J.json_text(v, "payment_method"))
     phone = F.when(form, J.form_value("body", "payment_phone")).otherwise(J.json_text(v, "payment_phone"))
     return df.select(
@@ -155,8 +173,8 @@ def checkout_requests(raw: DataFrame) -> DataFrame:
 
 def registration_requests(raw: DataFrame) -> DataFrame:
     """Distinct sign-ups with name, phone and password length (never the password)."""
-    df = distinct_requests(raw, ROUTE_REGISTER)
-    v = J.json_object(F.col("body"))
+    df = distinct_requests(raw, ROUTE_REGISTER, parse_body=True)
+    v = F.col("_v")
     password = J.json_string(v, "password")
     return df.select(
         "request_id",
@@ -170,8 +188,8 @@ def registration_requests(raw: DataFrame) -> DataFrame:
 
 
 def login_requests(raw: DataFrame) -> DataFrame:
-    df = distinct_requests(raw, ROUTE_LOGIN)
-    v = J.json_object(F.col("body"))
+    df = distinct_requests(raw, ROUTE_LOGIN, parse_body=True)
+    v = F.col("_v")
     return df.select("request_id", "ts", J.json_string(v, "phone").alias("phone"))
 
 
@@ -180,8 +198,8 @@ def login_requests(raw: DataFrame) -> DataFrame:
 
 def product_create_requests(raw: DataFrame) -> DataFrame:
     """Distinct new-product requests with every field read and coerced."""
-    df = distinct_requests(raw, ROUTE_PRODUCT_CREATE)
-    v = J.json_object(F.col("body"))
+    df = distinct_requests(raw, ROUTE_PRODUCT_CREATE, parse_body=True)
+    v = F.col("_v")
     price_raw = J.field(v, "price")
     price_type = F.schema_of_variant(price_raw)
     price_is_zero = price_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | price_type.startswith(
@@ -211,8 +229,8 @@ def product_create_requests(raw: DataFrame) -> DataFrame:
 
 def product_update_requests(raw: DataFrame) -> DataFrame:
     """Distinct product edits with the target id and every editable field."""
-    df = distinct_requests(raw, ROUTE_PRODUCT_UPDATE)
-    v = J.json_object(F.col("body"))
+    df = distinct_requests(raw, ROUTE_PRODUCT_UPDATE, parse_body=True)
+    v = F.col("_v")
     target = F.when(F.col("path_param").rlike(r"^-?[0-9]+$"), F.col("path_param").try_cast("bigint"))
     return df.select(
         "request_id",
