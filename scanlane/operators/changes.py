@@ -88,14 +88,10 @@ def sync_weights(judged: DataFrame, lines: DataFrame, products: DataFrame) -> Da
     )
 
 
-def weight_alerts(weights: DataFrame, alerts: DataFrame, limit_kg: float = WEIGHT_LIMIT_KG) -> DataFrame:
-    """One security alert per accepted sync weighing strictly more than ``limit_kg``.
-
-    Every such sync raises its own alert, even on the same trip.  New ids
-    continue after the largest stored alert id, in request order.
-    """
+def weight_alert_rows(weights: DataFrame, limit_kg: float = WEIGHT_LIMIT_KG) -> DataFrame:
+    """Alert rows (without ids) for accepted syncs weighing strictly more than ``limit_kg``."""
     heavy = weights.where(F.col("total_weight") > F.lit(limit_kg))
-    rows = heavy.select(
+    return heavy.select(
         "request_id",
         "session_id",
         F.lit(WEIGHT_ALERT_TYPE).alias("type"),
@@ -105,10 +101,19 @@ def weight_alerts(weights: DataFrame, alerts: DataFrame, limit_kg: float = WEIGH
         F.lit(False).alias("resolved"),
         F.col("ts").alias("created_at"),
     )
-    numbered = _numbered(rows, alerts, [F.col("request_id")])
-    return numbered.select(
-        "request_id", "id", "session_id", "type", "icon", "title", "detail", "resolved", "created_at"
-    )
+
+
+ALERT_OUTPUT = ["request_id", "id", "session_id", "type", "icon", "title", "detail", "resolved", "created_at"]
+
+
+def weight_alerts(weights: DataFrame, alerts: DataFrame, limit_kg: float = WEIGHT_LIMIT_KG) -> DataFrame:
+    """One security alert per accepted sync weighing strictly more than ``limit_kg``.
+
+    Every such sync raises its own alert, even on the same trip.  New ids
+    continue after the largest stored alert id, in request order.
+    """
+    numbered = _numbered(weight_alert_rows(weights, limit_kg), alerts, [F.col("request_id")])
+    return numbered.select(*ALERT_OUTPUT)
 
 
 def replace_carts(judged: DataFrame, lines: DataFrame, cart_lines: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:

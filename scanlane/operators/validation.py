@@ -18,6 +18,7 @@ from scanlane.operators.lookups import admin_ids, trips_by_key
 from scanlane.schemas import PAYMENT_METHODS, UNSIGNED_MAX
 from scanlane.sources.lake import ensure_checkpoint_dir
 from scanlane.sources.requests import (
+    cart_sync_elements,
     cart_sync_lines,
     cart_sync_requests,
     checkout_requests,
@@ -37,41 +38,41 @@ def judge_cart_syncs(api_requests: DataFrame, shop_sessions: DataFrame, products
     """Judge every distinct cart sync against the snapshot.
 
     Returns (judged, lines): judged has request_id, ts, caller_id, session_id,
-    line_count, reason and items; lines holds the parsed elements of every
-    sync (request_id, position, product_id, qty).
+    line_count and reason; lines holds the parsed elements of every sync
+    (request_id, position, product_id, qty).  Elements are checked against
+    the catalog and regrouped per request in one pass: the rows are still
+    partitioned by request_id from deduplication, so the regrouping needs no
+    further shuffle.
     """
-    syncs = cart_sync_requests(api_requests)
-    lines = cart_sync_lines(syncs)
+    elements = cart_sync_elements(cart_sync_requests(api_requests))
     known = products.select(F.col("id").alias("_pid")).distinct()
-    checked = lines.join(known, lines["product_id"] == known["_pid"], "left")
-    bad_element = (
+    checked = elements.join(known, elements["product_id"] == known["_pid"], "left")
+    is_line = F.col("position").isNotNull()
+    bad_element = is_line & (
         F.col("product_id").isNull() | F.col("_pid").isNull() | F.col("qty").isNull() | (F.col("qty") < 0)
     )
-    per_sync = checked.groupBy(F.col("request_id").alias("_rid")).agg(
-        (
-            F.max(F.when(bad_element, 1).otherwise(0)).cast("boolean")
-            | (F.count("product_id") > F.count_distinct("product_id"))
-        ).alias("_bad_line")
+    per_sync = checked.groupBy("request_id").agg(
+        F.first("ts").alias("ts"),
+        F.first("caller_id").alias("caller_id"),
+        F.first("session_key").alias("session_key"),
+        F.first("line_count").alias("line_count"),
+        F.max(bad_element).alias("_bad"),
+        F.count("product_id").alias("_ids"),
+        F.size(F.collect_set("product_id")).alias("_distinct_ids"),
     )
     trips = trips_by_key(shop_sessions)
-    j = syncs.join(trips, "session_key", "left").join(per_sync, syncs["request_id"] == per_sync["_rid"], "left")
+    j = per_sync.join(trips, "session_key", "left")
+    bad_line = F.coalesce(F.col("_bad"), F.lit(False)) | (F.col("_ids") > F.col("_distinct_ids"))
     reason = (
         F.when(F.col("caller_id").isNull(), F.lit("unauthenticated"))
-        .when(F.col("items").isNull(), F.lit("items_required"))
+        .when(F.col("line_count").isNull(), F.lit("items_required"))
         .when(F.col("session_id").isNull(), F.lit("not_found"))
         .when(F.col("caller_id") != F.col("user_id"), F.lit("forbidden"))
         .when(~F.coalesce(F.col("status") == "active", F.lit(False)), F.lit("not_active"))
-        .when(F.coalesce("_bad_line", F.lit(False)), F.lit("bad_line"))
+        .when(bad_line, F.lit("bad_line"))
     )
-    judged = j.select(
-        "request_id",
-        "ts",
-        "caller_id",
-        "session_id",
-        F.array_size("items").cast("int").alias("line_count"),
-        reason.alias("reason"),
-    )
-    return judged, lines
+    judged = j.select("request_id", "ts", "caller_id", "session_id", "line_count", reason.alias("reason"))
+    return judged, cart_sync_lines(elements)
 
 
 def validate_cart_syncs(api_requests: DataFrame, shop_sessions: DataFrame, products: DataFrame) -> DataFrame:

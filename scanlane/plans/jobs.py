@@ -18,7 +18,7 @@ from scanlane.operators.baskets import session_detail, shopper_history
 from scanlane.operators.lookups import session_visibility
 from scanlane.schemas import ROUTE_HISTORY
 from scanlane.sources.export import trip_documents, write_json_lines
-from scanlane.sources.lake import lake_path
+from scanlane.sources.lake import ensure_checkpoint_dir, lake_path
 from scanlane.sources.requests import (
     distinct_requests,
     ingest_request_log,
@@ -46,6 +46,17 @@ def _write_once(df: DataFrame, location: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint an intermediate that several outputs of a job read.
+
+    The rows are written once to the session's shared checkpoint folder, so
+    later outputs neither recompute the plan nor depend on executors that may
+    since have been lost.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _quarantine(judged: DataFrame, spark: SparkSession, job: str, path: str) -> None:
     rejected = judged.where(F.col("reason").isNotNull())
     rejected.write.mode("overwrite").parquet(lake_path(spark, "quarantine", version_label(job, path)))
@@ -145,7 +156,7 @@ def run_validate_products(spark: SparkSession, path: str) -> DataFrame:
 def _judged_syncs(spark: SparkSession, path: str):
     s = load_store(spark, path)
     judged, lines = validation.judge_cart_syncs(read_api_requests(spark, path), s.shop_sessions, s.products)
-    return s, judged, lines
+    return s, _materialize(judged), _materialize(lines)
 
 
 def run_sync_weights(spark: SparkSession, path: str) -> DataFrame:
@@ -224,7 +235,7 @@ def run_cart_sync_job(spark: SparkSession, path: str) -> DataFrame:
 def _judged_checkouts(spark: SparkSession, path: str):
     s = load_store(spark, path)
     judged = validation.judge_checkouts(read_api_requests(spark, path), s.shop_sessions, s.cart_lines, s.products)
-    return s, judged
+    return s, _materialize(judged)
 
 
 def run_checkout_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -295,7 +306,7 @@ def run_register_users(spark: SparkSession, path: str) -> DataFrame:
 def run_registration_job(spark: SparkSession, path: str) -> DataFrame:
     """Whole sign-up job: judge in order, create accepted accounts, publish them."""
     s = load_store(spark, path)
-    judged = validation.judge_registrations(read_api_requests(spark, path), s.accounts)
+    judged = _materialize(validation.judge_registrations(read_api_requests(spark, path), s.accounts))
     _quarantine(judged.drop("password_hash"), spark, "registration_job", path)
     new = _write_once(
         changes.register_users(judged, s.accounts),
@@ -339,7 +350,7 @@ def run_product_admin_job(spark: SparkSession, path: str) -> DataFrame:
     """
     s = load_store(spark, path)
     requests = read_api_requests(spark, path)
-    judged = validation.judge_product_creates(requests, s.accounts, s.products)
+    judged = _materialize(validation.judge_product_creates(requests, s.accounts, s.products))
     _quarantine(judged, spark, "product_admin_job", path)
     created = changes.create_products(judged, s.products)
     edits = changes.valid_product_edits(requests, s.accounts)

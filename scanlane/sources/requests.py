@@ -116,35 +116,45 @@ def cart_sync_requests(raw: DataFrame) -> DataFrame:
     )
 
 
-def cart_sync_lines(syncs: DataFrame) -> DataFrame:
-    """One row per element of each sync's items array, with coerced numbers.
+def cart_sync_elements(syncs: DataFrame) -> DataFrame:
+    """Every sync with one row per items element (one row with null position
+    when items is null or empty), product_id and qty coerced.
 
     product_id and qty take a JSON integer or a string of only an integer;
-    anything else is null.  The client's unit_price is never read.
+    anything else is null.  The client's unit_price is never read.  All sync
+    columns are kept, so per-sync checks can regroup these rows on
+    request_id without joining back to the syncs (and parsing them again).
     """
-    # posexplode_outer plus a filter on its output: with plain posexplode the
-    # optimizer would add a size(items) > 0 filter below the projection that
-    # parses the body, and parse every body twice.
-    lines = syncs.select("request_id", F.posexplode_outer("items").alias("position", "element")).where(
-        F.col("position").isNotNull()
+    keep = [c for c in syncs.columns if c != "items"]
+    exploded = syncs.select(
+        *keep,
+        F.array_size("items").cast("int").alias("line_count"),
+        F.posexplode_outer("items").alias("position", "element"),
     )
-    fields = lines.select(
-        "request_id",
+    fields = exploded.select(
+        *keep,
+        "line_count",
         F.col("position").cast("int").alias("position"),
         F.try_variant_get("element", "$.product_id", "variant").alias("_product_id"),
         F.try_variant_get("element", "$.qty", "variant").alias("_qty"),
     )
     return fields.select(
-        "request_id",
+        *keep,
+        "line_count",
         "position",
         J.integer_value(F.col("_product_id")).alias("product_id"),
         J.integer_value(F.col("_qty")).alias("qty"),
     )
 
 
+def cart_sync_lines(elements: DataFrame) -> DataFrame:
+    """Typed cart lines (request_id, position, product_id, qty) of the elements."""
+    return elements.where(F.col("position").isNotNull()).select("request_id", "position", "product_id", "qty")
+
+
 def parse_cart_sync_lines(raw: DataFrame) -> DataFrame:
     """Typed cart lines of every distinct cart-sync request (empty arrays give none)."""
-    return cart_sync_lines(cart_sync_requests(raw))
+    return cart_sync_lines(cart_sync_elements(cart_sync_requests(raw)))
 
 
 # ----------------------------------------------------------------- checkouts
