@@ -1,6 +1,7 @@
 """Identifiers for new rows.
 
-Numeric ids continue after the current maximum, in a stated order.  A
+Numeric ids continue after the current maximum: in a stated order where the
+order matters (new accounts and products), or merely unique otherwise.  A
 global ``row_number()`` would pull every row into one task, so ranks are
 computed on range partitions instead: each partition numbers its own rows
 and adds the row count of the partitions before it (a small table with one
@@ -62,6 +63,16 @@ def next_ids(df: DataFrame, order: Sequence[Column | str], start: Column, name:
     return ranked.withColumn(name, start + F.col("_rank")).drop("_rank")
 
 
+def unique_ids_after(df: DataFrame, start: Column, name: str = "id") -> DataFrame:
+    """Give every row a distinct id above ``start`` (a one-row aggregate joined as a scalar).
+
+    Used where ids only need to be new and unique, not ordered: Spark's
+    ``monotonically_increasing_id`` is unique across partitions, so no rank
+    and no extra job is needed.
+    """
+    return df.withColumn(name, start + F.lit(1) + F.monotonically_increasing_id())
+
+
 def hashed_id(prefix: str, request_id: Column | str) -> Column:
     """``prefix`` plus the first 24 hex digits (upper case) of SHA-256 of the
     request id as text: fits a 36-character id column and cannot equal an id

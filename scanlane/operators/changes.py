@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.functions.ids import hashed_id, next_ids
+from scanlane.functions.ids import hashed_id, next_ids, unique_ids_after
 from scanlane.functions.keys import line_weight, utc_midnight, weight_total
 from scanlane.functions.weights import weight_alert_detail
 from scanlane.operators.lookups import admin_ids
@@ -56,6 +56,12 @@ def _numbered(rows: DataFrame, existing: DataFrame, order: list[Column | str], n
     return next_ids(with_start, order, F.col("_start"), name).drop("_start")
 
 
+def _fresh_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> DataFrame:
+    """Give ``rows`` new unique ids above the current maximum id of ``existing``."""
+    with_start = rows.crossJoin(_max_id(existing))
+    return unique_ids_after(with_start, F.col("_start"), name).drop("_start")
+
+
 # ---------------------------------------------------------------- cart syncs
 
 
@@ -110,9 +116,9 @@ def weight_alerts(weights: DataFrame, alerts: DataFrame, limit_kg: float = WEIGH
     """One security alert per accepted sync weighing strictly more than ``limit_kg``.
 
     Every such sync raises its own alert, even on the same trip.  New ids
-    continue after the largest stored alert id, in request order.
+    are unique and above the largest stored alert id.
     """
-    numbered = _numbered(weight_alert_rows(weights, limit_kg), alerts, [F.col("request_id")])
+    numbered = _fresh_ids(weight_alert_rows(weights, limit_kg), alerts)
     return numbered.select(*ALERT_OUTPUT)
 
 
@@ -135,7 +141,7 @@ def replace_carts(judged: DataFrame, lines: DataFrame, cart_lines: DataFrame, pr
     )
     priced = price_cart_lines(lines.join(winners.select("request_id"), "request_id", "left_semi"), products)
     fresh = priced.join(winners, "request_id")
-    fresh = _numbered(fresh, cart_lines, [F.col("request_id"), F.col("position")])
+    fresh = _fresh_ids(fresh, cart_lines)
     new_lines = fresh.select("id", "session_id", "product_id", "qty", "unit_price", "scanned_at")
     kept = cart_lines.join(last.select("session_id"), "session_id", "left_anti")
     return kept.unionByName(new_lines), new_lines

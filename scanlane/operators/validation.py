@@ -184,26 +184,34 @@ def first_on_two_keys(candidates: DataFrame, key1: str, key2: str, order: str =
     remaining ones is accepted; every remaining candidate sharing a key with an
     accepted one is rejected; the rest go to the next round.  Each round
     accepts at least the earliest remaining candidate, and the result equals
-    one-by-one insertion.  Rounds are checkpointed to keep plans short.
+    one-by-one insertion.  The remaining set is checkpointed every round, so
+    plans stay short however many rounds a batch needs.
     """
     ensure_checkpoint_dir(candidates.sparkSession)
     remaining = candidates.select("request_id", key1, key2, order).checkpoint(eager=True)
     accepted: DataFrame | None = None
-    while remaining.take(1):
+    while not remaining.isEmpty():
         first1 = remaining.groupBy(key1).agg(F.min(order).alias("_f1"))
         first2 = remaining.groupBy(key2).agg(F.min(order).alias("_f2"))
         winners = (
             remaining.join(first1, key1).join(first2, key2)
             .where((F.col(order) == F.col("_f1")) & (F.col(order) == F.col("_f2")))
-            .select("request_id", key1, key2, order)
-            .checkpoint(eager=True)
+            .select("request_id", key1, key2)
         )
-        accepted = winners.select("request_id") if accepted is None else accepted.unionByName(winners.select("request_id"))
-        remaining = (
+        rest = (
             remaining.join(winners.select(key1).distinct(), key1, "left_anti")
             .join(winners.select(key2).distinct(), key2, "left_anti")
+        )
+        # One pass writes both the winners and the survivors of this round.
+        both = (
+            remaining.join(winners.select("request_id", F.lit(True).alias("_won")), "request_id", "left")
+            .join(rest.select("request_id", F.lit(True).alias("_kept")), "request_id", "left")
+            .where(F.col("_won").isNotNull() | F.col("_kept").isNotNull())
             .checkpoint(eager=True)
         )
+        won = both.where(F.col("_won").isNotNull()).select("request_id")
+        accepted = won if accepted is None else accepted.unionByName(won)
+        remaining = both.where(F.col("_kept").isNotNull()).select("request_id", key1, key2, order)
     if accepted is None:
         return candidates.sparkSession.createDataFrame([], "request_id bigint")
     return accepted
@@ -243,6 +251,7 @@ def judge_product_creates(api_requests: DataFrame, accounts: DataFrame, products
     barcodes = _catalog_keys(products, "barcode", "_cb")
     p = p.join(codes, p["_ck"] == codes["_cc"], "left").join(barcodes, p["_bk"] == barcodes["_cb"], "left")
     clash = F.col("_cc").isNotNull() | F.col("_cb").isNotNull()
+    p = p.checkpoint(eager=True)
     candidates = p.where(F.col("_early").isNull() & ~clash)
     accepted = first_on_two_keys(candidates, "_ck", "_bk").withColumn("_accepted", F.lit(True))
     p = p.join(accepted, "request_id", "left")

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from scanlane.operators import changes, quality, validation
 from scanlane.operators.baskets import session_detail, shopper_history
 from scanlane.operators.lookups import session_visibility
+from scanlane.operators.replay import replay_session_log
 from scanlane.schemas import ROUTE_HISTORY
 from scanlane.sources.export import trip_documents, write_json_lines
 from scanlane.sources.lake import ensure_checkpoint_dir, lake_path
 from scanlane.sources.requests import (
     distinct_requests,
     ingest_request_log,
+    land_requests,
+    read_landed_requests,
     parse_cart_sync_lines,
     read_api_requests,
 )
@@ -107,16 +110,16 @@ def run_store_quality_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_ingest_request_log(spark: SparkSession, path: str) -> DataFrame:
-    """Land typed requests in one folder per kind; malformed bodies go to quarantine."""
+    """Land typed requests in one folder per kind; malformed bodies go to quarantine.
+
+    One write lays out ``landing=typed/kind=<kind>/`` and
+    ``landing=quarantine/kind=<kind>/``, so the log is classified once.
+    """
     typed = ingest_request_log(read_api_requests(spark, path))
-    base = lake_path(spark, "requests", version_label("ingest", path))
-    landed = typed.drop("body", "content_type")
-    landed.where(F.col("reason").isNull()).write.mode("overwrite").partitionBy("kind").parquet(f"{base}/typed")
-    landed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
-    typed_back = spark.read.parquet(f"{base}/typed")
-    quarantined = spark.read.parquet(f"{base}/quarantine")
-    cols = ["request_id", "kind", "ts", "received_at", "caller_id", "path_param", "body_format", "reason"]
-    return typed_back.select(*cols).unionByName(quarantined.select(*cols))
+    location = lake_path(spark, "requests", version_label("ingest", path))
+    landed = land_requests(typed)
+    landed.write.mode("overwrite").partitionBy("landing", "kind").parquet(location)
+    return read_landed_requests(spark, location)
 
 
 def run_parse_cart_sync_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -498,3 +501,20 @@ def run_export_json_documents(spark: SparkSession, path: str) -> DataFrame:
     write_json_lines(docs, location)
     back = spark.read.text(location)
     return back.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("doc"))
+
+
+def run_session_log_replay_job(spark: SparkSession, path: str) -> DataFrame:
+    """Replay logged opens, syncs and checkouts in time order; publish the resulting store.
+
+    Returns one row per replayed request: request_id, kind, session_id and
+    reason (null when the request took effect).
+    """
+    s = load_store(spark, path)
+    outcomes, new_store = replay_session_log(s, read_api_requests(spark, path))
+    location = lake_path(spark, "replay", version_label("session_log_replay", path))
+    outcomes = _write_once(outcomes, location)
+    publish_store(
+        spark, path, _store_root(spark), version_label("session_log_replay-store", path),
+        shop_sessions=new_store.shop_sessions, cart_lines=new_store.cart_lines, payments=new_store.payments,
+    )
+    return outcomes

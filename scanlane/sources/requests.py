@@ -94,6 +94,28 @@ def ingest_request_log(raw: DataFrame) -> DataFrame:
     return classify_requests(raw.dropDuplicates(["request_id"]))
 
 
+LANDED_COLUMNS = ["request_id", "kind", "ts", "received_at", "caller_id", "path_param", "body_format", "reason"]
+LANDED_SCHEMA = (
+    "request_id bigint, ts timestamp, received_at timestamp, caller_id bigint, path_param string, "
+    "body_format string, reason string, body string, content_type string, landing string, kind string"
+)
+
+
+def land_requests(typed: DataFrame) -> DataFrame:
+    """Classified requests with their landing area: 'typed', or 'quarantine' for malformed bodies.
+
+    Written partitioned by (landing, kind), typed requests land in one folder
+    per kind and quarantined ones keep their reason.
+    """
+    landing = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
+    return typed.withColumn("landing", landing)
+
+
+def read_landed_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Typed and quarantined requests written by ``land_requests`` (without bodies)."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(location).select(*LANDED_COLUMNS)
+
+
 # ---------------------------------------------------------------- cart syncs
 
 

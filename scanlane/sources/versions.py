@@ -72,7 +72,8 @@ def publish(
 ) -> DataFrame:
     """Publish a version: write ``changed`` tables, reference ``unchanged`` ones.
 
-    ``unchanged`` maps table names to existing locations.  Returns the manifest
+    ``unchanged`` maps table names to existing locations; their row counts
+    are left null, since nothing was written for them.  Returns the manifest
     rows of the version (table_name, location, written, rows).
     """
     unchanged = unchanged or {}
@@ -84,8 +85,7 @@ def publish(
             n = spark.read.parquet(location).count()
             rows.append((label, name, location, True, n))
         for name, location in unchanged.items():
-            n = spark.read.parquet(location).count()
-            rows.append((label, name, location, False, n))
+            rows.append((label, name, location, False, None))
         now = dt.datetime.now(dt.timezone.utc)
         entries = spark.createDataFrame([(*r, now) for r in rows], MANIFEST_SCHEMA)
         entries.coalesce(1).write.mode("append").json(f"{root}/_manifest")

@@ -25,7 +25,7 @@ from scanlane.functions.keys import utc_date
 from scanlane.operators.changes import ALERT_OUTPUT, sync_weights, weight_alert_rows
 from scanlane.operators.validation import judge_cart_syncs
 from scanlane.schemas import API_REQUESTS, PAYMENTS, ROUTE_CART_SYNC
-from scanlane.sources.requests import classify_requests
+from scanlane.sources.requests import LANDED_COLUMNS, LANDED_SCHEMA, classify_requests, land_requests, read_landed_requests
 
 LATENESS = "12 hours"
 
@@ -87,22 +87,12 @@ def run_stream(query_df: DataFrame, sink: Callable[[DataFrame, int], None], chec
 # ------------------------------------------------------------ request ingest
 
 
-INGEST_COLUMNS = ["request_id", "kind", "ts", "received_at", "caller_id", "path_param", "body_format", "reason"]
-INGEST_SCHEMA = (
-    "request_id bigint, ts timestamp, received_at timestamp, caller_id bigint, path_param string, "
-    "body_format string, reason string, kind string"
-)
-
-
 def ingest_sink(out: str) -> Callable[[DataFrame, int], None]:
-    """Typed requests go to one folder per kind, malformed bodies to quarantine."""
+    """Typed requests go to one folder per kind, malformed bodies to quarantine, in one write per batch."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        typed = classify_requests(df).select(*INGEST_COLUMNS)
-        typed.where(F.col("reason").isNull()).write.mode("overwrite").partitionBy("kind").parquet(
-            f"{out}/typed/batch={batch_id}"
-        )
-        typed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        landed = land_requests(classify_requests(df))
+        landed.write.mode("overwrite").partitionBy("landing", "kind").parquet(f"{out}/batch={batch_id}")
 
     return write
 
@@ -113,9 +103,10 @@ def start_request_ingest(spark: SparkSession, pattern: str, out: str, checkpoint
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    typed = read_batches(spark, f"{out}/typed", INGEST_SCHEMA)
-    quarantined = read_batches(spark, f"{out}/quarantine", INGEST_SCHEMA)
-    return typed.select(*INGEST_COLUMNS).unionByName(quarantined.select(*INGEST_COLUMNS))
+    try:
+        return read_landed_requests(spark, out)
+    except AnalysisException:
+        return spark.createDataFrame([], LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 # --------------------------------------------------------- cart edit bursts
