@@ -5,7 +5,7 @@ prints a number: the exact decimal weight is first turned into the nearest
 binary double, and that double is rounded half up.  So 5.005 kg, whose double
 lies just below 5.005, prints as 5.00, while 6.125 (exact in binary) prints
 as 6.13.  Only weights whose third decimal is 5 can go either way; for them
-we decide whether the double lies above the decimal value with an exact
+we decide whether the double lies at or above the decimal value with an exact
 error-free product (Veltkamp split), all in JVM double arithmetic.
 """
 
@@ -26,7 +26,7 @@ def weight_two_places(weight: Column) -> Column:
     c = d * F.lit(134217729.0)
     hi = c - (c - d)
     lo = d - hi
-    above = ((hi * 1000.0 - thousandths.cast("double")) + lo * 1000.0) > 0
+    above = ((hi * 1000.0 - thousandths.cast("double")) + lo * 1000.0) >= 0
     last = F.pmod(thousandths, F.lit(10))
     up = (last > 5) | ((last == 5) & above)
     hundredths = F.floor(thousandths / 10).cast("bigint") + F.when(up, 1).otherwise(0)
