@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scanlane.sources.lake import lake_path
 from scanlane.sources.store import load_store
 from scanlane.sources.versions import version_label
+from scanlane.streaming import lifecycle as L
 from scanlane.streaming import streams as S
 
 
@@ -59,3 +60,33 @@ def run_stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _dirs(spark, "daily_revenue", path)
     S.start_daily_revenue(spark, log_pattern(path, "payments"), out, ck).awaitTermination()
     return S.read_daily_revenue(spark, out)
+
+
+def run_stream_session_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the logged opens, syncs and checkouts as a stream, one store version per micro-batch.
+
+    Returns the outcome of every applied request (request_id, kind,
+    session_id, reason).
+    """
+    out, ck = _dirs(spark, "session_lifecycle", path)
+    prefix = version_label("session_lifecycle", path)
+    L.start_session_lifecycle(
+        spark, log_pattern(path, "api_requests"), path, lake_path(spark, "store"), prefix, out, ck
+    ).awaitTermination()
+    return L.read_outcomes(spark, out)
+
+
+def run_stream_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """Keep the store current from the request stream and refresh the dashboard on every version.
+
+    A long-running deployment passes ``processing_time='4 seconds'`` to
+    ``start_session_lifecycle``; here the available log is drained and the
+    newest dashboard returned.
+    """
+    out, ck = _dirs(spark, "dashboard_stream", path)
+    prefix = version_label("dashboard_stream", path)
+    L.start_session_lifecycle(
+        spark, log_pattern(path, "api_requests"), path, lake_path(spark, "store"), prefix, out, ck,
+        dashboard_out=f"{out}-dashboard",
+    ).awaitTermination()
+    return L.read_dashboard(spark, f"{out}-dashboard")
