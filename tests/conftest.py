@@ -55,7 +55,7 @@ def normalize(value):
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        return tuple(normalize(v) for v in value.values())
     return value
 
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from scanlane.oracles import oracle_queries
-from scanlane.plans import jobs, reports
+from scanlane.plans import jobs, reports, streams
 from scanlane.schemas import STORE_TABLES
 
 from .conftest import assert_same_rows
@@ -17,7 +17,7 @@ ORACLES = oracle_queries()
 
 
 def runner(name: str):
-    for module in (reports, jobs):
+    for module in (reports, jobs, streams):
         fn = getattr(module, f"run_{name}", None)
         if fn is not None:
             return fn
