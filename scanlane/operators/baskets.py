@@ -30,6 +30,29 @@ def known_product_lines(cart_lines: DataFrame, products: DataFrame, *product_col
     return cart_lines.join(prod, cart_lines["product_id"] == prod["_pid"], "inner").drop("_pid")
 
 
+def cart_summary(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per stored cart with the figures every report needs.
+
+    line_count, units and value count every line (unknown products
+    included); known_lines, known_value and weight only lines whose product
+    exists (weight also skips null weights).  The sums are partially
+    aggregated before the shuffle on session_id, so reports join one small
+    row per cart instead of shuffling cart lines; the same plan in several
+    sections of one query is computed once.
+    """
+    prod = products.select(F.col("id").alias("_pid"), "weight_kg")
+    lines = cart_lines.join(prod, cart_lines["product_id"] == prod["_pid"], "left")
+    known = F.col("_pid").isNotNull()
+    return lines.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        money_total(F.col("qty")).alias("units"),
+        money_total(line_amount()).alias("value"),
+        F.count("_pid").alias("known_lines"),
+        money_total(F.when(known, line_amount())).alias("known_value"),
+        weight_total(line_weight()).alias("weight"),
+    )
+
+
 def cart_totals(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per stored cart with at least one known product: line_count, money total
     at stored prices and weight at current catalog weights."""
@@ -137,23 +160,17 @@ def shopper_history(
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
     )
-    kept = top.select(F.col("id").alias("session_id"))
-    lines = (
-        cart_lines.join(kept, "session_id", "left_semi")
-        .groupBy("session_id")
-        .agg(F.count(F.lit(1)).alias("item_count"), F.sum(line_amount()).alias("total"))
+    # Per-cart and per-trip payment figures are reduced map-side and joined
+    # once to the kept trips (one small row per trip, no cart lines shuffled).
+    lines = cart_lines.groupBy(F.col("session_id").alias("_lsid")).agg(
+        F.count(F.lit(1)).alias("item_count"), F.sum(line_amount()).alias("total")
     )
-    pays = (
-        payments.join(kept, "session_id", "left_semi")
-        .groupBy("session_id")
-        .agg(
-            F.max("payment_method").alias("payment_method"),
-            F.max("id").alias("txn_id"),
-            F.count(F.lit(1)).alias("payment_count"),
-        )
+    pays = payments.groupBy(F.col("session_id").alias("_psid")).agg(
+        F.max("payment_method").alias("payment_method"),
+        F.max("id").alias("txn_id"),
+        F.count(F.lit(1)).alias("payment_count"),
     )
-    out = top.join(lines, top["id"] == lines["session_id"], "left").drop("session_id")
-    out = out.join(pays, out["id"] == pays["session_id"], "left")
+    out = top.join(lines, top["id"] == lines["_lsid"], "left").join(pays, top["id"] == pays["_psid"], "left")
     item_count = F.coalesce("item_count", F.lit(0)).cast("bigint")
     total = F.coalesce("total", F.lit(0)).cast("bigint")
     fan = F.greatest(F.coalesce("payment_count", F.lit(0)), F.lit(1))

@@ -21,7 +21,7 @@ from scanlane.functions.keys import (
     utc_midnight,
     weight_total,
 )
-from scanlane.operators.baskets import live_session_items
+from scanlane.operators.baskets import cart_summary, live_session_items
 from scanlane.operators.lookups import session_headers
 from scanlane.schemas import DEFAULT_AS_OF, LIVE_STATUSES
 
@@ -41,24 +41,17 @@ def live_sessions(
     known products with a weight.  Empty carts stay with 0, 0 and 0.000.
     """
     trips = session_headers(_live(shop_sessions), accounts)
-    lines = cart_lines.join(trips.select(F.col("id").alias("session_id")), "session_id", "left_semi")
-    weights = products.select(F.col("id").alias("_pid"), "weight_kg")
-    lines = lines.join(weights, lines["product_id"] == weights["_pid"], "left")
-    carts = lines.groupBy(F.col("session_id").alias("_sid")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(line_amount()).alias("_value"),
-        F.sum(line_weight()).alias("_weight"),
-    )
-    out = trips.join(carts, trips["id"] == carts["_sid"], "left")
+    carts = cart_summary(cart_lines, products)
+    out = trips.join(carts, trips["id"] == carts["session_id"], "left")
     return out.select(
         "id",
         "status",
         "started_at",
         "full_name",
         "phone",
-        F.coalesce("_n", F.lit(0)).cast("bigint").alias("item_count"),
-        F.coalesce("_value", F.lit(0)).cast("bigint").alias("cart_total"),
-        F.coalesce("_weight", F.lit(0)).cast("decimal(38,3)").alias("cart_weight"),
+        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("item_count"),
+        F.coalesce("value", F.lit(0)).cast("bigint").alias("cart_total"),
+        F.coalesce("weight", F.lit(0)).cast("decimal(38,3)").alias("cart_weight"),
     )
 
 
@@ -68,13 +61,17 @@ def completed_today(
     payments: DataFrame,
     cart_lines: DataFrame,
     as_of: str | dt.date = DEFAULT_AS_OF,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Trips completed on ``as_of`` (UTC) with owner, latest payment and line counts.
 
     The latest payment of any status is taken by (created_at, id).  The
     ``item_count_fanout`` column multiplies the line count by the number of
-    payments, as the dashboard showed it.
+    payments, as the dashboard showed it.  ``products`` (optional) lets the
+    line counts share the dashboard's per-cart summary.
     """
+    if products is None:
+        products = cart_lines.sparkSession.createDataFrame([], "id bigint, weight_kg decimal(6,3)")
     done = shop_sessions.where((F.col("status") == "completed") & on_utc_day("ended_at", as_of))
     trips = session_headers(done, accounts)
     ids = trips.select(F.col("id").alias("session_id"))
@@ -89,11 +86,7 @@ def completed_today(
             F.count(F.lit(1)).alias("_payments"),
         )
     )
-    lines = (
-        cart_lines.join(ids, "session_id", "left_semi")
-        .groupBy(F.col("session_id").alias("_lsid"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    lines = cart_summary(cart_lines, products).select(F.col("session_id").alias("_lsid"), F.col("line_count").alias("_n"))
     out = trips.join(pays, trips["id"] == pays["_psid"], "left").join(
         lines, trips["id"] == lines["_lsid"], "left"
     )
@@ -116,17 +109,22 @@ def store_kpis(
     cart_lines: DataFrame,
     payments: DataFrame,
     as_of: str | dt.date = DEFAULT_AS_OF,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one row of headline figures; empty inputs give zeros.
 
     Three global aggregates, each one row, combined by a cross join of
-    one-row tables.
+    one-row tables.  With ``products`` the cart figures come from the shared
+    per-cart summary (so the dashboard computes it once).
     """
     live = _live(shop_sessions)
     trips = live.agg(F.count(F.lit(1)).cast("bigint").alias("active_sessions"))
-    carts = cart_lines.join(live.select(F.col("id").alias("session_id")), "session_id", "left_semi").agg(
-        money_total(F.col("qty")).alias("live_items"),
-        money_total(line_amount()).alias("live_value"),
+    summary = cart_summary(cart_lines, products) if products is not None else cart_lines.groupBy("session_id").agg(
+        money_total(F.col("qty")).alias("units"), money_total(line_amount()).alias("value")
+    )
+    carts = summary.join(live.select(F.col("id").alias("session_id")), "session_id", "left_semi").agg(
+        money_total(F.col("units")).alias("live_items"),
+        money_total(F.col("value")).alias("live_value"),
     )
     paid = payments.where((F.col("status") == "success") & on_utc_day("created_at", as_of)).agg(
         money_total(F.col("total_amount")).alias("today_revenue"),
@@ -150,12 +148,13 @@ def product_movement(
     are partially aggregated before their shuffle, and the small result is
     joined to the catalog.
     """
-    trips = shop_sessions.select(
+    is_live = F.col("status").isin(*LIVE_STATUSES)
+    sold_today = (F.col("status") == "completed") & on_utc_day("ended_at", as_of)
+    # The filter stands on its own so the Parquet scan can skip row groups.
+    trips = shop_sessions.where(is_live | sold_today).select(
         F.col("id").alias("session_id"),
-        F.when(F.col("status").isin(*LIVE_STATUSES), F.lit("live"))
-        .when((F.col("status") == "completed") & on_utc_day("ended_at", as_of), F.lit("sold"))
-        .alias("state"),
-    ).where(F.col("state").isNotNull())
+        F.when(is_live, F.lit("live")).otherwise(F.lit("sold")).alias("state"),
+    )
     lines = cart_lines.join(trips, "session_id", "inner")
     live = F.col("state") == "live"
     sold = F.col("state") == "sold"
@@ -254,11 +253,11 @@ def dashboard_snapshot(store, as_of: str | dt.date = DEFAULT_AS_OF, open_k: int
     All five sections are plans over the same ``store`` snapshot.  Each item is
     its own row, never one giant document.
     """
-    kpis = store_kpis(store.shop_sessions, store.cart_lines, store.payments, as_of)
+    kpis = store_kpis(store.shop_sessions, store.cart_lines, store.payments, as_of, store.products)
     live = live_sessions(store.shop_sessions, store.accounts, store.cart_lines, store.products)
     items = live_session_items(store.shop_sessions, store.cart_lines, store.products)
     live = live.join(items, live["id"] == items["session_id"], "left").drop("session_id")
-    done = completed_today(store.shop_sessions, store.accounts, store.payments, store.cart_lines, as_of)
+    done = completed_today(store.shop_sessions, store.accounts, store.payments, store.cart_lines, as_of, store.products)
     moved = product_movement(store.products, store.cart_lines, store.shop_sessions, as_of)
     alerts = open_alerts(store.alerts, open_k).drop("rank")
     parts = [
