@@ -67,11 +67,9 @@ def completed_today(
 
     The latest payment of any status is taken by (created_at, id).  The
     ``item_count_fanout`` column multiplies the line count by the number of
-    payments, as the dashboard showed it.  ``products`` (optional) lets the
-    line counts share the dashboard's per-cart summary.
+    payments, as the dashboard showed it.  ``products`` is accepted for a
+    signature like the other dashboard sections and not needed.
     """
-    if products is None:
-        products = cart_lines.sparkSession.createDataFrame([], "id bigint, weight_kg decimal(6,3)")
     done = shop_sessions.where((F.col("status") == "completed") & on_utc_day("ended_at", as_of))
     trips = session_headers(done, accounts)
     ids = trips.select(F.col("id").alias("session_id"))
@@ -86,7 +84,12 @@ def completed_today(
             F.count(F.lit(1)).alias("_payments"),
         )
     )
-    lines = cart_summary(cart_lines, products).select(F.col("session_id").alias("_lsid"), F.col("line_count").alias("_n"))
+    # Few trips complete on one day: count their lines after a (broadcast) semi-join.
+    lines = (
+        cart_lines.join(ids, "session_id", "left_semi")
+        .groupBy(F.col("session_id").alias("_lsid"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     out = trips.join(pays, trips["id"] == pays["_psid"], "left").join(
         lines, trips["id"] == lines["_lsid"], "left"
     )

@@ -45,6 +45,11 @@ def judge_cart_syncs(api_requests: DataFrame, shop_sessions: DataFrame, products
     further shuffle.
     """
     elements = cart_sync_elements(cart_sync_requests(api_requests))
+    return judge_cart_sync_elements(elements, shop_sessions, products)
+
+
+def judge_cart_sync_elements(elements: DataFrame, shop_sessions: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``judge_cart_syncs`` over already parsed sync elements (see ``cart_sync_elements``)."""
     known = products.select(F.col("id").alias("_pid")).distinct()
     checked = elements.join(known, elements["product_id"] == known["_pid"], "left")
     is_line = F.col("position").isNotNull()

@@ -21,6 +21,8 @@ from scanlane.schemas import ROUTE_HISTORY
 from scanlane.sources.export import trip_documents, write_json_lines
 from scanlane.sources.lake import ensure_checkpoint_dir, lake_path
 from scanlane.sources.requests import (
+    cart_sync_elements,
+    cart_sync_requests,
     distinct_requests,
     ingest_request_log,
     land_requests,
@@ -158,8 +160,9 @@ def run_validate_products(spark: SparkSession, path: str) -> DataFrame:
 
 def _judged_syncs(spark: SparkSession, path: str):
     s = load_store(spark, path)
-    judged, lines = validation.judge_cart_syncs(read_api_requests(spark, path), s.shop_sessions, s.products)
-    return s, _materialize(judged), _materialize(lines)
+    elements = _materialize(cart_sync_elements(cart_sync_requests(read_api_requests(spark, path))))
+    judged, lines = validation.judge_cart_sync_elements(elements, s.shop_sessions, s.products)
+    return s, _materialize(judged), lines
 
 
 def run_sync_weights(spark: SparkSession, path: str) -> DataFrame:

@@ -45,7 +45,10 @@ def distinct_requests(raw: DataFrame, route: str | None = None, parse_body: bool
     into a pushed-down filter.
     """
     df = raw if route is None else raw.where(F.col("route") == route)
-    df = df.dropDuplicates(["request_id"])
+    # A request logged twice is an exact copy, so whole-row distinct keeps one
+    # row per request_id; unlike dropDuplicates it hashes the rows instead of
+    # sorting the bodies.
+    df = df.distinct()
     if parse_body:
         df = df.withColumn("_v", J.json_object(F.col("body")))
     return df

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from scanlane.functions.keys import utc_date
 from scanlane.operators.replay import replay_session_log
@@ -47,6 +48,7 @@ def lifecycle_sink(snapshot: str, root: str, prefix: str, out: str, dashboard_ou
         if previous == label:
             return
         store = read_version(spark, root, previous) if previous else load_store(spark, snapshot)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         outcomes, new_store = replay_session_log(store, batch)
         outcomes.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         changed = {
@@ -66,6 +68,7 @@ def lifecycle_sink(snapshot: str, root: str, prefix: str, out: str, dashboard_ou
             if day is not None:
                 board = dashboard_snapshot(read_version(spark, root, label), day)
                 board.write.mode("overwrite").parquet(f"{dashboard_out}/batch={batch_id}")
+        batch.unpersist()
 
     return write
 

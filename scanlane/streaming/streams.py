@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
+from pyspark.storagelevel import StorageLevel
 
 from scanlane.functions.keys import utc_date
 from scanlane.operators.changes import ALERT_OUTPUT, sync_weights, weight_alert_rows
@@ -169,6 +170,7 @@ def cart_state_sink(shop_sessions: DataFrame, products: DataFrame, out: str) ->
     """Judge each micro-batch's syncs and keep each trip's latest accepted sync of the batch."""
 
     def write(df: DataFrame, batch_id: int) -> None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         judged, _ = judge_cart_syncs(df, shop_sessions, products)
         latest = (
             judged.where(F.col("reason").isNull())
@@ -177,6 +179,7 @@ def cart_state_sink(shop_sessions: DataFrame, products: DataFrame, out: str) ->
             .select("session_id", "_w.request_id", "_w.ts", "_w.line_count")
         )
         latest.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        df.unpersist()
 
     return write
 
@@ -215,10 +218,13 @@ def weight_alert_sink(shop_sessions: DataFrame, products: DataFrame, alerts: Dat
     base = alerts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
 
     def write(df: DataFrame, batch_id: int) -> None:
+        # The batch feeds two branches (judgement and lines): read it once.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         judged, lines = judge_cart_syncs(df, shop_sessions, products)
         raised = weight_alert_rows(sync_weights(judged, lines, products))
         raised = raised.crossJoin(base).withColumn("id", F.col("_base") + F.col("request_id")).select(*ALERT_OUTPUT)
         raised.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        df.unpersist()
 
     return write
 
