@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlane.sources.lake import ensure_checkpoint_dir
+from scanlane.sources.lake import materialize
 
 
 def rank_in_order(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
@@ -24,18 +24,16 @@ def rank_in_order(df: DataFrame, order: Sequence[Column | str], name: str = "ran
 
     Rows are range-partitioned on the order columns, numbered inside each
     partition and shifted by the sizes of the earlier partitions.  The
-    partitioned rows are checkpointed first, so both uses of them see the same
-    split even though range bounds come from a sample.
+    partitioned rows are written once first, so both uses of them see the
+    same split even though range bounds come from a sample.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(parts, *cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
-        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(

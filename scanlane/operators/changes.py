@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from scanlane.functions.ids import hashed_id, next_ids, unique_ids_after
 from scanlane.functions.keys import line_weight, utc_midnight, weight_total
 from scanlane.functions.weights import weight_alert_detail
+from scanlane.sources.lake import materialize
 from scanlane.operators.lookups import admin_ids
 from scanlane.operators.validation import (
     first_on_two_keys,
@@ -309,6 +310,8 @@ def fold_product_edits(edits: DataFrame, current: DataFrame) -> DataFrame:
     Columns: product_id, vals (final), changed_at (null when nothing changed).
     """
     order = _order()
+    # The edits feed four branches below: write them once.
+    edits = materialize(edits)
     final = edits.groupBy("product_id").agg(
         F.max_by("vals", order).alias("_final"), F.min(order).alias("_first")
     )

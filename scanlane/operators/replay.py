@@ -30,7 +30,7 @@ from scanlane.operators.lookups import trips_by_key
 from scanlane.schemas import PAYMENT_ID_PREFIX, PAYMENT_METHODS
 from scanlane.functions.ids import hashed_id
 from scanlane.functions.keys import line_amount, line_weight, money_total, weight_total
-from scanlane.sources.lake import ensure_checkpoint_dir
+from scanlane.sources.lake import materialize
 from scanlane.sources.requests import cart_sync_elements, cart_sync_lines, cart_sync_requests, checkout_requests
 
 
@@ -96,12 +96,11 @@ def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
     the cart that checkout saw) and the trips' final status.
     """
     products = store.products
-    ensure_checkpoint_dir(products.sparkSession)
     # Each of these feeds several branches below: write them once.
     syncs, lines = _static_syncs(api_requests, store.shop_sessions, products)
-    syncs = syncs.checkpoint(eager=True)
-    lines = lines.checkpoint(eager=True)
-    checkouts = _static_checkouts(api_requests, store.shop_sessions).checkpoint(eager=True)
+    syncs = materialize(syncs)
+    lines = materialize(lines)
+    checkouts = materialize(_static_checkouts(api_requests, store.shop_sessions))
 
     # Stored carts: whether each has a line of a known product.
     stored_nonempty = (
@@ -152,11 +151,12 @@ def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
     active = F.col("status") == "active"
     full = F.when(active, F.col("_full")).otherwise(F.coalesce("_stored_full", F.lit(False)))
     co = co.withColumn("_sees_full", F.col("early").isNull() & full)
-    co = co.checkpoint(eager=True)
+    co = materialize(co)
     freeze = co.where("_sees_full").groupBy(F.col("session_id").alias("_fsid")).agg(
         F.min(_ord()).alias("_freeze"),
         F.min_by(F.struct("_cart_ref", "_synced"), _ord()).alias("_frozen"),
-    ).checkpoint(eager=True)
+    )
+    freeze = materialize(freeze)
 
     # Pass 2: outcomes.
     s = syncs.join(freeze, F.col("session_id") == F.col("_fsid"), "left")
@@ -182,7 +182,8 @@ def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
         "request_id", "ts", "caller_id", "session_id", "payment_phone",
         co_reason.alias("reason"), F.when(co_reason.isNull(), F.col("method")).alias("payment_method"),
         F.col("_frozen").alias("frozen"),
-    ).checkpoint(eager=True)
+    )
+    co_out = materialize(co_out)
 
     # New carts: per active trip, the last deciding sync not after its freeze.
     applied = deciding.join(freeze, F.col("session_id") == F.col("_fsid"), "left").where(

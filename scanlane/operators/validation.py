@@ -16,7 +16,7 @@ from scanlane.functions.keys import key_text
 from scanlane.operators.baskets import cart_totals
 from scanlane.operators.lookups import admin_ids, trips_by_key
 from scanlane.schemas import PAYMENT_METHODS, UNSIGNED_MAX
-from scanlane.sources.lake import ensure_checkpoint_dir
+from scanlane.sources.lake import materialize
 from scanlane.sources.requests import (
     cart_sync_elements,
     cart_sync_lines,
@@ -189,11 +189,10 @@ def first_on_two_keys(candidates: DataFrame, key1: str, key2: str, order: str =
     remaining ones is accepted; every remaining candidate sharing a key with an
     accepted one is rejected; the rest go to the next round.  Each round
     accepts at least the earliest remaining candidate, and the result equals
-    one-by-one insertion.  The remaining set is checkpointed every round, so
+    one-by-one insertion.  The remaining set is written out every round, so
     plans stay short however many rounds a batch needs.
     """
-    ensure_checkpoint_dir(candidates.sparkSession)
-    remaining = candidates.select("request_id", key1, key2, order).checkpoint(eager=True)
+    remaining = materialize(candidates.select("request_id", key1, key2, order))
     accepted: DataFrame | None = None
     while not remaining.isEmpty():
         first1 = remaining.groupBy(key1).agg(F.min(order).alias("_f1"))
@@ -208,11 +207,10 @@ def first_on_two_keys(candidates: DataFrame, key1: str, key2: str, order: str =
             .join(winners.select(key2).distinct(), key2, "left_anti")
         )
         # One pass writes both the winners and the survivors of this round.
-        both = (
+        both = materialize(
             remaining.join(winners.select("request_id", F.lit(True).alias("_won")), "request_id", "left")
             .join(rest.select("request_id", F.lit(True).alias("_kept")), "request_id", "left")
             .where(F.col("_won").isNotNull() | F.col("_kept").isNotNull())
-            .checkpoint(eager=True)
         )
         won = both.where(F.col("_won").isNotNull()).select("request_id")
         accepted = won if accepted is None else accepted.unionByName(won)
@@ -256,7 +254,7 @@ def judge_product_creates(api_requests: DataFrame, accounts: DataFrame, products
     barcodes = _catalog_keys(products, "barcode", "_cb")
     p = p.join(codes, p["_ck"] == codes["_cc"], "left").join(barcodes, p["_bk"] == barcodes["_cb"], "left")
     clash = F.col("_cc").isNotNull() | F.col("_cb").isNotNull()
-    p = p.checkpoint(eager=True)
+    p = materialize(p)
     candidates = p.where(F.col("_early").isNull() & ~clash)
     accepted = first_on_two_keys(candidates, "_ck", "_bk").withColumn("_accepted", F.lit(True))
     p = p.join(accepted, "request_id", "left")

@@ -19,7 +19,7 @@ from scanlane.operators.lookups import session_visibility
 from scanlane.operators.replay import replay_session_log
 from scanlane.schemas import ROUTE_HISTORY
 from scanlane.sources.export import trip_documents, write_json_lines
-from scanlane.sources.lake import ensure_checkpoint_dir, lake_path
+from scanlane.sources.lake import lake_path, materialize
 from scanlane.sources.requests import (
     cart_sync_elements,
     cart_sync_requests,
@@ -52,14 +52,12 @@ def _write_once(df: DataFrame, location: str) -> DataFrame:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint an intermediate that several outputs of a job read.
+    """Write an intermediate that several outputs of a job read, once.
 
-    The rows are written once to the session's shared checkpoint folder, so
-    later outputs neither recompute the plan nor depend on executors that may
-    since have been lost.
+    The rows go to the session's shared folder, so later outputs neither
+    recompute the plan nor depend on executors that may since have been lost.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _quarantine(judged: DataFrame, spark: SparkSession, job: str, path: str) -> None:

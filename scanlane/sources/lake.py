@@ -1,45 +1,69 @@
 """Where jobs keep their outputs, checkpoints and published versions.
 
-Jobs write under a *lake root*: the shared folder named by the session's
-``spark.checkpoint.dir`` setting.  Every executor must be able to read it,
-so on a cluster it has to be a shared file system or object store.  Only a
-local-mode session without that setting (tests, a laptop) gets a fresh
-temporary folder of its own.
+Jobs write under a *lake root*: the session setting ``scanlane.lake.root``
+if given, else the shared folder named by ``spark.checkpoint.dir``.  Every
+executor must be able to read it, so on a cluster it has to be a shared file
+system or object store.  Only a local-mode session with neither setting
+(tests, a laptop) gets a fresh temporary folder of its own.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+LAKE_ROOT_SETTING = "scanlane.lake.root"
 _LAKE_SUBDIR = "scanlane"
 
 
+def _local_fallback(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints and published outputs"
+        )
+    root = tempfile.mkdtemp(prefix="scanlane-")
+    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set(LAKE_ROOT_SETTING, root)
+    return root
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set for local sessions if missing."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder under which job outputs live."""
+    root = spark.conf.get(LAKE_ROOT_SETTING, "") or spark.conf.get("spark.checkpoint.dir", "")
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs need a shared folder for "
-                "checkpoints and published outputs"
-            )
-        root = tempfile.mkdtemp(prefix="scanlane-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_fallback(spark)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return the folder."""
-    root = checkpoint_root(spark)
+    """Make ``DataFrame.checkpoint()`` usable (in the shared checkpoint folder)."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        root = spark.conf.get("spark.checkpoint.dir", "")
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+        else:
+            checkpoint_root(spark)
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(_local_fallback(spark))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def lake_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), _LAKE_SUBDIR, *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate once to the shared folder and continue from the files.
+
+    Cuts the lineage like ``checkpoint()`` but runs a single job: a reliable
+    checkpoint of an unpersisted plan computes it twice (once to count, once
+    to write).  The rows survive lost executors, and every later branch reads
+    them instead of recomputing the plan.  Each call takes a new folder under
+    ``<lake>/scanlane/work``.
+    """
+    spark = df.sparkSession
+    location = lake_path(spark, "work", uuid.uuid4().hex)
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)

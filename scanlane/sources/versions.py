@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,23 @@ PARTITION_COLUMN = {"payments": "created_date"}
 MANIFEST_SCHEMA = "label string, table_name string, location string, written boolean, rows bigint, published_at timestamp"
 
 
+def _code_fingerprint() -> str:
+    """Digest of the library's own source, so outputs of changed code never count as published."""
+    package = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha256(__version__.encode())
+    for f in sorted(package.rglob("*")):
+        if f.suffix in (".py", ".sql"):
+            digest.update(f.relative_to(package).as_posix().encode())
+            digest.update(f.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def version_label(job: str, *inputs: str) -> str:
-    """Deterministic label of a job's output for the given inputs and library version."""
-    digest = hashlib.sha256("|".join([__version__, job, *inputs]).encode()).hexdigest()[:16]
+    """Deterministic label of a job's output for the given inputs and this code."""
+    digest = hashlib.sha256("|".join([CODE_FINGERPRINT, job, *inputs]).encode()).hexdigest()[:16]
     return f"{job}-{digest}"
 
 
