@@ -18,15 +18,15 @@ from scanlane.operators.baskets import session_detail, shopper_history
 from scanlane.operators.lookups import session_visibility
 from scanlane.operators.replay import replay_session_log
 from scanlane.schemas import ROUTE_HISTORY
-from scanlane.sources.export import trip_documents, write_json_lines
+from scanlane.sources.export import trip_documents
 from scanlane.sources.lake import lake_path, materialize
 from scanlane.sources.requests import (
     cart_sync_elements,
     cart_sync_requests,
     distinct_requests,
     ingest_request_log,
+    LANDED_COLUMNS,
     land_requests,
-    read_landed_requests,
     parse_cart_sync_lines,
     read_api_requests,
 )
@@ -36,6 +36,7 @@ from scanlane.sources.versions import (
     publish_store_version,
     read_published_table,
     version_label,
+    write_once,
 )
 
 CASCADE_DEFAULT_BEFORE = "2025-03-01"
@@ -46,9 +47,8 @@ def _store_root(spark: SparkSession) -> str:
 
 
 def _write_once(df: DataFrame, location: str) -> DataFrame:
-    """Write a job output (replacing an earlier attempt of the same job) and read it back."""
-    df.write.mode("overwrite").parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    """Write a job output once (a rerun reads the published copy) and continue from the files."""
+    return write_once(df, location)
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def _quarantine(judged: DataFrame, spark: SparkSession, job: str, path: str) -> None:
     rejected = judged.where(F.col("reason").isNotNull())
-    rejected.write.mode("overwrite").parquet(lake_path(spark, "quarantine", version_label(job, path)))
+    write_once(rejected, lake_path(spark, "quarantine", version_label(job, path)))
 
 
 # ------------------------------------------------------------------ snapshot
@@ -117,9 +117,8 @@ def run_ingest_request_log(spark: SparkSession, path: str) -> DataFrame:
     """
     typed = ingest_request_log(read_api_requests(spark, path))
     location = lake_path(spark, "requests", version_label("ingest", path))
-    landed = land_requests(typed)
-    landed.write.mode("overwrite").partitionBy("landing", "kind").parquet(location)
-    return read_landed_requests(spark, location)
+    landed = write_once(land_requests(typed), location, partition_by=("landing", "kind"))
+    return landed.select(*LANDED_COLUMNS)
 
 
 def run_parse_cart_sync_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -499,8 +498,7 @@ def run_export_json_documents(spark: SparkSession, path: str) -> DataFrame:
     s = load_store(spark, path)
     docs = trip_documents(s.shop_sessions, s.accounts, s.cart_lines, s.products)
     location = lake_path(spark, "exports", version_label("trip_documents", path))
-    write_json_lines(docs, location)
-    back = spark.read.text(location)
+    back = write_once(docs.select("doc"), location, fmt="text")
     return back.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("doc"))
 
 

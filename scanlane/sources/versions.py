@@ -132,3 +132,33 @@ def read_published_table(spark: SparkSession, root: str, label: str, name: str)
     if not row:
         raise ValueError(f"table {name} is not published under {label}")
     return read_table_at(spark, row[0]["location"], name)
+
+
+def write_once(df: DataFrame, location: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:
+    """Write a job output to ``location`` unless it is already published there.
+
+    The rows go to ``location/data`` and a ``_published`` marker is written
+    after them.  A rerun finds the marker and reads the earlier output, so an
+    output that readers may be using is never overwritten, and outputs stay
+    consistent with the store version the same run published.  ``fmt`` is
+    'parquet', or 'text' for a single string column written as lines.
+    """
+    spark = df.sparkSession
+    marker = f"{location}/_published"
+    data = f"{location}/data"
+    if not _exists(spark, marker):
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.format(fmt).save(data)
+        spark.createDataFrame([(data,)], "location string").coalesce(1).write.mode("overwrite").json(marker)
+    if fmt == "text":
+        return spark.read.text(data)
+    return spark.read.schema(df.schema).parquet(data).select(*df.columns)
+
+
+def _exists(spark: SparkSession, marker: str) -> bool:
+    try:
+        return bool(spark.read.schema("location string").json(marker).take(1))
+    except AnalysisException:
+        return False
