@@ -34,6 +34,7 @@ from scanlane.schemas import (
     ROUTE_ALERT_RESOLVE,
     ROUTE_SESSION_OPEN,
     SESSION_ID_PREFIX,
+    UNSIGNED_MAX,
     WEIGHT_ALERT_ICON,
     WEIGHT_ALERT_TITLE,
     WEIGHT_ALERT_TYPE,
@@ -278,7 +279,7 @@ def valid_product_edits(api_requests: DataFrame, accounts: DataFrame) -> DataFra
         & F.col("product_id").isNotNull()
         & F.col("name").isNotNull()
         & (F.char_length("name") <= 150)
-        & F.col("price").isNotNull() & (F.col("price") >= 0)
+        & F.col("price").isNotNull() & (F.col("price") >= 0) & (F.col("price") <= UNSIGNED_MAX)
         & w.isNotNull() & (w >= 0) & (w <= 999.999)
     )
     return e.where(valid).select(

@@ -262,7 +262,7 @@ def dashboard_snapshot(store, as_of: str | dt.date = DEFAULT_AS_OF, open_k: int
     live = live.join(items, live["id"] == items["session_id"], "left").drop("session_id")
     done = completed_today(store.shop_sessions, store.accounts, store.payments, store.cart_lines, as_of, store.products)
     moved = product_movement(store.products, store.cart_lines, store.shop_sessions, as_of)
-    alerts = open_alerts(store.alerts, open_k).drop("rank")
+    alerts = open_alerts(store.alerts, open_k)
     parts = [
         _json_payload(kpis, "kpis", F.lit("")),
         _json_payload(live, "live_sessions", F.col("id")),
