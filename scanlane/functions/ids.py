@@ -54,15 +54,15 @@ def rank_in_order(df: DataFrame, order: Sequence[Column | str], name: str = "ran
 def next_ids(df: DataFrame, order: Sequence[Column | str], start: Column, name: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order``.
 
-    ``start`` must be a one-row aggregate (for example the current maximum id),
-    joined to every row as a scalar.
+    ``start`` is a scalar, for example the current maximum id as a scalar
+    subquery (``DataFrame.scalar()``).
     """
     ranked = rank_in_order(df, order, "_rank")
     return ranked.withColumn(name, start + F.col("_rank")).drop("_rank")
 
 
 def unique_ids_after(df: DataFrame, start: Column, name: str = "id") -> DataFrame:
-    """Give every row a distinct id above ``start`` (a one-row aggregate joined as a scalar).
+    """Give every row a distinct id above ``start`` (a scalar, such as a scalar subquery).
 
     Used where ids only need to be new and unique, not ordered: Spark's
     ``monotonically_increasing_id`` is unique across partitions, so no rank

@@ -47,21 +47,19 @@ def _order() -> Column:
     return F.struct("ts", "request_id")
 
 
-def _max_id(df: DataFrame, column: str = "id") -> DataFrame:
-    """One-row table holding the current maximum of ``column`` (0 when empty)."""
-    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias("_start"))
+def max_id(df: DataFrame, column: str = "id") -> Column:
+    """The current maximum of ``column`` (0 when empty) as a scalar subquery."""
+    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
 
 
 def _numbered(rows: DataFrame, existing: DataFrame, order: list[Column | str], name: str = "id") -> DataFrame:
     """Number ``rows`` after the current maximum id of ``existing``, in ``order``."""
-    with_start = rows.crossJoin(_max_id(existing))
-    return next_ids(with_start, order, F.col("_start"), name).drop("_start")
+    return next_ids(rows, order, max_id(existing), name)
 
 
 def _fresh_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> DataFrame:
     """Give ``rows`` new unique ids above the current maximum id of ``existing``."""
-    with_start = rows.crossJoin(_max_id(existing))
-    return unique_ids_after(with_start, F.col("_start"), name).drop("_start")
+    return unique_ids_after(rows, max_id(existing), name)
 
 
 # ---------------------------------------------------------------- cart syncs

@@ -196,9 +196,9 @@ def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
     winner_ts = syncs.select("request_id", F.col("ts").alias("scanned_at"))
     priced = price_cart_lines(lines.join(winners.select("request_id"), "request_id", "left_semi"), products)
     fresh = priced.join(winners, "request_id").join(winner_ts, "request_id")
-    start = store.cart_lines.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_start"))
-    fresh = fresh.crossJoin(start).select(
-        (F.col("_start") + 1 + F.monotonically_increasing_id()).alias("id"),
+    start = store.cart_lines.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    fresh = fresh.select(
+        (start + 1 + F.monotonically_increasing_id()).alias("id"),
         "session_id", "product_id", "qty", "unit_price", "scanned_at",
     )
     new_cart_lines = store.cart_lines.join(last_cart.select("session_id"), "session_id", "left_anti").unionByName(fresh)

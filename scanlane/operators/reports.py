@@ -116,9 +116,9 @@ def store_kpis(
 ) -> DataFrame:
     """Exactly one row of headline figures; empty inputs give zeros.
 
-    Three global aggregates, each one row, combined by a cross join of
-    one-row tables.  With ``products`` the cart figures come from the shared
-    per-cart summary (so the dashboard computes it once).
+    Five global aggregates, each evaluated once as a scalar subquery and
+    placed in a single row.  With ``products`` the cart figures come from the
+    shared per-cart summary (so the dashboard computes it once).
     """
     live = _live(shop_sessions)
     trips = live.agg(F.count(F.lit(1)).cast("bigint").alias("active_sessions"))
@@ -133,8 +133,12 @@ def store_kpis(
         money_total(F.col("total_amount")).alias("today_revenue"),
         F.count(F.lit(1)).cast("bigint").alias("today_txns"),
     )
-    return trips.crossJoin(carts).crossJoin(paid).select(
-        "active_sessions", "live_items", "live_value", "today_revenue", "today_txns"
+    return shop_sessions.sparkSession.range(1).select(
+        trips.scalar().alias("active_sessions"),
+        carts.select("live_items").scalar().alias("live_items"),
+        carts.select("live_value").scalar().alias("live_value"),
+        paid.select("today_revenue").scalar().alias("today_revenue"),
+        paid.select("today_txns").scalar().alias("today_txns"),
     )
 
 

@@ -215,14 +215,14 @@ def weight_alert_sink(shop_sessions: DataFrame, products: DataFrame, alerts: Dat
     at most one alert), so a replayed or restarted batch produces the same
     ids without any coordination between batches.
     """
-    base = alerts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    base = alerts.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
 
     def write(df: DataFrame, batch_id: int) -> None:
         # The batch feeds two branches (judgement and lines): read it once.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         judged, lines = judge_cart_syncs(df, shop_sessions, products)
         raised = weight_alert_rows(sync_weights(judged, lines, products))
-        raised = raised.crossJoin(base).withColumn("id", F.col("_base") + F.col("request_id")).select(*ALERT_OUTPUT)
+        raised = raised.withColumn("id", base + F.col("request_id")).select(*ALERT_OUTPUT)
         raised.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         df.unpersist()
 
