@@ -22,18 +22,26 @@ from scanlane.sources.lake import materialize
 def rank_in_order(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` (a total order).
 
-    Rows are range-partitioned on the order columns, numbered inside each
-    partition and shifted by the sizes of the earlier partitions.  The
-    partitioned rows are written once first, so both uses of them see the
-    same split even though range bounds come from a sample.
+    Rows are range-partitioned on the order columns and sorted inside each
+    partition; ``monotonically_increasing_id`` then holds the partition index
+    in its upper bits and the row's position inside the partition in its
+    lower 33 bits, so no window (and no second shuffle) is needed.  Each row's
+    rank is its position plus the sizes of the partitions before it, taken
+    from a small table with one row per partition.  The partitioned rows are
+    written once first, so every use of them sees the same split even though
+    range bounds come from a sample.
     """
     spark = df.sparkSession
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    position = F.monotonically_increasing_id()
     ranged = materialize(
         df.repartitionByRange(parts, *cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
+        .sortWithinPartitions(*cols)
+        .withColumn("_pos", position)
+        .withColumn("_part", F.shiftright(F.col("_pos"), 33))
+        .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+        .drop("_pos")
     )
     sizes = ranged.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
