@@ -16,7 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
 from scanlane.functions.keys import utc_date
 from scanlane.operators.replay import replay_session_log
@@ -24,7 +23,7 @@ from scanlane.operators.reports import dashboard_snapshot
 from scanlane.schemas import ROUTE_CART_SYNC, ROUTE_CHECKOUT, ROUTE_SESSION_OPEN
 from scanlane.sources.store import load_store
 from scanlane.sources.versions import manifest, publish, publish_store, read_version
-from scanlane.streaming.streams import read_batches, request_stream, run_stream
+from scanlane.streaming.streams import cached_batch, read_batches, request_stream, run_stream
 
 LIFECYCLE_ROUTES = (ROUTE_SESSION_OPEN, ROUTE_CART_SYNC, ROUTE_CHECKOUT)
 OUTCOME_SCHEMA = "request_id bigint, kind string, session_id string, reason string"
@@ -47,8 +46,10 @@ def lifecycle_sink(snapshot: str, root: str, prefix: str, out: str, dashboard_ou
         previous = latest_version(spark, root, prefix)
         if previous == label:
             return
+        batch = cached_batch(batch)
+        if batch is None:
+            return
         store = read_version(spark, root, previous) if previous else load_store(spark, snapshot)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         outcomes, new_store = replay_session_log(store, batch)
         outcomes.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         changed = {

@@ -51,17 +51,36 @@ def request_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int
     return raw.withWatermark(event_time, LATENESS).dropDuplicatesWithinWatermark(["request_id"])
 
 
+def cached_batch(df: DataFrame) -> DataFrame | None:
+    """Persist a micro-batch and count it once; None when it holds no rows.
+
+    Sinks read the batch in several branches, so it is computed once (the
+    count fills the cache); empty batches, such as the ones Spark runs only
+    to advance the watermark, are skipped.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() == 0:
+        df.unpersist()
+        return None
+    return df
+
+
 def batch_writer(location: str, partition_by: str | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink writing each micro-batch to ``location/batch=<id>``.
 
     A replayed batch overwrites its own folder, so nothing is written twice.
+    Batches without rows write nothing.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
+        df = cached_batch(df)
+        if df is None:
+            return
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{location}/batch={batch_id}")
+        df.unpersist()
 
     return write
 
@@ -92,8 +111,12 @@ def ingest_sink(out: str) -> Callable[[DataFrame, int], None]:
     """Typed requests go to one folder per kind, malformed bodies to quarantine, in one write per batch."""
 
     def write(df: DataFrame, batch_id: int) -> None:
+        df = cached_batch(df)
+        if df is None:
+            return
         landed = land_requests(classify_requests(df))
         landed.write.mode("overwrite").partitionBy("landing", "kind").parquet(f"{out}/batch={batch_id}")
+        df.unpersist()
 
     return write
 
@@ -170,7 +193,9 @@ def cart_state_sink(shop_sessions: DataFrame, products: DataFrame, out: str) ->
     """Judge each micro-batch's syncs and keep each trip's latest accepted sync of the batch."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = cached_batch(df)
+        if df is None:
+            return
         judged, _ = judge_cart_syncs(df, shop_sessions, products)
         latest = (
             judged.where(F.col("reason").isNull())
@@ -219,7 +244,9 @@ def weight_alert_sink(shop_sessions: DataFrame, products: DataFrame, alerts: Dat
 
     def write(df: DataFrame, batch_id: int) -> None:
         # The batch feeds two branches (judgement and lines): read it once.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = cached_batch(df)
+        if df is None:
+            return
         judged, lines = judge_cart_syncs(df, shop_sessions, products)
         raised = weight_alert_rows(sync_weights(judged, lines, products))
         raised = raised.withColumn("id", base + F.col("request_id")).select(*ALERT_OUTPUT)
