@@ -70,4 +70,4 @@ def import_store_from_database(spark: SparkSession, url: str, root: str, label:
     """Copy the six tables and publish them as one store version; returns the manifest rows."""
     props = dict(properties or {})
     tables = {name: jdbc_snapshot(spark, url, name, partitions, props) for name in STORE_TABLES}
-    return publish(spark, root, label, tables)
+    return publish(spark, root, label, tables, count_rows=True)

@@ -84,12 +84,15 @@ def publish(
     label: str,
     changed: dict[str, DataFrame],
     unchanged: dict[str, str] | None = None,
+    count_rows: bool = False,
 ) -> DataFrame:
     """Publish a version: write ``changed`` tables, reference ``unchanged`` ones.
 
-    ``unchanged`` maps table names to existing locations; their row counts
-    are left null, since nothing was written for them.  Returns the manifest
-    rows of the version (table_name, location, written, rows).
+    ``unchanged`` maps table names to existing locations.  With
+    ``count_rows`` the manifest records how many rows each written table
+    holds (one extra job per table); otherwise row counts stay null.
+    Returns the manifest rows of the version (table_name, location, written,
+    rows).
     """
     unchanged = unchanged or {}
     if not is_published(spark, root, label):
@@ -97,7 +100,7 @@ def publish(
         for name, df in changed.items():
             location = f"{root}/{label}/{name}"
             write_table(df.select(*STORE_TABLES[name].fieldNames()), location, name)
-            n = spark.read.parquet(location).count()
+            n = spark.read.parquet(location).count() if count_rows else None
             rows.append((label, name, location, True, n))
         for name, location in unchanged.items():
             rows.append((label, name, location, False, None))
@@ -115,7 +118,7 @@ def publish_store(spark: SparkSession, store_path: str, root: str, label: str, *
 
 def publish_store_version(spark: SparkSession, store: Store, root: str, label: str) -> DataFrame:
     """Write all six tables to a new version folder; one row per table with rows_written."""
-    entries = publish(spark, root, label, store.tables())
+    entries = publish(spark, root, label, store.tables(), count_rows=True)
     return entries.select("table_name", F.col("rows").alias("rows_written"))
 
 
