@@ -12,15 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlane.functions.keys import (
-    line_amount,
-    line_weight,
-    money_total,
-    on_utc_day,
-    utc_date,
-    utc_midnight,
-    weight_total,
-)
+from scanlane.functions.keys import line_amount, money_total, on_utc_day, utc_date, utc_midnight
 from scanlane.operators.baskets import cart_summary, live_session_items
 from scanlane.operators.lookups import session_headers
 from scanlane.schemas import DEFAULT_AS_OF, LIVE_STATUSES

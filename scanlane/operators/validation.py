@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scanlane.functions.keys import key_text
 from scanlane.operators.baskets import cart_totals
 from scanlane.operators.lookups import admin_ids, trips_by_key
-from scanlane.schemas import PAYMENT_METHODS, UNSIGNED_MAX
+from scanlane.schemas import PAYMENT_METHODS
 from scanlane.sources.lake import materialize
 from scanlane.sources.requests import (
     cart_sync_elements,
@@ -281,6 +281,3 @@ def validate_products(api_requests: DataFrame, accounts: DataFrame, products: Da
     judged = judge_product_creates(api_requests, accounts, products)
     return judged.select("request_id", "code", "barcode", "reason")
 
-
-def price_in_range(price: Column) -> Column:
-    return price.isNotNull() & (price >= 0) & (price <= UNSIGNED_MAX)

@@ -20,7 +20,3 @@ def trip_documents(shop_sessions: DataFrame, accounts: DataFrame, cart_lines: Da
     detail = session_detail(shop_sessions, accounts, cart_lines, products)
     return detail.select("id", F.to_json(F.struct(*detail.columns), JSON_OPTIONS).alias("doc"))
 
-
-def write_json_lines(docs: DataFrame, location: str) -> None:
-    """Write one document per line (plain text files of JSON objects)."""
-    docs.select("doc").write.mode("overwrite").text(location)

@@ -37,19 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable (in the shared checkpoint folder)."""
-    if not spark.sparkContext.getCheckpointDir():
-        root = spark.conf.get("spark.checkpoint.dir", "")
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-        else:
-            checkpoint_root(spark)
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(_local_fallback(spark))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def lake_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), _LAKE_SUBDIR, *parts])
 
