@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.functions.ids import hashed_id, next_ids, unique_ids_after
-from scanlane.functions.keys import line_weight, utc_midnight, weight_total
+from scanlane.functions.keys import key_text, line_weight, utc_midnight, weight_total
 from scanlane.functions.weights import weight_alert_detail
 from scanlane.sources.lake import materialize
 from scanlane.operators.lookups import admin_ids
-from scanlane.operators.validation import first_on_two_keys
+from scanlane.operators.validation import first_on_keys
 from scanlane.schemas import (
     DEFAULT_CATEGORY,
     DEFAULT_EMOJI,
@@ -457,17 +457,31 @@ def seed_catalog_load(api_requests: DataFrame, products: DataFrame) -> DataFrame
         F.col("has_code") & F.col("has_barcode") & F.col("has_name")
         & F.col("price").isNotNull() & (F.col("price") >= 0)
     )
-    rows = (
-        rows.where(usable)
-        .withColumn("_ck", F.lower(F.rtrim("code")))
-        .withColumn("_bk", F.lower(F.rtrim("barcode")))
-        .withColumn("_ord", _order())
-    )
-    codes = products.where(F.col("code").isNotNull()).select(F.lower(F.rtrim("code")).alias("_ck")).distinct()
-    barcodes = products.where(F.col("barcode").isNotNull()).select(F.lower(F.rtrim("barcode")).alias("_bk")).distinct()
-    rows = rows.join(codes, "_ck", "left_anti").join(barcodes, "_bk", "left_anti")
-    inserted = first_on_two_keys(rows, "_ck", "_bk")
-    chosen = rows.join(inserted, "request_id", "left_semi")
+    chosen = insert_ignoring_duplicates(products, rows.where(usable), ["code", "barcode"], ["ts", "request_id"])
     numbered = _numbered(chosen, products, [F.col("ts"), F.col("request_id")])
     return numbered.select("request_id", "id", "code", "barcode", "name", F.col("price").cast("bigint").alias("price"))
 
+
+def insert_ignoring_duplicates(
+    existing: DataFrame, rows: DataFrame, keys: list[str], order: list[str], key_form=key_text
+) -> DataFrame:
+    """Rows of ``rows`` that an insert skipping unique-key collisions would keep.
+
+    ``rows`` needs a ``request_id`` column (any unique row id) and the
+    ``order`` columns.  A row is kept unless one of its ``keys`` equals, in
+    comparison form (by default ignoring case and trailing spaces), that of
+    an ``existing`` row or of a kept earlier row; skipped rows block nothing.
+    Null keys never collide.
+    """
+    forms = [f"_k{i}" for i in range(len(keys))]
+    batch = rows
+    for key, form in zip(keys, forms):
+        batch = batch.withColumn(form, key_form(F.col(key)))
+        taken = existing.where(F.col(key).isNotNull()).select(key_form(F.col(key)).alias(form)).distinct()
+        batch = batch.join(taken, form, "left_anti")
+    # A null key collides with nothing: give it a form no other row shares.
+    for form in forms:
+        batch = batch.withColumn(form, F.coalesce(F.col(form), F.concat(F.lit("\u0000"), F.col("request_id").cast("string"))))
+    batch = batch.withColumn("_ord", F.struct(*order))
+    kept = first_on_keys(batch, forms, "_ord")
+    return rows.join(kept, "request_id", "left_semi")

@@ -20,6 +20,7 @@ from scanlane.schemas import (
     PAYMENT_STATUSES,
     ROLES,
     SESSION_STATUSES,
+    STORE_TABLES,
     UNSIGNED_MAX,
 )
 
@@ -241,3 +242,35 @@ def quality_summary(violations: DataFrame, orphans: DataFrame, duplicates: DataF
         .select(F.lit("duplicate_keys").alias("check"), "table_name", "findings"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Declared column defaults of the store tables; "now" stands for the
+# time given by the caller.
+TABLE_DEFAULTS: dict[str, dict[str, object]] = {
+    "accounts": {"role": "shopper", "created_at": "now", "updated_at": "now"},
+    "products": {
+        "emoji": DEFAULT_EMOJI, "weight_kg": 0, "category": DEFAULT_CATEGORY, "age_restricted": False,
+        "in_stock": True, "created_at": "now", "updated_at": "now",
+    },
+    "shop_sessions": {"status": "active", "started_at": "now"},
+    "cart_lines": {"qty": 1, "scanned_at": "now"},
+    "payments": {"total_weight": 0, "status": "pending", "created_at": "now"},
+    "alerts": {"type": "system", "icon": "⚠️", "detail": "", "resolved": False, "created_at": "now"},
+}
+
+
+def apply_table_defaults(df: DataFrame, table: str, now) -> DataFrame:
+    """Fill every declared default of ``table`` where ``df`` holds null.
+
+    ``now`` (a timestamp value or Column) stands in for the current time;
+    columns missing from ``df`` are added with their default.
+    """
+    schema = STORE_TABLES[table]
+    now_col = now if isinstance(now, Column) else F.lit(now)
+    out = df
+    for column, default in TABLE_DEFAULTS[table].items():
+        dtype = schema[column].dataType
+        value = now_col.cast(dtype) if default == "now" else F.lit(default).cast(dtype)
+        current = F.col(column) if column in df.columns else F.lit(None).cast(dtype)
+        out = out.withColumn(column, F.coalesce(current, value))
+    return out

@@ -181,31 +181,28 @@ def validate_registrations(api_requests: DataFrame, accounts: DataFrame) -> Data
 # ------------------------------------------------------------------ products
 
 
-def first_on_two_keys(candidates: DataFrame, key1: str, key2: str, order: str = "_ord") -> DataFrame:
+def first_on_keys(candidates: DataFrame, keys: list[str], order: str = "_ord") -> DataFrame:
     """Request ids accepted when candidates are inserted one by one in ``order``
-    under two unique keys, each rejected row blocking nothing.
-
-    Round by round: a candidate that comes first on both of its keys among the
-    remaining ones is accepted; every remaining candidate sharing a key with an
-    accepted one is rejected; the rest go to the next round.  Each round
-    accepts at least the earliest remaining candidate, and the result equals
-    one-by-one insertion.  The remaining set is written out every round, so
-    plans stay short however many rounds a batch needs.
+    under unique ``keys``, each rejected row blocking nothing.
+
+    Round by round: a candidate that comes first on every one of its keys
+    among the remaining ones is accepted; every remaining candidate sharing a
+    key with an accepted one is rejected; the rest go to the next round.  Each
+    round accepts at least the earliest remaining candidate, and the result
+    equals one-by-one insertion.  The remaining set is written out every
+    round, so plans stay short however many rounds a batch needs.
     """
-    remaining = materialize(candidates.select("request_id", key1, key2, order))
+    remaining = materialize(candidates.select("request_id", *keys, order))
     accepted: DataFrame | None = None
     while not remaining.isEmpty():
-        first1 = remaining.groupBy(key1).agg(F.min(order).alias("_f1"))
-        first2 = remaining.groupBy(key2).agg(F.min(order).alias("_f2"))
-        winners = (
-            remaining.join(first1, key1).join(first2, key2)
-            .where((F.col(order) == F.col("_f1")) & (F.col(order) == F.col("_f2")))
-            .select("request_id", key1, key2)
-        )
-        rest = (
-            remaining.join(winners.select(key1).distinct(), key1, "left_anti")
-            .join(winners.select(key2).distinct(), key2, "left_anti")
-        )
+        winners = remaining
+        for i, key in enumerate(keys):
+            first = remaining.groupBy(key).agg(F.min(order).alias(f"_f{i}"))
+            winners = winners.join(first, key).where(F.col(order) == F.col(f"_f{i}")).drop(f"_f{i}")
+        winners = winners.select("request_id", *keys)
+        rest = remaining
+        for key in keys:
+            rest = rest.join(winners.select(key).distinct(), key, "left_anti")
         # One pass writes both the winners and the survivors of this round.
         both = materialize(
             remaining.join(winners.select("request_id", F.lit(True).alias("_won")), "request_id", "left")
@@ -214,12 +211,17 @@ def first_on_two_keys(candidates: DataFrame, key1: str, key2: str, order: str =
         )
         won = both.where(F.col("_won").isNotNull()).select("request_id")
         accepted = won if accepted is None else accepted.unionByName(won)
-        remaining = both.where(F.col("_kept").isNotNull()).select("request_id", key1, key2, order)
+        remaining = both.where(F.col("_kept").isNotNull()).select("request_id", *keys, order)
     if accepted is None:
         return candidates.sparkSession.createDataFrame([], "request_id bigint")
     return accepted
 
 
+def first_on_two_keys(candidates: DataFrame, key1: str, key2: str, order: str = "_ord") -> DataFrame:
+    """``first_on_keys`` for two unique keys (product code and barcode)."""
+    return first_on_keys(candidates, [key1, key2], order)
+
+
 def _catalog_keys(products: DataFrame, column: str, alias: str) -> DataFrame:
     return products.where(F.col(column).isNotNull()).select(key_text(column).alias(alias)).distinct()
 

@@ -150,3 +150,20 @@ def test_replace_carts_and_weight_alerts(spark):
     assert all(a["id"] > 3 for a in alerts) and len({a["id"] for a in alerts}) == 2
     weights = {r["request_id"]: r["total_weight"] for r in changes.sync_weights(judged, lines, store.products).collect()}
     assert weights[4] == Decimal("5.000")
+
+
+def test_seed_catalog_load_skips_collisions(spark):
+    store = build_store(spark)
+    body = '{{"code":"{c}","barcode":"{b}","name":"N","price":{p}}}'
+    reqs = requests_frame(spark, [
+        (1, "01-30 12:00:00", 2, CREATE, None, JSON, body.format(c="A", b="1", p=0)),
+        (2, "01-30 12:00:01", None, CREATE, None, JSON, body.format(c="a ", b="2", p=5)),
+        (3, "01-30 12:00:02", 2, CREATE, None, JSON, body.format(c="B", b="2", p='"7"')),
+        (4, "01-30 12:00:03", 2, CREATE, None, JSON, body.format(c="p001 ", b="9", p=5)),
+        (5, "01-30 12:00:04", 2, CREATE, None, JSON, '{"code":"C","barcode":"3","name":"","price":5}'),
+        (6, "01-30 12:00:05", 2, CREATE, None, JSON, body.format(c="D", b="6000000000012", p=5)),
+        (7, "01-30 12:00:06", 2, CREATE, None, JSON, body.format(c="E", b="4", p=-1)),
+        (8, "01-30 12:00:07", 2, CREATE, None, JSON, "not json"),
+    ])
+    got = {r["request_id"]: (r["id"], r["price"]) for r in changes.seed_catalog_load(reqs, store.products).collect()}
+    assert got == {1: (13, 0), 3: (14, 7)}
