@@ -38,20 +38,19 @@ def distinct_requests(raw: DataFrame, route: str | None = None, parse_body: bool
     """One row per request_id (exact repeats count once), optionally of one route.
 
     With ``parse_body`` the row also carries ``_v``: the body parsed once as a
-    VARIANT (null unless it is exactly one JSON object).  The parse runs after
-    the deduplicating shuffle, so it is spread over all shuffle partitions
-    and done once per distinct request.  Callers read fields from ``_v`` and
-    do not filter on it directly, so the optimizer never copies the parse
-    into a pushed-down filter.
+    VARIANT (null unless it is exactly one JSON object), after the
+    deduplicating shuffle, so the parse is spread over the shuffle
+    partitions.  Deduplication then keeps the body as an aggregate value
+    (``dropDuplicates`` on request_id), so a later filter on a parsed field
+    cannot be pushed below it into the scan, where it would parse every
+    logged body in one task.  Without a parse, a request logged twice is an
+    exact copy, and whole-row ``distinct`` hashes the rows instead of
+    sorting them.
     """
     df = raw if route is None else raw.where(F.col("route") == route)
-    # A request logged twice is an exact copy, so whole-row distinct keeps one
-    # row per request_id; unlike dropDuplicates it hashes the rows instead of
-    # sorting the bodies.
-    df = df.distinct()
-    if parse_body:
-        df = df.withColumn("_v", J.json_object(F.col("body")))
-    return df
+    if not parse_body:
+        return df.distinct()
+    return df.dropDuplicates(["request_id"]).withColumn("_v", J.json_object(F.col("body")))
 
 
 def route_kind(route: Column) -> Column:
