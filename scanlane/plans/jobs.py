@@ -174,7 +174,7 @@ def run_weight_alerts(spark: SparkSession, path: str) -> DataFrame:
     location = lake_path(spark, "weight_alerts", version_label("weight_alerts", path))
     raised = _write_once(raised, location)
     label = version_label("weight_alerts-store", path)
-    publish_store(spark, path, _store_root(spark), label, alerts=s.alerts.unionByName(raised.drop("request_id")))
+    publish_store(spark, path, _store_root(spark), label, appended={"alerts": raised.drop("request_id")})
     return raised
 
 
@@ -200,11 +200,7 @@ def run_cart_sync_job(spark: SparkSession, path: str) -> DataFrame:
     raised = changes.weight_alerts(changes.sync_weights(judged, lines, s.products), s.alerts)
     label = version_label("cart_sync_job", path)
     root = _store_root(spark)
-    publish_store(
-        spark, path, root, label,
-        cart_lines=new_cart_lines,
-        alerts=s.alerts.unionByName(raised.drop("request_id")),
-    )
+    publish_store(spark, path, root, label, appended={"alerts": raised.drop("request_id")}, cart_lines=new_cart_lines)
     carts = read_published_table(spark, root, label, "cart_lines")
     alerts = read_published_table(spark, root, label, "alerts")
     touched = judged.where(F.col("reason").isNull() | (F.col("reason") == "bad_line")).select("session_id").distinct()
@@ -249,7 +245,7 @@ def run_checkout_transactions(spark: SparkSession, path: str) -> DataFrame:
     new = _write_once(new, location)
     publish_store(
         spark, path, _store_root(spark), version_label("checkout_transactions-store", path),
-        payments=s.payments.unionByName(new.drop("request_id")),
+        appended={"payments": new.drop("request_id")},
     )
     return new
 
@@ -270,7 +266,7 @@ def run_checkout_job(spark: SparkSession, path: str) -> DataFrame:
     label = version_label("checkout_job", path)
     publish_store(
         spark, path, root, label,
-        payments=s.payments.unionByName(new.drop("request_id")),
+        appended={"payments": new.drop("request_id")},
         shop_sessions=changes.complete_sessions(judged, s.shop_sessions),
     )
     trips = read_published_table(spark, root, label, "shop_sessions")
@@ -301,7 +297,7 @@ def run_register_users(spark: SparkSession, path: str) -> DataFrame:
     new = _write_once(changes.register_users(judged, s.accounts), lake_path(spark, "register_users", version_label("register_users", path)))
     publish_store(
         spark, path, _store_root(spark), version_label("register_users-store", path),
-        accounts=s.accounts.unionByName(new.drop("request_id", "password_hash")),
+        appended={"accounts": new.drop("request_id", "password_hash")},
     )
     return new.drop("password_hash")
 
@@ -317,7 +313,7 @@ def run_registration_job(spark: SparkSession, path: str) -> DataFrame:
     )
     publish_store(
         spark, path, _store_root(spark), version_label("registration_job-store", path),
-        accounts=s.accounts.unionByName(new.drop("request_id", "password_hash")),
+        appended={"accounts": new.drop("request_id", "password_hash")},
     )
     ids = new.select("request_id", F.col("id").alias("new_id"))
     return judged.select("request_id", "reason").join(ids, "request_id", "left")
@@ -332,7 +328,7 @@ def run_create_products(spark: SparkSession, path: str) -> DataFrame:
     new = _write_once(changes.create_products(judged, s.products), lake_path(spark, "create_products", version_label("create_products", path)))
     publish_store(
         spark, path, _store_root(spark), version_label("create_products-store", path),
-        products=s.products.unionByName(new.drop("request_id")),
+        appended={"products": new.drop("request_id")},
     )
     return new
 
@@ -399,8 +395,10 @@ def run_seed_catalog_load(spark: SparkSession, path: str) -> DataFrame:
         F.col("ts").alias("updated_at"),
     )
     filled = quality.apply_defaults(full).join(full.select("id", "created_at"), "id")
-    products = s.products.unionByName(filled.select(*s.products.columns))
-    publish_store(spark, path, _store_root(spark), version_label("seed_catalog_load-store", path), products=products)
+    publish_store(
+        spark, path, _store_root(spark), version_label("seed_catalog_load-store", path),
+        appended={"products": filled.select(*s.products.columns)},
+    )
     return new
 
 
@@ -413,7 +411,7 @@ def run_open_sessions(spark: SparkSession, path: str) -> DataFrame:
     new = _write_once(new, lake_path(spark, "open_sessions", version_label("open_sessions", path)))
     publish_store(
         spark, path, _store_root(spark), version_label("open_sessions-store", path),
-        shop_sessions=s.shop_sessions.unionByName(new.drop("request_id")),
+        appended={"shop_sessions": new.drop("request_id")},
     )
     return new
 

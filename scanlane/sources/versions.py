@@ -74,8 +74,17 @@ def write_table(df: DataFrame, location: str, name: str) -> None:
 
 
 def read_table_at(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read a published table; a location may list several folders (base plus appended rows).
+
+    Folders are read one by one and unioned, since each may carry its own
+    partition layout.
+    """
     schema = STORE_TABLES[name]
-    return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+    parts = [spark.read.schema(schema).parquet(loc).select(*schema.fieldNames()) for loc in location.split(",")]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def publish(
@@ -85,10 +94,14 @@ def publish(
     changed: dict[str, DataFrame],
     unchanged: dict[str, str] | None = None,
     count_rows: bool = False,
+    appended: dict[str, tuple[str, DataFrame]] | None = None,
 ) -> DataFrame:
     """Publish a version: write ``changed`` tables, reference ``unchanged`` ones.
 
-    ``unchanged`` maps table names to existing locations.  With
+    ``unchanged`` maps table names to existing locations.  ``appended`` maps
+    a table to (existing location, new rows): only the new rows are written,
+    and the version lists both folders, so appending to a large table never
+    rewrites it.  With
     ``count_rows`` the manifest records how many rows each written table
     holds (one extra job per table); otherwise row counts stay null.
     Returns the manifest rows of the version (table_name, location, written,
@@ -102,6 +115,10 @@ def publish(
             write_table(df.select(*STORE_TABLES[name].fieldNames()), location, name)
             n = spark.read.parquet(location).count() if count_rows else None
             rows.append((label, name, location, True, n))
+        for name, (base, new_rows) in (appended or {}).items():
+            location = f"{root}/{label}/{name}"
+            write_table(new_rows.select(*STORE_TABLES[name].fieldNames()), location, name)
+            rows.append((label, name, f"{base},{location}", True, None))
         for name, location in unchanged.items():
             rows.append((label, name, location, False, None))
         now = dt.datetime.now(dt.timezone.utc)
@@ -110,10 +127,16 @@ def publish(
     return manifest(spark, root).where(F.col("label") == label).drop("label")
 
 
-def publish_store(spark: SparkSession, store_path: str, root: str, label: str, **changed: DataFrame) -> DataFrame:
-    """Publish the snapshot at ``store_path`` with ``changed`` tables replaced."""
-    unchanged = {name: table_path(store_path, name) for name in STORE_TABLES if name not in changed}
-    return publish(spark, root, label, changed, unchanged)
+def publish_store(spark: SparkSession, store_path: str, root: str, label: str,
+                  appended: dict[str, DataFrame] | None = None, **changed: DataFrame) -> DataFrame:
+    """Publish the snapshot at ``store_path`` with ``changed`` tables replaced
+    and ``appended`` rows added to their tables (only the new rows are written)."""
+    appended = appended or {}
+    unchanged = {
+        name: table_path(store_path, name) for name in STORE_TABLES if name not in changed and name not in appended
+    }
+    extra = {name: (table_path(store_path, name), rows) for name, rows in appended.items()}
+    return publish(spark, root, label, changed, unchanged, appended=extra)
 
 
 def publish_store_version(spark: SparkSession, store: Store, root: str, label: str) -> DataFrame:

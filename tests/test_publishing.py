@@ -72,3 +72,17 @@ def test_dashboard_sections_match_reports(spark):
     assert sections["completed_today"]["SESS-5"]["item_count_fanout"] == 4
     assert set(sections["open_alerts"]) == {"1", "3"}
     assert sections["open_alerts"]["3"]["rank"] == 1
+
+
+def test_appended_rows_are_written_alone_and_read_with_the_base(spark, data_dir, tmp_path):
+    from scanlane.sources.versions import publish_store
+
+    path = f"{data_dir}/sf0.001"
+    store = load_store(spark, path)
+    root = str(tmp_path / "store")
+    new = store.payments.limit(3).withColumn("id", F.concat(F.lit("TXN-NEW-"), F.col("id")))
+    entries = {r["table_name"]: r for r in publish_store(spark, path, root, "v2", appended={"payments": new}).collect()}
+    assert "," in entries["payments"]["location"] and entries["accounts"]["written"] is False
+    back = read_version(spark, root, "v2")
+    assert back.payments.count() == store.payments.count() + 3
+    assert_same_rows(back.payments.collect(), store.payments.unionByName(new).collect())
