@@ -89,11 +89,13 @@ def _static_checkouts(api_requests: DataFrame, shop_sessions: DataFrame) -> Data
 def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
     """Replay opens, syncs and checkouts against ``store``.
 
-    Returns (outcomes, new_store): outcomes has request_id, kind
-    ('session_open', 'cart_sync' or 'checkout'), session_id and reason
+    Returns (outcomes, new_store, new_payments): outcomes has request_id,
+    kind ('session_open', 'cart_sync' or 'checkout'), session_id and reason
     (null when applied).  The new store has the opened trips, the carts as
     the replay leaves them, one payment per accepted checkout (totalled from
-    the cart that checkout saw) and the trips' final status.
+    the cart that checkout saw) and the trips' final status; new_payments
+    holds just the added payments, so callers can append them instead of
+    rewriting the payments table.
     """
     products = store.products
     # Each of these feeds several branches below: write them once.
@@ -257,4 +259,4 @@ def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
         cart_lines=new_cart_lines,
         payments=store.payments.unionByName(new_payments),
     )
-    return outcomes, new_store
+    return outcomes, new_store, new_payments

@@ -50,20 +50,17 @@ def lifecycle_sink(snapshot: str, root: str, prefix: str, out: str, dashboard_ou
         if batch is None:
             return
         store = read_version(spark, root, previous) if previous else load_store(spark, snapshot)
-        outcomes, new_store = replay_session_log(store, batch)
+        outcomes, new_store, new_payments = replay_session_log(store, batch)
         outcomes.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        changed = {
-            "shop_sessions": new_store.shop_sessions,
-            "cart_lines": new_store.cart_lines,
-            "payments": new_store.payments,
-        }
+        changed = {"shop_sessions": new_store.shop_sessions, "cart_lines": new_store.cart_lines}
         if previous:
-            # Tables this batch did not change keep pointing where the previous version had them.
-            entries = manifest(spark, root).where(F.col("label") == previous).collect()
-            unchanged = {e["table_name"]: e["location"] for e in entries if e["table_name"] not in changed}
-            publish(spark, root, label, changed, unchanged)
+            # Unchanged tables keep pointing where the previous version had
+            # them; new payments are appended beside the previous folders.
+            entries = {e["table_name"]: e["location"] for e in manifest(spark, root).where(F.col("label") == previous).collect()}
+            unchanged = {n: loc for n, loc in entries.items() if n not in changed and n != "payments"}
+            publish(spark, root, label, changed, unchanged, appended={"payments": (entries["payments"], new_payments)})
         else:
-            publish_store(spark, snapshot, root, label, **changed)
+            publish_store(spark, snapshot, root, label, appended={"payments": new_payments}, **changed)
         if dashboard_out:
             day = batch.agg(F.max(utc_date("ts"))).first()[0]
             if day is not None:

@@ -53,7 +53,7 @@ def test_replay_matches_one_by_one(spark, data_dir):
     store = load_store(spark, path)
     requests = read_api_requests(spark, path)
     expected, expected_status = sequential_model(store, requests)
-    outcomes, new_store = replay_session_log(store, requests)
+    outcomes, new_store, new_payments = replay_session_log(store, requests)
     got = {
         r["request_id"]: r["reason"]
         for r in outcomes.where(F.col("kind") != "session_open").collect()
@@ -62,6 +62,10 @@ def test_replay_matches_one_by_one(spark, data_dir):
     status = {r["id"]: r["status"] for r in new_store.shop_sessions.collect()}
     for sid, st in expected_status.items():
         assert status[sid] == st
+    accepted_checkouts = [rid for rid, reason in got.items() if reason is None and rid in {
+        r["request_id"] for r in _static_checkouts(requests, store.shop_sessions).collect()
+    }]
+    assert new_payments.count() == len(accepted_checkouts)
     counts = defaultdict(int)
     for reason in got.values():
         counts[reason] += 1
