@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.llm.components import connected_components
-from scanlane.llm.words import SPACED, mix, text_slices, words
+from scanlane.llm.words import mix, run_hashes, texts_of, word_hashes
 from scanlane.sources.lake import materialize
 
 
@@ -55,28 +55,10 @@ class Similarity:
         return math.ceil(math.log(self.miss) / math.log(1 - (self.percent / 100) ** self.band_rows))
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of all texts in order, and where each text's begin."""
-    found = words(texts, SPACED, lower=True)
-    hashes, whole = found.grams(size)
-    counts = np.diff(found.first)
-    first = np.concatenate([[0], np.cumsum(np.where(counts >= size, counts - size + 1, np.minimum(counts, 1)))])
-    out = np.empty(first[-1], np.uint64)
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    for i in short:  # the whole sequence is the only shingle
-        value = np.uint64(counts[i])
-        for word in found.hashes[found.first[i] : found.first[i + 1]]:
-            value = mix(np.array([value ^ word]))[0]
-        out[first[i]] = value
-    rest = np.ones(len(out), bool)
-    rest[first[short]] = False
-    out[rest] = hashes[whole]
-    return out, first
-
-
-def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    hashes, first = _shingles(texts, size)
-    return [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+def shingle_set(text: bytes, size: int) -> np.ndarray:
+    """The distinct shingles of a text, A-Z folded; a shorter text is one shingle."""
+    words = word_hashes(text.lower())
+    return np.unique(run_hashes(words, min(size, len(words)))) if len(words) else words
 
 
 def signatures(documents: DataFrame, like: Similarity, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,8 +76,8 @@ def signatures(documents: DataFrame, like: Similarity, doc_id: str = "doc_id", t
         return low
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            own = _sets(batch.column(1), size)
+        for batch in batches:
+            own = [shingle_set(x, size) for x in texts_of(batch.column(1))]
             low = np.array([minima((x >> np.uint64(32)).astype(np.uint32)) for x in own]).reshape(-1, n_minima)
             keys = np.zeros((len(own), n_bands), np.uint64)
             for row in range(rows):
@@ -158,9 +140,7 @@ def _links_of_group(like: Similarity):
     def link(group: pa.Table) -> pa.Table:
         order = np.argsort(group["doc_id"].to_numpy())
         ids = group["doc_id"].to_numpy()[order]
-        own = []
-        for batch in text_slices(group.select(["text"]).to_batches(), "text"):
-            own += _sets(batch.column(0), like.shingle_words)
+        own = [shingle_set(x, like.shingle_words) for x in texts_of(group["text"])]
         own = [own[i] for i in order]
         sizes = np.array([len(x) for x in own])
         first = np.concatenate([[0], np.cumsum(sizes)])
@@ -171,10 +151,10 @@ def _links_of_group(like: Similarity):
 
         def connect(i: int) -> None:
             """Link document i with its near copies in other components."""
-            differ = np.bitwise_or.reduce(bits ^ bits[i], axis=1)
+            others = np.flatnonzero(component != component[i])
+            differ = np.bitwise_or.reduce(bits[others] ^ bits[i], axis=1)
             unequal = np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
-            estimate = (1 - unequal / n_minima - by_chance) / (1 - by_chance)
-            others = np.flatnonzero((component != component[i]) & (estimate >= least))
+            others = others[(1 - unequal / n_minima - by_chance) / (1 - by_chance) >= least]
             if not len(others):
                 return
             marked[shingles[first[i] : first[i + 1]]] = True

@@ -1,149 +1,62 @@
-"""Words of whole text columns as numpy arrays.
-
-Arrow hands a task the UTF-8 bytes of many texts in one buffer.  ``words``
-finds and hashes every word of that buffer with array operations; the result
-keeps one 64-bit number per word, so a text's memory does not depend on how its
-words are spelled.  Bytes are read in blocks, and a text or a single word of any
-length is handled whole.
-"""
+"""Words of texts as 64-bit numbers, and numbers of runs of words."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import re
 
 import numpy as np
-import pyarrow as pa
-
-_BLOCK = 1 << 18
-_WORD = 0xFFFFFFFFFFFFFFFF
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_GRAM = np.uint64(0xD6E8FEB86659FD93)
-_BYTES = np.random.default_rng(20).integers(1, _WORD, 256, dtype=np.uint64)
-
+import pandas as pd
 
-def _separators(*ranges: tuple[int, int]) -> np.ndarray:
-    table = np.ones(256, bool)
-    for first, last in ranges:
-        table[first : last + 1] = False
-    return table
+_PIECE = 1 << 20
+_SPACE = re.compile(rb"\s")
+_STEP = 0xD6E8FEB86659FD93
 
 
-#: Bytes that belong to words: all but ASCII white space.
-SPACED = _separators((0x20, 0x20), (0x09, 0x0D))
-#: Bytes that belong to words: ASCII letters and digits, and everything beyond ASCII.
-ALPHANUMERIC = _separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
+def pieces(text: bytes, most: int = _PIECE):
+    """Cut a long text at white space, so that its words are never all in memory as objects."""
+    at = 0
+    while at < len(text):
+        cut = _SPACE.search(text, at + most)
+        end = cut.start() if cut else len(text)
+        yield text[at:end]
+        at = end
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(_BLOCK + 1, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+def word_hashes(text: bytes) -> np.ndarray:
+    """One stable number for each word between ASCII white space."""
+    found = [np.zeros(0, np.uint64)]
+    for piece in pieces(text):
+        words = piece.split()
+        if words:
+            column = np.empty(len(words), object)
+            column[:] = words
+            found.append(pd.util.hash_array(column, categorize=False))
+    return np.concatenate(found)
 
 
-_UP, _DOWN = _powers(_BASE), _powers(_INVERSE)
+def word_count(text: bytes) -> int:
+    return sum(len(piece.split()) for piece in pieces(text))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers evenly."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(_STEP)
     values = (values ^ (values >> np.uint64(29))) * np.uint64(0xA0761D6478BD642F)
     return values ^ (values >> np.uint64(32))
 
 
-@dataclass
-class Words:
-    """Words of a text column: byte positions in ``data``, hashes, and each text's first word."""
-
-    data: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    hashes: np.ndarray
-    first: np.ndarray
-
-    def text(self, word: int) -> bytes:
-        return self.data[self.starts[word] : self.ends[word]].tobytes()
-
-    @property
-    def text_of(self) -> np.ndarray:
-        """The text that each word belongs to."""
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-
-    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the ``size`` words from each word on, and whether they lie in one text."""
-        hashes = _grams(self.hashes, size)
-        texts = self.text_of
-        return mix(hashes), texts[: len(hashes)] == texts[len(texts) - len(hashes) :]
-
-
-def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
-    if len(hashes) < size:
-        return hashes[:0]
-    if size == 1:
-        return hashes
-    half = size // 2
-    low, high = _grams(hashes, half), _grams(hashes, size - half)
-    factor = np.uint64(pow(int(_GRAM), half, 1 << 64))
-    return low[: len(hashes) - size + 1] + high[half:] * factor
-
-
-def words(column: pa.Array, letters: np.ndarray, lower: bool = False) -> Words:
-    """Find the words of every text; nulls have none.  ``lower`` folds A-Z before hashing."""
-    column = column.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, 8 * column.offset)
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[: offsets[-1]]
-    values = _BYTES.copy()
-    if lower:
-        values[65:91] = values[97:123]
-    starts, ends, hashes, lengths = [], [], [], []
-    bounds = np.unique(offsets)
-    for at in range(int(offsets[0]), int(offsets[-1]), _BLOCK):
-        block = data[at : at + _BLOCK]
-        inside = letters[block]
-        cut = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, at + len(block))] - at
-        opens, closes = inside.copy(), np.append(inside, False)
-        opens[1:] &= ~inside[:-1]
-        opens[cut] = inside[cut]
-        closes[1:] = inside
-        closes[0] = False
-        closes[1:-1] &= ~inside[1:]
-        goes_on = not len(cut) or cut[0] > 0
-        cut = cut[cut > 0]
-        closes[cut] = inside[cut - 1]
-        s, e = np.flatnonzero(opens), np.flatnonzero(closes)
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(values[block] * _UP[: len(block)], out=sums[1:])
-        h = (sums[e] - sums[s]) * _DOWN[s]
-        if len(s) and s[0] == 0 and goes_on and starts and ends[-1][-1] == at:
-            # The last word of the block before goes on in this one.
-            known = int(lengths[-1])
-            hashes[-1][-1] = np.uint64((int(hashes[-1][-1]) + pow(_BASE, known, 1 << 64) * int(h[0])) & _WORD)
-            ends[-1][-1] = at + e[0]
-            lengths.append(known + int(e[0]) if len(e) == 1 else int(e[-1] - s[-1]))
-            s, e, h = s[1:], e[1:], h[1:]
-            if not len(s):
-                continue
-        elif len(s):
-            lengths.append(int(e[-1] - s[-1]))
-        else:
-            continue
-        starts.append(s + at)
-        ends.append(e + at)
-        hashes.append(h)
-    none = np.zeros(0, np.int64)
-    starts, ends = np.concatenate([none, *starts]), np.concatenate([none, *ends])
-    return Words(data, starts, ends, mix(np.concatenate([none.astype(np.uint64), *hashes])), np.searchsorted(starts, offsets))
-
-
-def text_slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows with a few MB of text, or one longer text."""
-    for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text))
-        sizes = column.cast(pa.large_string()).fill_null("")
-        offsets = np.frombuffer(sizes.buffers()[1], np.int64, len(sizes) + 1, 8 * sizes.offset) if len(sizes) else np.zeros(1)
-        row = 0
-        while row < len(batch):
-            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most_bytes, "right")) - 1)
-            yield batch.slice(row, end - row)
-            row = end
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """One number for the ``size`` words from each word on; none if there are fewer."""
+    n = len(words) - size + 1
+    if n < 1:
+        return words[:0]
+    total = np.zeros(n, np.uint64)
+    for k in range(size):
+        total = total * np.uint64(_STEP) + words[k : k + n]
+    return mix(total)
+
+
+def texts_of(column):
+    """The texts of an Arrow column as UTF-8 bytes, one at a time; a null is empty."""
+    for value in column:
+        yield (value.as_py() or "").encode()
