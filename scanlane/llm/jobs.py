@@ -96,7 +96,7 @@ def run_toxicity(spark: SparkSession, path: str) -> DataFrame:
     """Toxicity of every document, by a classifier that never saw the labels of the held-out fifth."""
     documents = _table(spark, path, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    classifier = toxicity.train(documents.where(~held_out), _table(spark, path, "labels"))
+    classifier = toxicity.train(documents, _table(spark, path, "labels").where(~held_out))
     score = toxicity.toxicity(F.col("text"), classifier)
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -24,14 +24,15 @@ _SLICE = 1 << 18
 class Training:
     """How the classifier is fitted.
 
-    ``per_label``: most training texts of each label, taken in order of a hash;
-    they and their n-grams are all that the driver holds.
+    ``per_label``: most training texts of each label, taken in order of a hash of their ids, and
+    ``most_chars``: the longest of them.  They and their n-grams are all that the driver holds.  Every text is scored, whatever its length.
     ``bits``: n-grams are hashed to 2**bits numbers.  ``features``: n-grams kept, by how
     well their presence tells the labels apart.  ``ridge``: penalty on squared weights.
     """
 
     lengths: tuple[int, ...] = (4, 5, 6)
     per_label: int = 2000
+    most_chars: int = 200_000
     bits: int = 20
     features: int = 5000
     least_texts: int = 3
@@ -139,11 +140,12 @@ def train(documents: DataFrame, labels: DataFrame, how: Training | None = None)
     """
     how = how or Training()
     truth = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    labelled = documents.select("doc_id", "text").join(truth, "doc_id").select("text", "label", F.xxhash64("doc_id").alias("at"))
-    rows = []
-    for label in (0, 1):
-        rows += labelled.where(F.col("label") == label).orderBy("at", "text").limit(how.per_label).collect()
-    return fit([(row.text, row.label) for row in rows], how)
+    of_label = [truth.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(how.per_label) for k in (0, 1)]
+    # At most twice per_label ids, so they can go to every task; texts stay where they are.
+    chosen = F.broadcast(of_label[0].unionByName(of_label[1]))
+    texts = documents.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= how.most_chars)
+    rows = texts.join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label")).collect()
+    return fit([(row.text, row.label) for row in sorted(rows, key=lambda row: row.doc_id)], how)
 
 
 def toxicity(text: Column, classifier: Classifier) -> Column:
