@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+_NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -75,7 +75,7 @@ def integer_value(value: Column) -> Column:
     t = F.schema_of_variant(value)
     as_text = F.try_variant_get(value, "$", "string")
     return F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(value, "$", "bigint")).when(
-        (t == "STRING") & as_text.rlike(_INTEGER_TEXT), as_text.try_cast("bigint")
+        (t == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint")
     )
 
 
@@ -95,9 +95,9 @@ def json_number(v: Column, name: str) -> Column:
 
 
 def json_truthy(v: Column, name: str) -> Column:
-    """JavaScript truthiness of a field: true, a non-zero number, a non-empty
-    string, an object or an array are true; missing, null, false, 0 and ''
-    are false.  The string 'false' is therefore true."""
+    """Whether a field sets a flag: true, a non-zero number or a non-empty string
+    do, so the string 'false' does too.  Missing, null, false, 0, '', objects
+    and arrays don't."""
     raw = field(v, name)
     t = F.schema_of_variant(raw)
     numeric = t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
@@ -106,7 +106,7 @@ def json_truthy(v: Column, name: str) -> Column:
         .when(t == "BOOLEAN", F.try_variant_get(raw, "$", "boolean"))
         .when(numeric, F.try_variant_get(raw, "$", "double") != 0)
         .when(t == "STRING", F.length(F.try_variant_get(raw, "$", "string")) > 0)
-        .otherwise(F.lit(True))
+        .otherwise(F.lit(False))
     )
 
 

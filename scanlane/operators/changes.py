@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.functions.ids import hashed_id, next_ids, unique_ids_after
+from scanlane.functions.json import INTEGER_TEXT
 from scanlane.functions.keys import key_text, line_weight, utc_midnight, weight_total
 from scanlane.functions.weights import weight_alert_detail
 from scanlane.sources.lake import materialize
@@ -366,7 +367,7 @@ def resolve_alerts(api_requests: DataFrame, accounts: DataFrame, alerts: DataFra
     reqs = distinct_requests(api_requests, ROUTE_ALERT_RESOLVE)
     reqs = reqs.join(admin_ids(accounts), reqs["caller_id"] == F.col("admin_id"), "left_semi")
     named = (
-        reqs.where(F.col("path_param").rlike(r"^-?[0-9]+$"))
+        reqs.where(F.col("path_param").rlike(INTEGER_TEXT))
         .select(F.col("path_param").try_cast("bigint").alias("_aid"))
         .where(F.col("_aid").isNotNull())
         .distinct()
@@ -450,7 +451,8 @@ def seed_catalog_load(api_requests: DataFrame, products: DataFrame) -> DataFrame
     code, barcode or name is missing or empty, or price is not a non-negative
     integer; otherwise it is inserted unless its code or barcode equals
     (ignoring case and trailing spaces) a catalog row's or an earlier inserted
-    row's.  Returns the inserted rows with new ids.
+    row's.  Returns the inserted catalog rows with new ids; fields that were not
+    sent, or whose weight fits no catalog row, take their defaults.
     """
     rows = product_create_requests(api_requests).where(F.col("is_object"))
     usable = (
@@ -458,8 +460,8 @@ def seed_catalog_load(api_requests: DataFrame, products: DataFrame) -> DataFrame
         & F.col("price").isNotNull() & (F.col("price") >= 0)
     )
     chosen = insert_ignoring_duplicates(products, rows.where(usable), ["code", "barcode"], ["ts", "request_id"])
-    numbered = _numbered(chosen, products, [F.col("ts"), F.col("request_id")])
-    return numbered.select("request_id", "id", "code", "barcode", "name", F.col("price").cast("bigint").alias("price"))
+    weight = F.when(F.col("weight_value") >= 0, F.col("weight_value").try_cast("decimal(6,3)"))
+    return create_products(chosen.withColumns({"weight_kg": weight, "reason": F.lit(None).cast("string")}), products)
 
 
 def insert_ignoring_duplicates(

@@ -75,14 +75,14 @@ def _static_checkouts(api_requests: DataFrame, shop_sessions: DataFrame) -> Data
     j = co.join(trips_by_key(shop_sessions), "session_key", "left")
     early = (
         F.when(F.col("caller_id").isNull(), F.lit("unauthenticated"))
-        .when(F.col("method_sent").isNull() | (F.col("method_sent") == ""), F.lit("method_required"))
+        .when(~F.col("has_method"), F.lit("method_required"))
         .when(F.col("session_id").isNull(), F.lit("not_found"))
         .when(F.col("caller_id") != F.col("user_id"), F.lit("forbidden"))
     )
     method = F.lower(F.rtrim("method_sent"))
     return j.select(
         "request_id", "ts", "caller_id", "session_id", "status", "payment_phone",
-        early.alias("early"), method.alias("method"), method.isin(*PAYMENT_METHODS).alias("method_ok"),
+        early.alias("early"), method.alias("method"), F.coalesce(method.isin(*PAYMENT_METHODS), F.lit(False)).alias("method_ok"),
     )
 
 

@@ -108,11 +108,11 @@ def judge_checkouts(
     method = F.lower(F.rtrim(F.col("method_sent")))
     reason = (
         F.when(F.col("caller_id").isNull(), F.lit("unauthenticated"))
-        .when(F.col("method_sent").isNull() | (F.col("method_sent") == ""), F.lit("method_required"))
+        .when(~F.col("has_method"), F.lit("method_required"))
         .when(F.col("session_id").isNull(), F.lit("not_found"))
         .when(F.col("caller_id") != F.col("user_id"), F.lit("forbidden"))
         .when(F.col("_csid").isNull(), F.lit("empty_cart"))
-        .when(~method.isin(*PAYMENT_METHODS), F.lit("bad_method"))
+        .when(~F.coalesce(method.isin(*PAYMENT_METHODS), F.lit(False)), F.lit("bad_method"))
     )
     return j.select(
         "request_id",
@@ -263,7 +263,7 @@ def judge_product_creates(api_requests: DataFrame, accounts: DataFrame, products
     reason = F.coalesce(
         F.col("_early"), F.when(F.col("_accepted").isNull(), F.lit("duplicate_key"))
     )
-    weight_kg = F.when(F.col("has_weight"), weight.cast("decimal(6,3)")).otherwise(F.lit(0).cast("decimal(6,3)"))
+    weight_kg = F.when(F.col("has_weight"), weight.try_cast("decimal(6,3)")).otherwise(F.lit(0).cast("decimal(6,3)"))
     return p.select(
         "request_id",
         "ts",

@@ -46,23 +46,9 @@ def _store_root(spark: SparkSession) -> str:
     return lake_path(spark, "store")
 
 
-def _write_once(df: DataFrame, location: str) -> DataFrame:
-    """Write a job output once (a rerun reads the published copy) and continue from the files."""
-    return write_once(df, location)
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write an intermediate that several outputs of a job read, once.
-
-    The rows go to the session's shared folder, so later outputs neither
-    recompute the plan nor depend on executors that may since have been lost.
-    """
-    return materialize(df)
-
-
 def _quarantine(judged: DataFrame, spark: SparkSession, job: str, path: str) -> None:
     rejected = judged.where(F.col("reason").isNotNull())
-    write_once(rejected, lake_path(spark, "quarantine", version_label(job, path)))
+    write_once(rejected, lake_path(spark, "quarantine", version_label(spark, job, path)))
 
 
 # ------------------------------------------------------------------ snapshot
@@ -74,7 +60,7 @@ def run_load_store_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def run_publish_store_version(spark: SparkSession, path: str) -> DataFrame:
     store = load_store(spark, path)
-    return publish_store_version(spark, store, _store_root(spark), version_label("snapshot", path))
+    return publish_store_version(spark, store, _store_root(spark), version_label(spark, "snapshot", path))
 
 
 def run_apply_defaults(spark: SparkSession, path: str) -> DataFrame:
@@ -99,11 +85,11 @@ def run_duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
 def run_store_quality_audit(spark: SparkSession, path: str) -> DataFrame:
     """Write the three detail reports and their summary; return the summary."""
     store = load_store(spark, path)
-    base = lake_path(spark, "audit", version_label("audit", path))
-    violations = _write_once(quality.column_violations(store), f"{base}/column_violations")
-    orphans = _write_once(quality.orphan_rows(store), f"{base}/orphan_rows")
-    duplicates = _write_once(quality.duplicate_keys(store), f"{base}/duplicate_keys")
-    return _write_once(quality.quality_summary(violations, orphans, duplicates), f"{base}/summary")
+    base = lake_path(spark, "audit", version_label(spark, "audit", path))
+    violations = write_once(quality.column_violations(store), f"{base}/column_violations")
+    orphans = write_once(quality.orphan_rows(store), f"{base}/orphan_rows")
+    duplicates = write_once(quality.duplicate_keys(store), f"{base}/duplicate_keys")
+    return write_once(quality.quality_summary(violations, orphans, duplicates), f"{base}/summary")
 
 
 # ------------------------------------------------------------- requests
@@ -116,7 +102,7 @@ def run_ingest_request_log(spark: SparkSession, path: str) -> DataFrame:
     ``landing=quarantine/kind=<kind>/``, so the log is classified once.
     """
     typed = ingest_request_log(read_api_requests(spark, path))
-    location = lake_path(spark, "requests", version_label("ingest", path))
+    location = lake_path(spark, "requests", version_label(spark, "ingest", path))
     landed = write_once(land_requests(typed), location, partition_by=("landing", "kind"))
     return landed.select(*LANDED_COLUMNS)
 
@@ -157,9 +143,9 @@ def run_validate_products(spark: SparkSession, path: str) -> DataFrame:
 
 def _judged_syncs(spark: SparkSession, path: str):
     s = load_store(spark, path)
-    elements = _materialize(cart_sync_elements(cart_sync_requests(read_api_requests(spark, path))))
+    elements = materialize(cart_sync_elements(cart_sync_requests(read_api_requests(spark, path))))
     judged, lines = validation.judge_cart_sync_elements(elements, s.shop_sessions, s.products)
-    return s, _materialize(judged), lines
+    return s, materialize(judged), lines
 
 
 def run_sync_weights(spark: SparkSession, path: str) -> DataFrame:
@@ -171,9 +157,9 @@ def run_weight_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Raise weight alerts and publish the alerts table extended with them."""
     s, judged, lines = _judged_syncs(spark, path)
     raised = changes.weight_alerts(changes.sync_weights(judged, lines, s.products), s.alerts)
-    location = lake_path(spark, "weight_alerts", version_label("weight_alerts", path))
-    raised = _write_once(raised, location)
-    label = version_label("weight_alerts-store", path)
+    location = lake_path(spark, "weight_alerts", version_label(spark, "weight_alerts", path))
+    raised = write_once(raised, location)
+    label = version_label(spark, "weight_alerts-store", path)
     publish_store(spark, path, _store_root(spark), label, appended={"alerts": raised.drop("request_id")})
     return raised
 
@@ -182,7 +168,7 @@ def run_replace_carts(spark: SparkSession, path: str) -> DataFrame:
     s, judged, lines = _judged_syncs(spark, path)
     _quarantine(judged, spark, "replace_carts", path)
     new_cart_lines, _ = changes.replace_carts(judged, lines, s.cart_lines, s.products)
-    label = version_label("replace_carts", path)
+    label = version_label(spark, "replace_carts", path)
     publish_store(spark, path, _store_root(spark), label, cart_lines=new_cart_lines)
     out = read_published_table(spark, _store_root(spark), label, "cart_lines")
     return out.select("session_id", "product_id", "qty", "unit_price", "scanned_at")
@@ -198,11 +184,10 @@ def run_cart_sync_job(spark: SparkSession, path: str) -> DataFrame:
     _quarantine(judged, spark, "cart_sync_job", path)
     new_cart_lines, _ = changes.replace_carts(judged, lines, s.cart_lines, s.products)
     raised = changes.weight_alerts(changes.sync_weights(judged, lines, s.products), s.alerts)
-    label = version_label("cart_sync_job", path)
+    label = version_label(spark, "cart_sync_job", path)
     root = _store_root(spark)
     publish_store(spark, path, root, label, appended={"alerts": raised.drop("request_id")}, cart_lines=new_cart_lines)
     carts = read_published_table(spark, root, label, "cart_lines")
-    alerts = read_published_table(spark, root, label, "alerts")
     touched = judged.where(F.col("reason").isNull() | (F.col("reason") == "bad_line")).select("session_id").distinct()
     weights = s.products.select(F.col("id").alias("_pid"), "weight_kg")
     cart = (
@@ -215,9 +200,7 @@ def run_cart_sync_job(spark: SparkSession, path: str) -> DataFrame:
             F.sum(F.col("qty").cast("decimal(20,0)") * F.col("weight_kg")).alias("_w"),
         )
     )
-    new_alerts = alerts.join(s.alerts.select("id"), "id", "left_anti").groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("_a")
-    )
+    new_alerts = raised.groupBy("session_id").agg(F.count(F.lit(1)).alias("_a"))
     out = touched.join(cart, "session_id", "left").join(new_alerts, "session_id", "left")
     return out.select(
         "session_id",
@@ -234,17 +217,17 @@ def run_cart_sync_job(spark: SparkSession, path: str) -> DataFrame:
 def _judged_checkouts(spark: SparkSession, path: str):
     s = load_store(spark, path)
     judged = validation.judge_checkouts(read_api_requests(spark, path), s.shop_sessions, s.cart_lines, s.products)
-    return s, _materialize(judged)
+    return s, materialize(judged)
 
 
 def run_checkout_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Record payments and publish the payments table, partitioned by created date."""
     s, judged = _judged_checkouts(spark, path)
     new = changes.checkout_transactions(judged)
-    location = lake_path(spark, "checkout_transactions", version_label("checkout_transactions", path))
-    new = _write_once(new, location)
+    location = lake_path(spark, "checkout_transactions", version_label(spark, "checkout_transactions", path))
+    new = write_once(new, location)
     publish_store(
-        spark, path, _store_root(spark), version_label("checkout_transactions-store", path),
+        spark, path, _store_root(spark), version_label(spark, "checkout_transactions-store", path),
         appended={"payments": new.drop("request_id")},
     )
     return new
@@ -252,7 +235,7 @@ def run_checkout_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 def run_complete_sessions(spark: SparkSession, path: str) -> DataFrame:
     s, judged = _judged_checkouts(spark, path)
-    label = version_label("complete_sessions", path)
+    label = version_label(spark, "complete_sessions", path)
     publish_store(spark, path, _store_root(spark), label, shop_sessions=changes.complete_sessions(judged, s.shop_sessions))
     return read_published_table(spark, _store_root(spark), label, "shop_sessions")
 
@@ -263,16 +246,15 @@ def run_checkout_job(spark: SparkSession, path: str) -> DataFrame:
     _quarantine(judged, spark, "checkout_job", path)
     new = changes.checkout_transactions(judged)
     root = _store_root(spark)
-    label = version_label("checkout_job", path)
+    label = version_label(spark, "checkout_job", path)
     publish_store(
         spark, path, root, label,
         appended={"payments": new.drop("request_id")},
         shop_sessions=changes.complete_sessions(judged, s.shop_sessions),
     )
     trips = read_published_table(spark, root, label, "shop_sessions")
-    pays = read_published_table(spark, root, label, "payments").join(s.payments.select("id"), "id", "left_anti")
     touched = judged.where(F.col("reason").isNull() | (F.col("reason") == "bad_method")).select("session_id").distinct()
-    added = pays.groupBy(F.col("session_id").alias("_sid")).agg(
+    added = new.groupBy(F.col("session_id").alias("_sid")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_amount")
     )
     out = (
@@ -294,9 +276,9 @@ def run_checkout_job(spark: SparkSession, path: str) -> DataFrame:
 def run_register_users(spark: SparkSession, path: str) -> DataFrame:
     s = load_store(spark, path)
     judged = validation.judge_registrations(read_api_requests(spark, path), s.accounts)
-    new = _write_once(changes.register_users(judged, s.accounts), lake_path(spark, "register_users", version_label("register_users", path)))
+    new = write_once(changes.register_users(judged, s.accounts), lake_path(spark, "register_users", version_label(spark, "register_users", path)))
     publish_store(
-        spark, path, _store_root(spark), version_label("register_users-store", path),
+        spark, path, _store_root(spark), version_label(spark, "register_users-store", path),
         appended={"accounts": new.drop("request_id", "password_hash")},
     )
     return new.drop("password_hash")
@@ -305,14 +287,14 @@ def run_register_users(spark: SparkSession, path: str) -> DataFrame:
 def run_registration_job(spark: SparkSession, path: str) -> DataFrame:
     """Whole sign-up job: judge in order, create accepted accounts, publish them."""
     s = load_store(spark, path)
-    judged = _materialize(validation.judge_registrations(read_api_requests(spark, path), s.accounts))
+    judged = materialize(validation.judge_registrations(read_api_requests(spark, path), s.accounts))
     _quarantine(judged.drop("password_hash"), spark, "registration_job", path)
-    new = _write_once(
+    new = write_once(
         changes.register_users(judged, s.accounts),
-        lake_path(spark, "registration_job", version_label("registration_job", path)),
+        lake_path(spark, "registration_job", version_label(spark, "registration_job", path)),
     )
     publish_store(
-        spark, path, _store_root(spark), version_label("registration_job-store", path),
+        spark, path, _store_root(spark), version_label(spark, "registration_job-store", path),
         appended={"accounts": new.drop("request_id", "password_hash")},
     )
     ids = new.select("request_id", F.col("id").alias("new_id"))
@@ -325,9 +307,9 @@ def run_registration_job(spark: SparkSession, path: str) -> DataFrame:
 def run_create_products(spark: SparkSession, path: str) -> DataFrame:
     s = load_store(spark, path)
     judged = validation.judge_product_creates(read_api_requests(spark, path), s.accounts, s.products)
-    new = _write_once(changes.create_products(judged, s.products), lake_path(spark, "create_products", version_label("create_products", path)))
+    new = write_once(changes.create_products(judged, s.products), lake_path(spark, "create_products", version_label(spark, "create_products", path)))
     publish_store(
-        spark, path, _store_root(spark), version_label("create_products-store", path),
+        spark, path, _store_root(spark), version_label(spark, "create_products-store", path),
         appended={"products": new.drop("request_id")},
     )
     return new
@@ -336,7 +318,7 @@ def run_create_products(spark: SparkSession, path: str) -> DataFrame:
 def run_update_products(spark: SparkSession, path: str) -> DataFrame:
     s = load_store(spark, path)
     updated = changes.update_products(read_api_requests(spark, path), s.accounts, s.products)
-    label = version_label("update_products", path)
+    label = version_label(spark, "update_products", path)
     publish_store(spark, path, _store_root(spark), label, products=updated)
     return read_published_table(spark, _store_root(spark), label, "products").drop("created_at")
 
@@ -349,7 +331,7 @@ def run_product_admin_job(spark: SparkSession, path: str) -> DataFrame:
     """
     s = load_store(spark, path)
     requests = read_api_requests(spark, path)
-    judged = _materialize(validation.judge_product_creates(requests, s.accounts, s.products))
+    judged = materialize(validation.judge_product_creates(requests, s.accounts, s.products))
     _quarantine(judged, spark, "product_admin_job", path)
     created = changes.create_products(judged, s.products)
     edits = changes.valid_product_edits(requests, s.accounts)
@@ -362,7 +344,7 @@ def run_product_admin_job(spark: SparkSession, path: str) -> DataFrame:
     ).drop("_born")
     catalog = s.products.unionByName(created.drop("request_id"))
     final = changes.apply_product_edits(catalog, edits)
-    label = version_label("product_admin_job", path)
+    label = version_label(spark, "product_admin_job", path)
     publish_store(spark, path, _store_root(spark), label, products=final)
     published = read_published_table(spark, _store_root(spark), label, "products")
     new_ids = created.select(F.col("id").alias("_new"))
@@ -380,26 +362,12 @@ def run_product_admin_job(spark: SparkSession, path: str) -> DataFrame:
 def run_seed_catalog_load(spark: SparkSession, path: str) -> DataFrame:
     s = load_store(spark, path)
     new = changes.seed_catalog_load(read_api_requests(spark, path), s.products)
-    new = _write_once(new, lake_path(spark, "seed_catalog_load", version_label("seed_catalog_load", path)))
-    full = new.join(
-        read_api_requests(spark, path).select("request_id", "ts").dropDuplicates(["request_id"]), "request_id"
-    ).select(
-        "id", "code", "barcode", "name",
-        F.lit(None).cast("string").alias("emoji"),
-        "price",
-        F.lit(None).cast("decimal(6,3)").alias("weight_kg"),
-        F.lit(None).cast("string").alias("category"),
-        F.lit(None).cast("boolean").alias("age_restricted"),
-        F.lit(None).cast("boolean").alias("in_stock"),
-        F.col("ts").alias("created_at"),
-        F.col("ts").alias("updated_at"),
-    )
-    filled = quality.apply_defaults(full).join(full.select("id", "created_at"), "id")
+    new = write_once(new, lake_path(spark, "seed_catalog_load", version_label(spark, "seed_catalog_load", path)))
     publish_store(
-        spark, path, _store_root(spark), version_label("seed_catalog_load-store", path),
-        appended={"products": filled.select(*s.products.columns)},
+        spark, path, _store_root(spark), version_label(spark, "seed_catalog_load-store", path),
+        appended={"products": new.drop("request_id")},
     )
-    return new
+    return new.select("request_id", "id", "code", "barcode", "name", "price")
 
 
 # ----------------------------------------------------------- trips and alerts
@@ -408,9 +376,9 @@ def run_seed_catalog_load(spark: SparkSession, path: str) -> DataFrame:
 def run_open_sessions(spark: SparkSession, path: str) -> DataFrame:
     s = load_store(spark, path)
     new = changes.open_sessions(read_api_requests(spark, path), s.accounts)
-    new = _write_once(new, lake_path(spark, "open_sessions", version_label("open_sessions", path)))
+    new = write_once(new, lake_path(spark, "open_sessions", version_label(spark, "open_sessions", path)))
     publish_store(
-        spark, path, _store_root(spark), version_label("open_sessions-store", path),
+        spark, path, _store_root(spark), version_label(spark, "open_sessions-store", path),
         appended={"shop_sessions": new.drop("request_id")},
     )
     return new
@@ -418,7 +386,7 @@ def run_open_sessions(spark: SparkSession, path: str) -> DataFrame:
 
 def run_resolve_alerts(spark: SparkSession, path: str) -> DataFrame:
     s = load_store(spark, path)
-    label = version_label("resolve_alerts", path)
+    label = version_label(spark, "resolve_alerts", path)
     publish_store(
         spark, path, _store_root(spark), label,
         alerts=changes.resolve_alerts(read_api_requests(spark, path), s.accounts, s.alerts),
@@ -431,9 +399,9 @@ def run_cascade_delete(spark: SparkSession, path: str, before: str = CASCADE_DEF
     s = load_store(spark, path)
     ids = changes.accounts_created_before(s.accounts, before)
     outcomes, new_store = changes.cascade_delete(s, ids)
-    outcomes = _write_once(outcomes, lake_path(spark, "cascade_delete", version_label("cascade_delete", path)))
+    outcomes = write_once(outcomes, lake_path(spark, "cascade_delete", version_label(spark, "cascade_delete", path, before)))
     publish_store(
-        spark, path, _store_root(spark), version_label("cascade_delete-store", path),
+        spark, path, _store_root(spark), version_label(spark, "cascade_delete-store", path, before),
         accounts=new_store.accounts, shop_sessions=new_store.shop_sessions, cart_lines=new_store.cart_lines,
     )
     return outcomes
@@ -495,7 +463,7 @@ def run_export_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """Write one JSON document per trip as JSON-lines files and return them by id."""
     s = load_store(spark, path)
     docs = trip_documents(s.shop_sessions, s.accounts, s.cart_lines, s.products)
-    location = lake_path(spark, "exports", version_label("trip_documents", path))
+    location = lake_path(spark, "exports", version_label(spark, "trip_documents", path))
     back = write_once(docs.select("doc"), location, fmt="text")
     return back.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("doc"))
 
@@ -508,10 +476,10 @@ def run_session_log_replay_job(spark: SparkSession, path: str) -> DataFrame:
     """
     s = load_store(spark, path)
     outcomes, new_store, new_payments = replay_session_log(s, read_api_requests(spark, path))
-    location = lake_path(spark, "replay", version_label("session_log_replay", path))
-    outcomes = _write_once(outcomes, location)
+    location = lake_path(spark, "replay", version_label(spark, "session_log_replay", path))
+    outcomes = write_once(outcomes, location)
     publish_store(
-        spark, path, _store_root(spark), version_label("session_log_replay-store", path),
+        spark, path, _store_root(spark), version_label(spark, "session_log_replay-store", path),
         appended={"payments": new_payments},
         shop_sessions=new_store.shop_sessions, cart_lines=new_store.cart_lines,
     )

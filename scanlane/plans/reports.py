@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanlane.operators import baskets, lookups, reports
 from scanlane.schemas import DEFAULT_AS_OF
+from scanlane.sources.lake import lake_path
 from scanlane.sources.requests import read_api_requests
 from scanlane.sources.store import load_store
+from scanlane.sources.versions import version_label, write_once
 
 
 def run_product_movement(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -52,7 +54,9 @@ def run_recent_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_dashboard_snapshot(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.dashboard_snapshot(load_store(spark, path), as_of)
+    """Build the dashboard of a report day and write it as one table."""
+    label = version_label(spark, "dashboard", path, str(as_of))
+    return write_once(reports.dashboard_snapshot(load_store(spark, path), as_of), lake_path(spark, "dashboards", label))
 
 
 def run_approx_user_sessions(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanlane.sources.lake import lake_path
 from scanlane.sources.store import load_store
-from scanlane.sources.versions import version_label
+from scanlane.sources.versions import stable_label
 from scanlane.streaming import lifecycle as L
 from scanlane.streaming import streams as S
 
@@ -24,7 +24,7 @@ def log_pattern(path: str, table: str) -> str:
 
 
 def _dirs(spark: SparkSession, name: str, path: str) -> tuple[str, str]:
-    base = lake_path(spark, "streams", version_label(name, path))
+    base = lake_path(spark, "streams", stable_label(name, path))
     return f"{base}/out", f"{base}/checkpoint"
 
 
@@ -69,7 +69,7 @@ def run_stream_session_lifecycle(spark: SparkSession, path: str) -> DataFrame:
     session_id, reason).
     """
     out, ck = _dirs(spark, "session_lifecycle", path)
-    prefix = version_label("session_lifecycle", path)
+    prefix = stable_label("session_lifecycle", path)
     L.start_session_lifecycle(
         spark, log_pattern(path, "api_requests"), path, lake_path(spark, "store"), prefix, out, ck
     ).awaitTermination()
@@ -84,7 +84,7 @@ def run_stream_dashboard(spark: SparkSession, path: str) -> DataFrame:
     newest dashboard returned.
     """
     out, ck = _dirs(spark, "dashboard_stream", path)
-    prefix = version_label("dashboard_stream", path)
+    prefix = stable_label("dashboard_stream", path)
     L.start_session_lifecycle(
         spark, log_pattern(path, "api_requests"), path, lake_path(spark, "store"), prefix, out, ck,
         dashboard_out=f"{out}-dashboard",

@@ -29,8 +29,16 @@ from scanlane.schemas import (
 from scanlane.sources.store import table_path
 
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+
 def read_api_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``api_requests`` under a snapshot folder with its declared schema."""
+    """Read ``api_requests`` under a snapshot folder with its declared schema.
+
+    A JSON body may repeat a key; the last value counts.  Spark's parser accepts such
+    bodies only with a session setting, which is set here.
+    """
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
     return spark.read.schema(API_REQUESTS).parquet(table_path(path, "api_requests"))
 
 
@@ -43,14 +51,12 @@ def distinct_requests(raw: DataFrame, route: str | None = None, parse_body: bool
     partitions.  Deduplication then keeps the body as an aggregate value
     (``dropDuplicates`` on request_id), so a later filter on a parsed field
     cannot be pushed below it into the scan, where it would parse every
-    logged body in one task.  Without a parse, a request logged twice is an
-    exact copy, and whole-row ``distinct`` hashes the rows instead of
-    sorting them.
+    logged body in one task.  Without a parse, columns that the caller does not use,
+    such as the body, are neither read nor shuffled.
     """
     df = raw if route is None else raw.where(F.col("route") == route)
-    if not parse_body:
-        return df.distinct()
-    return df.dropDuplicates(["request_id"]).withColumn("_v", J.json_object(F.col("body")))
+    df = df.dropDuplicates(["request_id"])
+    return df.withColumn("_v", J.json_object(F.col("body"))) if parse_body else df
 
 
 def route_kind(route: Column) -> Column:
@@ -77,6 +83,8 @@ def body_format(body: Column, content_type: Column) -> Column:
 def classify_requests(raw: DataFrame) -> DataFrame:
     """Kind, body format and quarantine reason of every logged request (no dedup)."""
     fmt = body_format(F.col("body"), F.col("content_type"))
+    # Sign-ups and logins carry a password; their bodies are classified but never kept.
+    without_password = F.when(~F.col("route").isin(ROUTE_REGISTER, ROUTE_LOGIN), F.col("body"))
     return raw.select(
         "request_id",
         route_kind(F.col("route")).alias("kind"),
@@ -86,7 +94,7 @@ def classify_requests(raw: DataFrame) -> DataFrame:
         "path_param",
         fmt.alias("body_format"),
         F.when(fmt == "malformed", F.lit("malformed_body")).alias("reason"),
-        "body",
+        without_password.alias("body"),
         "content_type",
     )
 
@@ -190,6 +198,7 @@ def checkout_requests(raw: DataFrame) -> DataFrame:
     form = is_form(F.col("content_type"))
     v = F.col("_v")
     method = F.when(form, J.form_value("body", "payment_method")).otherwise(J.json_text(v, "payment_method"))
+    has_method = F.when(form, method != "").otherwise(J.is_present(v, "payment_method"))
     phone = F.when(form, J.form_value("body", "payment_phone")).otherwise(J.json_text(v, "payment_phone"))
     return df.select(
         "request_id",
@@ -198,6 +207,7 @@ def checkout_requests(raw: DataFrame) -> DataFrame:
         "path_param",
         key_text("path_param").alias("session_key"),
         method.alias("method_sent"),
+        F.coalesce(has_method, F.lit(False)).alias("has_method"),
         F.when(phone != "", phone).alias("payment_phone"),
     )
 
@@ -265,7 +275,7 @@ def product_update_requests(raw: DataFrame) -> DataFrame:
     """Distinct product edits with the target id and every editable field."""
     df = distinct_requests(raw, ROUTE_PRODUCT_UPDATE, parse_body=True)
     v = F.col("_v")
-    target = F.when(F.col("path_param").rlike(r"^-?[0-9]+$"), F.col("path_param").try_cast("bigint"))
+    target = F.when(F.col("path_param").rlike(J.INTEGER_TEXT), F.col("path_param").try_cast("bigint"))
     return df.select(
         "request_id",
         "ts",

@@ -15,13 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from scanlane import __version__
 from scanlane.functions.keys import utc_date
 from scanlane.schemas import STORE_TABLES
 from scanlane.sources.store import Store, table_path
@@ -30,23 +28,21 @@ PARTITION_COLUMN = {"payments": "created_date"}
 MANIFEST_SCHEMA = "label string, table_name string, location string, written boolean, rows bigint, published_at timestamp"
 
 
-def _code_fingerprint() -> str:
-    """Digest of the library's own source, so outputs of changed code never count as published."""
-    package = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha256(__version__.encode())
-    for f in sorted(package.rglob("*")):
-        if f.suffix in (".py", ".sql"):
-            digest.update(f.relative_to(package).as_posix().encode())
-            digest.update(f.read_bytes())
-    return digest.hexdigest()[:12]
+def stable_label(job: str, path: str) -> str:
+    """Label of what a job keeps for a folder across runs, such as a stream's checkpoint."""
+    return f"{job}-{hashlib.sha256(path.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-CODE_FINGERPRINT = _code_fingerprint()
+def version_label(spark: SparkSession, job: str, path: str, *parameters: str) -> str:
+    """Label of a job's output for the files that now lie under ``path``, and its parameters.
 
-
-def version_label(job: str, *inputs: str) -> str:
-    """Deterministic label of a job's output for the given inputs and this code."""
-    digest = hashlib.sha256("|".join([CODE_FINGERPRINT, job, *inputs]).encode()).hexdigest()[:16]
+    Names, sizes and times of the files identify the data, so a replaced or added file
+    gives a new output, and an unchanged folder the published one.  Only the listing is read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    listing = files.agg(F.count("*"), F.sum(one)).first()
+    digest = hashlib.sha256("|".join([job, path.rstrip("/"), *map(str, listing), *parameters]).encode()).hexdigest()[:16]
     return f"{job}-{digest}"
 
 

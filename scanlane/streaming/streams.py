@@ -26,7 +26,14 @@ from scanlane.functions.keys import utc_date
 from scanlane.operators.changes import ALERT_OUTPUT, sync_weights, weight_alert_rows
 from scanlane.operators.validation import judge_cart_syncs
 from scanlane.schemas import API_REQUESTS, PAYMENTS, ROUTE_CART_SYNC
-from scanlane.sources.requests import LANDED_COLUMNS, LANDED_SCHEMA, classify_requests, land_requests, read_landed_requests
+from scanlane.sources.requests import (
+    LANDED_COLUMNS,
+    LANDED_SCHEMA,
+    REPEATED_KEYS_SETTING,
+    classify_requests,
+    land_requests,
+    read_landed_requests,
+)
 
 LATENESS = "12 hours"
 
@@ -47,6 +54,7 @@ def request_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int
     kept for the lateness bound on ``event_time``, which also becomes the
     stream's watermark column.
     """
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
     raw = table_stream(spark, pattern, API_REQUESTS, max_files_per_trigger)
     return raw.withWatermark(event_time, LATENESS).dropDuplicatesWithinWatermark(["request_id"])
 

@@ -60,7 +60,7 @@ def test_integers_truthiness_and_text(spark):
     ).first()
     assert (r["i"], r["s"], r["neg"], r["f"], r["t"], r["n"], r["missing"]) == (2, 2, -1, None, None, None, None)
     assert (r["tb"], r["tzero"], r["tempty"], r["tfalse_text"], r["tobj"], r["tmissing"]) == (
-        True, False, False, True, True, False,
+        True, False, False, True, False, False,
     )
     assert r["string_of_number"] is None and r["text_of_number"] == "2"
     assert r["present_empty"] is False

@@ -30,18 +30,18 @@ def build_store(spark: SparkSession) -> Store:
         (3, "Shopper B", "+250700000003 ", "shopper", t("01-03", "08:00:00"), None),
     ]
     catalog = [
-        ("P001", "6001254001234", "Indomie Noodles", 350, "0.075", "Food", False, True),
-        ("P002", "6001254002345", "Milk 1L", 800, "1.000", "Dairy", False, True),
-        ("P003", "6001254003456", "Mineral Water 500ml", 300, "0.500", "Beverages", False, True),
-        ("P004", "6001254004567", "Primus Beer 500ml", 1200, "0.500", "Alcohol", True, True),
-        ("P005", "6001254005678", "Bread (White Loaf)", 1000, "0.400", "Bakery", False, True),
-        ("P006", "6001254006789", "Cooking Oil 500ml", 2500, "0.500", "Cooking", False, True),
-        ("P007", "6001254007890", "Sugar 1kg", 900, "1.000", "Cooking", False, True),
-        ("P008", "6001254008901", "Eggs (Tray 12)", 2400, "0.700", "Dairy", False, True),
-        ("P009", "6001254009012", "Rice 1kg", 1200, "1.000", "Food", False, True),
-        ("P010", "6001254010123", "Tomato Paste 400g", 650, "0.400", "Food", False, True),
-        ("P011", "6000000000011", "éclair", 500, "0.001", "Bakery", False, True),
-        ("P012", "6000000000012", "Salt", 200, "0.250", "Cooking", False, False),
+        ("T-01", "2900000000010", "Cardamom biscuits", 410, "0.075", "Snacks", False, True),
+        ("T-02", "2900000000027", "Goat yoghurt", 870, "1.000", "Chilled", False, True),
+        ("T-03", "2900000000034", "Hibiscus cordial", 330, "0.500", "Drinks", False, True),
+        ("T-04", "2900000000041", "Banana cider", 1310, "0.500", "Cellar", True, True),
+        ("T-05", "2900000000058", "Cassava crackers", 950, "0.400", "Snacks", False, True),
+        ("T-06", "2900000000065", "Sesame paste", 2650, "0.500", "Pantry", False, True),
+        ("T-07", "2900000000072", "Millet flour", 980, "1.000", "Pantry", False, True),
+        ("T-08", "2900000000089", "Smoked tilapia", 2210, "0.700", "Chilled", False, True),
+        ("T-09", "2900000000096", "Red lentils", 1150, "1.000", "Pantry", False, True),
+        ("T-10", "2900000000102", "Passion fruit jam", 690, "0.400", "Snacks", False, True),
+        ("T-11", "2900000000119", "éclair", 500, "0.001", "Bakery", False, True),
+        ("T-12", "2900000000126", "Chilli salt", 200, "0.250", "Pantry", False, False),
     ]
     products = [
         (i + 1, c, b, n, None, p, Decimal(w), cat, age, stock, t("01-01"), t("01-01"))
