@@ -64,6 +64,11 @@ NOTICES = {
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-SA 4.0.",
     ],
+    "CC-BY-NC": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Licensed under CC BY-NC 4.0.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ],
     "CC0": [
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
         "Released into the public domain under CC0 1.0 Universal.",
