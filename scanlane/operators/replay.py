@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlane.operators.baskets import cart_totals
-from scanlane.operators.changes import open_sessions, price_cart_lines
+from scanlane.operators.changes import open_sessions, price_cart_lines, sync_weights, weight_alerts
 from scanlane.operators.lookups import trips_by_key
 from scanlane.schemas import PAYMENT_ID_PREFIX, PAYMENT_METHODS
 from scanlane.functions.ids import hashed_id
@@ -89,13 +89,13 @@ def _static_checkouts(api_requests: DataFrame, shop_sessions: DataFrame) -> Data
 def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
     """Replay opens, syncs and checkouts against ``store``.
 
-    Returns (outcomes, new_store, new_payments): outcomes has request_id,
+    Returns (outcomes, new_store, added): outcomes has request_id,
     kind ('session_open', 'cart_sync' or 'checkout'), session_id and reason
     (null when applied).  The new store has the opened trips, the carts as
     the replay leaves them, one payment per accepted checkout (totalled from
-    the cart that checkout saw) and the trips' final status; new_payments
-    holds just the added payments, so callers can append them instead of
-    rewriting the payments table.
+    the cart that checkout saw), an alert per accepted overweight sync and the
+    trips' final status.  ``added`` holds just the new payments and alerts by
+    table name, so callers can append them instead of rewriting these tables.
     """
     products = store.products
     # Each of these feeds several branches below: write them once.
@@ -171,7 +171,7 @@ def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
         F.when(F.col("bad_line"), F.lit("bad_line")),
     )
     sync_out = s.select(
-        "request_id", "ts", "session_id", sync_reason.alias("reason"), "bad_line"
+        "request_id", "ts", "session_id", "line_count", sync_reason.alias("reason")
     )
     c = co.join(freeze, F.col("session_id") == F.col("_fsid"), "left")
     before_freeze = F.col("_freeze").isNull() | (_ord() < F.col("_freeze"))
@@ -234,6 +234,8 @@ def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
         F.col("ts").alias("created_at"),
     )
 
+    new_alerts = weight_alerts(sync_weights(sync_out, lines, products), store.alerts).drop("request_id")
+
     # Trip status: the last checkout that changed it.
     changes = co_out.where(F.col("reason").isNull() | (F.col("reason") == "bad_method"))
     per_trip = changes.groupBy(F.col("session_id").alias("_csid")).agg(
@@ -258,5 +260,6 @@ def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
         shop_sessions=new_sessions,
         cart_lines=new_cart_lines,
         payments=store.payments.unionByName(new_payments),
+        alerts=store.alerts.unionByName(new_alerts),
     )
-    return outcomes, new_store, new_payments
+    return outcomes, new_store, {"payments": new_payments, "alerts": new_alerts}

@@ -475,12 +475,12 @@ def run_session_log_replay_job(spark: SparkSession, path: str) -> DataFrame:
     reason (null when the request took effect).
     """
     s = load_store(spark, path)
-    outcomes, new_store, new_payments = replay_session_log(s, read_api_requests(spark, path))
+    outcomes, new_store, added = replay_session_log(s, read_api_requests(spark, path))
     location = lake_path(spark, "replay", version_label(spark, "session_log_replay", path))
     outcomes = write_once(outcomes, location)
     publish_store(
         spark, path, _store_root(spark), version_label(spark, "session_log_replay-store", path),
-        appended={"payments": new_payments},
+        appended=added,
         shop_sessions=new_store.shop_sessions, cart_lines=new_store.cart_lines,
     )
     return outcomes

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlane.operators import baskets, lookups, reports
+from scanlane.operators import analysis, baskets, lookups, reports
 from scanlane.schemas import DEFAULT_AS_OF
 from scanlane.sources.lake import lake_path
 from scanlane.sources.requests import read_api_requests
@@ -118,3 +118,28 @@ def run_session_detail(spark: SparkSession, path: str) -> DataFrame:
 def run_shopper_history(spark: SparkSession, path: str) -> DataFrame:
     s = load_store(spark, path)
     return baskets.shopper_history(s.shop_sessions, s.cart_lines, s.payments)
+
+
+def run_sales_report(spark: SparkSession, path: str) -> DataFrame:
+    s = load_store(spark, path)
+    return analysis.sales_report(s.shop_sessions, s.cart_lines, s.products)
+
+
+def run_shopper_retention(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.shopper_retention(load_store(spark, path).payments)
+
+
+def run_products_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    s = load_store(spark, path)
+    return analysis.products_bought_together(s.shop_sessions, s.cart_lines, s.products)
+
+
+def run_peak_shoppers(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.peak_shoppers(load_store(spark, path).shop_sessions)
+
+
+def run_reconcile_payments_job(spark: SparkSession, path: str) -> DataFrame:
+    """Match payments with trips and carts, and write the findings as a report."""
+    s = load_store(spark, path)
+    findings = analysis.reconcile_payments(s.shop_sessions, s.cart_lines, s.products, s.payments)
+    return write_once(findings, lake_path(spark, "reconciliation", version_label(spark, "reconcile_payments", path)))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanlane.schemas import STORE_TABLES
 from scanlane.sources.lake import lake_path
-from scanlane.sources.store import load_store
-from scanlane.sources.versions import stable_label
+from scanlane.sources.store import load_store, table_path
+from scanlane.sources.versions import publish, stable_label
 from scanlane.streaming import lifecycle as L
 from scanlane.streaming import streams as S
 
@@ -48,12 +49,21 @@ def run_stream_cart_state(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_stream_weight_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Raise weight alerts as cart syncs arrive, and publish a store whose alerts table lists them.
+
+    The published alerts table names the stream's output folder, so alerts of later runs join it without another version.
+    """
     s = load_store(spark, path)
     out, ck = _dirs(spark, "weight_alerts", path)
     S.start_weight_alerts(
         spark, log_pattern(path, "api_requests"), s.shop_sessions, s.products, s.alerts, out, ck
     ).awaitTermination()
-    return S.read_weight_alerts(spark, out)
+    raised = S.read_weight_alerts(spark, out)
+    if not raised.isEmpty():
+        tables = {name: table_path(path, name) for name in STORE_TABLES}
+        tables["alerts"] += f",{out}"
+        publish(spark, lake_path(spark, "store"), stable_label("stream_weight_alerts", path), {}, tables)
+    return raised
 
 
 def run_stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:

@@ -40,27 +40,31 @@ def latest_version(spark: SparkSession, root: str, prefix: str) -> str | None:
 
 
 def lifecycle_sink(snapshot: str, root: str, prefix: str, out: str, dashboard_out: str | None = None) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int, label: str, previous: str | None) -> None:
         spark = batch.sparkSession
-        label = _label(prefix, batch_id)
-        previous = latest_version(spark, root, prefix)
-        if previous == label:
-            return
-        batch = cached_batch(batch)
-        if batch is None:
-            return
         store = read_version(spark, root, previous) if previous else load_store(spark, snapshot)
-        outcomes, new_store, new_payments = replay_session_log(store, batch)
+        outcomes, new_store, added = replay_session_log(store, batch)
         outcomes.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         changed = {"shop_sessions": new_store.shop_sessions, "cart_lines": new_store.cart_lines}
         if previous:
             # Unchanged tables keep pointing where the previous version had
-            # them; new payments are appended beside the previous folders.
+            # them; new payments and alerts are appended beside the previous folders.
             entries = {e["table_name"]: e["location"] for e in manifest(spark, root).where(F.col("label") == previous).collect()}
-            unchanged = {n: loc for n, loc in entries.items() if n not in changed and n != "payments"}
-            publish(spark, root, label, changed, unchanged, appended={"payments": (entries["payments"], new_payments)})
+            unchanged = {n: loc for n, loc in entries.items() if n not in changed and n not in added}
+            publish(spark, root, label, changed, unchanged, appended={n: (entries[n], rows) for n, rows in added.items()})
         else:
-            publish_store(spark, snapshot, root, label, appended={"payments": new_payments}, **changed)
+            publish_store(spark, snapshot, root, label, appended=added, **changed)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        label = _label(prefix, batch_id)
+        batch = cached_batch(batch)
+        if batch is None:
+            return
+        previous = latest_version(spark, root, prefix)
+        # A batch that was stopped after publishing still gets its dashboard.
+        if previous != label:
+            apply_batch(batch, batch_id, label, previous)
         if dashboard_out:
             day = batch.agg(F.max(utc_date("ts"))).first()[0]
             if day is not None:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from scanlane.operators.baskets import cart_totals
 from scanlane.operators.replay import _static_checkouts, _static_syncs, replay_session_log
-from scanlane.sources.requests import read_api_requests
+from scanlane.sources.requests import parse_cart_sync_lines, read_api_requests
 from scanlane.sources.store import load_store
 
 
@@ -53,7 +53,7 @@ def test_replay_matches_one_by_one(spark, data_dir):
     store = load_store(spark, path)
     requests = read_api_requests(spark, path)
     expected, expected_status = sequential_model(store, requests)
-    outcomes, new_store, new_payments = replay_session_log(store, requests)
+    outcomes, new_store, added = replay_session_log(store, requests)
     got = {
         r["request_id"]: r["reason"]
         for r in outcomes.where(F.col("kind") != "session_open").collect()
@@ -65,8 +65,26 @@ def test_replay_matches_one_by_one(spark, data_dir):
     accepted_checkouts = [rid for rid, reason in got.items() if reason is None and rid in {
         r["request_id"] for r in _static_checkouts(requests, store.shop_sessions).collect()
     }]
-    assert new_payments.count() == len(accepted_checkouts)
+    assert added["payments"].count() == len(accepted_checkouts)
     counts = defaultdict(int)
     for reason in got.values():
         counts[reason] += 1
     assert counts[None] > 0
+
+
+def test_replay_raises_an_alert_per_accepted_overweight_sync(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    store = load_store(spark, path)
+    requests = read_api_requests(spark, path)
+    outcomes, new_store, added = replay_session_log(store, requests)
+    accepted = {r.request_id for r in outcomes.where("kind = 'cart_sync' AND reason IS NULL").collect()}
+    kilos = {r.id: r.weight_kg or 0 for r in store.products.collect()}
+    weight, trip = defaultdict(int), {}
+    for r in parse_cart_sync_lines(requests).collect():
+        if r.request_id in accepted:
+            weight[r.request_id] += r.qty * kilos[r.product_id]
+    for r in outcomes.collect():
+        trip[r.request_id] = r.session_id
+    heavy = Counter(trip[request] for request, total in weight.items() if total > 5)
+    assert heavy and Counter(r.session_id for r in added["alerts"].collect()) == heavy
+    assert new_store.alerts.count() == store.alerts.count() + sum(heavy.values())

@@ -12,8 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanlane.operators import changes, reports, validation
+from scanlane.plans import streams
+from scanlane.sources.lake import lake_path
 from scanlane.sources.requests import ingest_request_log, read_api_requests
 from scanlane.sources.store import load_store
+from scanlane.sources.versions import read_version, stable_label
 from scanlane.streaming import streams as S
 
 from .conftest import assert_same_rows
@@ -139,3 +142,11 @@ def test_debounce_matches_gap_rule(spark, data_dir, tmp_path):
                 burst.append(e)
         expected.append((k, burst[0]["ts"], burst[-1]["ts"], len(burst), burst[-1]["request_id"]))
     assert Counter(tuple(r) for r in got) == Counter(expected)
+
+
+def test_streamed_alerts_reach_the_published_store_once(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    stored = load_store(spark, path).alerts.count()
+    raised = {streams.run_stream_weight_alerts(spark, path).count() for _ in range(2)}
+    published = read_version(spark, lake_path(spark, "store"), stable_label("stream_weight_alerts", path)).alerts
+    assert {published.count() - stored} == raised and published.select("id").distinct().count() == published.count()
