@@ -170,7 +170,8 @@ def judge_registrations(api_requests: DataFrame, accounts: DataFrame) -> DataFra
         .when(too_long, F.lit("bad_value"))
     )
     return r.select(
-        "request_id", "ts", "full_name", "phone", "password_length", "password_hash", reason.alias("reason")
+        "request_id", "ts", "full_name", "phone", "password_length",
+        F.when(reason.isNull(), F.col("password_hash")).alias("password_hash"), reason.alias("reason")
     )
 
 

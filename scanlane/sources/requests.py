@@ -26,6 +26,7 @@ from scanlane.schemas import (
     ROUTE_PRODUCT_UPDATE,
     ROUTE_REGISTER,
 )
+from scanlane.sources.lake import materialize
 from scanlane.sources.store import table_path
 
 
@@ -216,19 +217,24 @@ def checkout_requests(raw: DataFrame) -> DataFrame:
 
 
 def registration_requests(raw: DataFrame) -> DataFrame:
-    """Distinct sign-ups with name, phone and password length (never the password)."""
+    """Distinct sign-ups with name, phone, password length and a salted hash (never the password).
+
+    The typed fields are written once, so rules that read them again don't parse bodies again.
+    """
     df = distinct_requests(raw, ROUTE_REGISTER, parse_body=True)
     v = F.col("_v")
     password = J.json_string(v, "password")
-    return df.select(
+    salt = F.substring(F.sha2(F.concat_ws("|", "request_id", "ts"), 256), 1, 16)
+    typed = df.select(
         "request_id",
         "ts",
         v.isNotNull().alias("is_object"),
         J.json_string(v, "full_name").alias("full_name"),
         J.json_string(v, "phone").alias("phone"),
         F.length(password).cast("int").alias("password_length"),
-        F.sha2(password, 256).alias("password_hash"),
+        F.concat(salt, F.lit("$"), F.sha2(F.concat(salt, password), 256)).alias("password_hash"),
     )
+    return materialize(typed)
 
 
 def login_requests(raw: DataFrame) -> DataFrame:
@@ -241,7 +247,7 @@ def login_requests(raw: DataFrame) -> DataFrame:
 
 
 def product_create_requests(raw: DataFrame) -> DataFrame:
-    """Distinct new-product requests with every field read and coerced."""
+    """Distinct new-product requests with every field read and coerced, written once."""
     df = distinct_requests(raw, ROUTE_PRODUCT_CREATE, parse_body=True)
     v = F.col("_v")
     price_raw = J.field(v, "price")
@@ -250,7 +256,7 @@ def product_create_requests(raw: DataFrame) -> DataFrame:
         "DECIMAL"
     )
     price_is_zero = price_is_zero & (F.try_variant_get(price_raw, "$", "double") == 0)
-    return df.select(
+    typed = df.select(
         "request_id",
         "ts",
         "caller_id",
@@ -269,14 +275,15 @@ def product_create_requests(raw: DataFrame) -> DataFrame:
         J.json_number(v, "weight_kg").alias("weight_value"),
         J.json_truthy(v, "age_restricted").alias("age_restricted"),
     )
+    return materialize(typed)
 
 
 def product_update_requests(raw: DataFrame) -> DataFrame:
-    """Distinct product edits with the target id and every editable field."""
+    """Distinct product edits with the target id and every editable field, written once."""
     df = distinct_requests(raw, ROUTE_PRODUCT_UPDATE, parse_body=True)
     v = F.col("_v")
     target = F.when(F.col("path_param").rlike(J.INTEGER_TEXT), F.col("path_param").try_cast("bigint"))
-    return df.select(
+    typed = df.select(
         "request_id",
         "ts",
         "caller_id",
@@ -290,3 +297,4 @@ def product_update_requests(raw: DataFrame) -> DataFrame:
         J.json_truthy(v, "age_restricted").alias("age_restricted"),
         J.json_truthy(v, "in_stock").alias("in_stock"),
     )
+    return materialize(typed)

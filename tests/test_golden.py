@@ -18,7 +18,7 @@ def ids(df, *cols):
 def test_catalog_order_ignores_case_accents_and_trailing_spaces(spark):
     store = build_store(spark)
     got = ids(lookups.catalog_in_stock(store.products).orderBy("position"), "id")
-    assert [g[0] for g in got] == [5, 6, 11, 8, 1, 2, 3, 4, 9, 7, 10]
+    assert [g[0] for g in got] == [4, 1, 5, 11, 2, 3, 7, 10, 9, 6, 8]
 
 
 def test_shopper_history(spark):

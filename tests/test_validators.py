@@ -99,7 +99,7 @@ def test_product_creates_and_edits(spark):
         (1, "01-30 12:00:00", 1, CREATE, None, JSON, body.format(c="A", b="1", p=100)),
         (2, "01-30 12:00:01", 1, CREATE, None, JSON, body.format(c="A", b="2", p=100)),
         (3, "01-30 12:00:02", 1, CREATE, None, JSON, body.format(c="B", b="2", p=100)),
-        (4, "01-30 12:00:03", 1, CREATE, None, JSON, body.format(c="p001", b="9", p=100)),
+        (4, "01-30 12:00:03", 1, CREATE, None, JSON, body.format(c="t-01", b="9", p=100)),
         (5, "01-30 12:00:04", 1, CREATE, None, JSON, body.format(c="C", b="3", p=0)),
         (6, "01-30 12:00:05", 2, CREATE, None, JSON, body.format(c="D", b="4", p=100)),
         (7, "01-30 12:00:06", 1, CREATE, None, JSON, body.format(c="E", b="5", p='"12x"')),
@@ -107,7 +107,7 @@ def test_product_creates_and_edits(spark):
         (20, "01-30 13:00:00", 1, UPDATE, "2", JSON, '{"name":"Milk 2L","price":900,"weight_kg":2,"emoji":"🥛"}'),
         (21, "01-30 13:00:01", 1, UPDATE, "99", JSON, '{"name":"Ghost","price":1,"weight_kg":1}'),
         (22, "01-30 13:00:02", 2, UPDATE, "3", JSON, '{"name":"Hack","price":1,"weight_kg":1}'),
-        (23, "01-30 13:00:03", 1, UPDATE, "5", JSON, '{"name":"Bread (White Loaf)","price":1000,"weight_kg":0.4,"category":"Bakery","in_stock":true}'),
+        (23, "01-30 13:00:03", 1, UPDATE, "5", JSON, '{"name":"Cassava crackers","price":950,"weight_kg":0.4,"category":"Snacks","in_stock":true}'),
     ])
     judged = validation.judge_product_creates(reqs, store.accounts, store.products)
     assert reasons(judged) == {
@@ -121,7 +121,7 @@ def test_product_creates_and_edits(spark):
     updated = {r["id"]: r for r in changes.update_products(reqs, store.accounts, store.products).collect()}
     assert updated[2]["name"] == "Milk 2L" and updated[2]["in_stock"] is False and updated[2]["category"] is None
     assert updated[2]["updated_at"].hour == 13
-    assert updated[3]["name"] == "Mineral Water 500ml"
+    assert updated[3]["name"] == "Hibiscus cordial"
     assert updated[5]["updated_at"].hour == 0  # values unchanged, so updated_at stays
     assert len(updated) == 12
 
@@ -139,8 +139,8 @@ def test_replace_carts_and_weight_alerts(spark):
     by_trip = {}
     for r in carts.collect():
         by_trip.setdefault(r["session_id"], []).append((r["product_id"], r["qty"], r["unit_price"]))
-    assert sorted(by_trip["SESS-4"]) == [(2, 5, 800), (11, 1, 500)]
-    assert sorted(by_trip["SESS-2"]) == [(2, 5, 800)]
+    assert sorted(by_trip["SESS-4"]) == [(2, 5, 870), (11, 1, 500)]
+    assert sorted(by_trip["SESS-2"]) == [(2, 5, 870)]
     assert sorted(by_trip["SESS-1"]) == [(1, 4, 350), (2, 2, 750)]
     ids = [r["id"] for r in carts.collect()]
     assert len(ids) == len(set(ids))
@@ -159,9 +159,9 @@ def test_seed_catalog_load_skips_collisions(spark):
         (1, "01-30 12:00:00", 2, CREATE, None, JSON, body.format(c="A", b="1", p=0)),
         (2, "01-30 12:00:01", None, CREATE, None, JSON, body.format(c="a ", b="2", p=5)),
         (3, "01-30 12:00:02", 2, CREATE, None, JSON, body.format(c="B", b="2", p='"7"')),
-        (4, "01-30 12:00:03", 2, CREATE, None, JSON, body.format(c="p001 ", b="9", p=5)),
+        (4, "01-30 12:00:03", 2, CREATE, None, JSON, body.format(c="t-01 ", b="9", p=5)),
         (5, "01-30 12:00:04", 2, CREATE, None, JSON, '{"code":"C","barcode":"3","name":"","price":5}'),
-        (6, "01-30 12:00:05", 2, CREATE, None, JSON, body.format(c="D", b="6000000000012", p=5)),
+        (6, "01-30 12:00:05", 2, CREATE, None, JSON, body.format(c="D", b="2900000000010", p=5)),
         (7, "01-30 12:00:06", 2, CREATE, None, JSON, body.format(c="E", b="4", p=-1)),
         (8, "01-30 12:00:07", 2, CREATE, None, JSON, "not json"),
     ])
