@@ -1,7 +1,7 @@
 """Main text of web pages, without the parts that a site repeats on every page.
 
 Each page is read into a tree of elements.  Subtrees are hashed by tag and
-text, and Spark counts on how many pages of each host a hash occurs.  Subtrees that
+text, and Spark counts on how many different pages of each host a hash occurs.  Subtrees that
 recur on a large share of a host's pages are its template and are deleted.
 Elements that HTML itself marks as page furniture (menus, headers, footers,
 sidebars, forms, scripts, and boxes named as adverts, notices or comments) go as well.
@@ -14,11 +14,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from scanlane.llm.url_rules import url_host
 from scanlane.sources.lake import materialize
@@ -32,6 +33,9 @@ _BLOCKS = frozenset(
 )
 #: Elements that hold running text.
 _TEXT = frozenset("a b blockquote code em h1 h2 h3 h4 h5 h6 i p pre q span strong u".split())
+#: Parts of lists and tables.
+_PIECES = frozenset("dd dt li td th tr".split())
+_TABLE = frozenset("caption tbody tfoot thead".split())
 #: Elements that never belong to the main text.
 _FURNITURE = frozenset(
     "aside audio button canvas datalist dialog footer form head header iframe input menu nav noscript object script search select style svg"
@@ -95,7 +99,7 @@ def parse(html: str) -> Element:
     return root
 
 
-def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
+def _walk(root: Element, furniture: bool = True) -> Iterator[tuple[Element, bool]]:
     """Every element, before its parts and, marked True, after them.  Depth is not limited by the call stack."""
     todo = [(root, False)]
     while todo:
@@ -103,7 +107,7 @@ def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
         yield element, after
         if not after:
             todo.append((element, True))
-            todo += [(x, False) for x in reversed(element.parts) if isinstance(x, Element)]
+            todo += [(x, False) for x in reversed(element.parts) if isinstance(x, Element) and (furniture or not x.furniture)]
 
 
 def main_part(root: Element) -> tuple[list[Element], bool]:
@@ -117,23 +121,88 @@ def main_part(root: Element) -> tuple[list[Element], bool]:
     return (found, True) if found else ([root], False)
 
 
-def subtree_hashes(roots: list[Element], marked: bool) -> dict[int, int]:
-    """Hash of each element subtree by id().  Paragraphs and headings of a marked article are its text, and have none."""
-    wanted = {
-        id(element)
-        for root in roots
-        for element, after in _walk(root)
-        if not after and element is not root and element.tag not in _VOID and not (marked and element.tag in _TEXT)
+def _digest(*parts: object) -> int:
+    own = blake2b("\0".join(map(str, parts)).encode("utf-8", "surrogatepass"), digest_size=8)
+    return int.from_bytes(own.digest(), "little", signed=True)
+
+
+def _wrap_loose_text(root: Element) -> set[int]:
+    """Put text that stands beside blocks into elements without a tag; return the id() of all elements that are or hold blocks."""
+    found = set()
+    for element, after in _walk(root, furniture=False):
+        if not after:
+            continue
+        beside = [isinstance(x, Element) and (id(x) in found or x.tag in _BLOCKS) for x in element.parts]
+        if any(beside):
+            parts: list[Element | str] = []
+            for block, run in groupby(zip(beside, element.parts, strict=True), key=lambda x: x[0]):
+                own = [x for _, x in run]
+                if not block and any(isinstance(x, Element) or x.strip() for x in own):
+                    own = [Element("", parts=own)]
+                    found.add(id(own[0]))
+                parts += own
+            element.parts = parts
+        if element.tag in _BLOCKS or any(beside):
+            found.add(id(element))
+    return found
+
+
+def _is_data(table: Element) -> bool:
+    """Whether a table lists values: two rows or more with several cells, and one line of text at most in each cell."""
+    rows, lines = [0], 0
+    for element, after in _walk(table, furniture=False):
+        if element is table or after:
+            continue
+        if element.tag == "table":
+            return False
+        if element.tag == "tr":
+            rows.append(0)
+        elif element.tag in ("td", "th"):
+            rows[-1] += 1
+            lines = 0
+        elif element.tag == "br":
+            return False
+        elif not element.tag or element.tag in _BLOCKS - _TABLE:
+            lines += 1
+            if lines > 1:
+                return False
+    return sum(n > 1 for n in rows) > 1
+
+
+def subtree_hashes(roots: list[Element], marked: bool) -> tuple[int, dict[int, tuple[int, ...]]]:
+    """A hash of the whole content, and by id() the hashes of each subtree that may be a template.
+
+    Words inside a sentence and values in a table of data are never templates of their own.  Items and
+    cells are common by chance, so their hashes hold their place, counted from the start and from the end.
+    Paragraphs and headings of a marked article are its text, and have none.
+    """
+    whole: list[int] = []
+    found: list[tuple[Element, int, int, int]] = []
+    count = 0
+    for root in roots:
+        standing = _wrap_loose_text(root)
+        hashes: dict[int, int] = {}
+        opened: list[int] = []
+        data = 0
+        for element, after in _walk(root, furniture=False):
+            if not after:
+                opened.append(count)
+                count += id(element) in standing
+                data += bool(data) or (element.tag == "table" and _is_data(element))
+                continue
+            first = opened.pop()
+            data -= bool(data)
+            inner = [hashes.get(id(x), 0) if isinstance(x, Element) else " ".join(x.split()) for x in element.parts]
+            if any(inner):
+                hashes[id(element)] = _digest(element.tag, *inner)
+                text = marked and (element.tag in _TEXT or not element.tag)
+                if element is not root and id(element) in standing and not data and not text:
+                    found.append((element, hashes[id(element)], first, count))
+        whole.append(hashes.get(id(root), 0))
+    return _digest(*whole), {
+        id(x): (_digest(own, "from start", first), _digest(own, "from end", count - last)) if x.tag in _PIECES else (own,)
+        for x, own, first, last in found
     }
-    hashes: dict[int, int] = {}
-    for root in roots if wanted else []:
-        for element, after in _walk(root):
-            if after:
-                inner = [hashes.get(id(x), 0) if isinstance(x, Element) else " ".join(x.split()) for x in element.parts]
-                if any(inner):
-                    own = blake2b("\0".join(map(str, [element.tag, *inner])).encode("utf-8", "surrogatepass"), digest_size=8)
-                    hashes[id(element)] = int.from_bytes(own.digest(), "little", signed=True)
-    return {at: value for at, value in hashes.items() if at in wanted}
 
 
 def blocks(roots: list[Element], deleted: set[int]) -> Iterator[str]:
@@ -161,37 +230,43 @@ def blocks(roots: list[Element], deleted: set[int]) -> Iterator[str]:
         yield text
 
 
-def _parsed(html: pa.Array) -> Iterator[tuple[list[Element], dict[int, int]]]:
+def _parsed(html: pa.Array) -> Iterator[tuple[list[Element], int, dict[int, tuple[int, ...]]]]:
     for value in html:
         roots, marked = main_part(parse(value.as_py() or ""))
-        yield roots, subtree_hashes(roots, marked)
+        yield roots, *subtree_hashes(roots, marked)
 
 
-@F.arrow_udf(ArrayType(LongType()))
+@F.arrow_udf(StructType().add("content", LongType()).add("subtrees", ArrayType(LongType())))
 def _subtrees(html: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in html:
-        yield pa.array([sorted(set(hashes.values())) for _, hashes in _parsed(batch)], pa.list_(pa.int64()))
+        rows = [(content, sorted({x for own in hashes.values() for x in own})) for _, content, hashes in _parsed(batch)]
+        columns = [pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.list_(pa.int64()))]
+        yield pa.StructArray.from_arrays(columns, ["content", "subtrees"])
 
 
 @F.arrow_udf(StringType())
 def _text_without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for html, templates in batches:
         texts = []
-        for (roots, hashes), known in zip(_parsed(html), templates, strict=True):
+        for (roots, _, hashes), known in zip(_parsed(html), templates, strict=True):
             template = set(known.as_py() or ())
-            texts.append("\n\n".join(blocks(roots, {at for at, value in hashes.items() if value in template})))
+            texts.append("\n\n".join(blocks(roots, {at for at, own in hashes.items() if not template.isdisjoint(own)})))
         yield pa.array(texts, pa.string())
 
 
 def site_templates(pages: DataFrame, share: float = 0.1, least_pages: int = 10) -> DataFrame:
     """host and templates: hashes of the subtrees that occur on at least ``share`` of a host's pages.
 
-    A host has at most (subtrees of a page) / ``share`` of them, however many pages it has.
+    Pages of a host with the same content count as one, so that a page isn't taken for a template because it
+    has copies.  A host has at most (subtrees of a page) / ``share`` templates, however many pages it has.
     """
-    hosts = pages.select(url_host(F.col("url")).alias("host"), "html")
-    sizes = hosts.groupBy("host").agg(F.count("*").alias("pages"))
-    subtrees = hosts.select("host", F.explode(_subtrees("html")).alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("seen"))
-    common = subtrees.where(F.col("seen") >= least_pages).join(sizes, "host").where(F.col("seen") >= share * F.col("pages"))
+    hosts = pages.select(url_host(F.col("url")).alias("host"), _subtrees("html").alias("page"))
+    contents = hosts.groupBy("host", "page.content").agg(F.first("page.subtrees").alias("subtrees"))
+    # A null subtree on every page counts the pages.
+    subtrees = contents.select("host", F.explode(F.array_append("subtrees", F.lit(None).cast("bigint"))).alias("subtree"))
+    seen = materialize(subtrees.groupBy("host", "subtree").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_pages))
+    sizes = seen.where("subtree IS NULL").select("host", F.col("seen").alias("pages"))
+    common = seen.where("subtree IS NOT NULL").join(sizes, "host").where(F.col("seen") >= share * F.col("pages"))
     return common.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 

@@ -83,3 +83,17 @@ def test_site_templates_are_deleted(spark):
         wanted = f"Story {i}" if i < 100 else f"{more}Other {i - 100}" if i < 200 else f"The same paragraph\n\n{i - 200}" if i < 300 else ""
         assert row.text == wanted
     assert extract_text(pages.where("page_id < 0")).count() == 0
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    """A third of the pages of each host are copies of one page, and tables share common values."""
+    menu = "<div><a href='/'>Home</a> <a href='/n'>News</a></div>"
+    story = "<h1>Storm</h1><p>It rained.</p><ul><li>wind</li><li>hail</li></ul>"
+    rows = []
+    for i in range(90):
+        own = story if i % 3 == 0 else f"<p>Story {i} of <b>Paris</b></p><table><tr><td>Size<td>{i}<tr><td>Stock<td>Yes</table>"
+        rows.append((i, f"http://a.org/{i}", f"<title>{i}</title><body>{menu}{own}"))
+        rows.append((100 + i, f"http://b.org/{i}", f"<nav>{i}</nav><article><div>{own}</div></article>"))
+    for row in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect():
+        i = row.page_id % 100
+        assert row.text.split("\n\n") == (["Storm", "It rained.", "wind", "hail"] if i % 3 == 0 else [f"Story {i} of Paris", "Size", str(i), "Stock", "Yes"])
