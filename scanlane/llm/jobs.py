@@ -34,8 +34,8 @@ def run_url_verdicts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_page_text(spark: SparkSession, path: str) -> DataFrame:
-    """The main text of every page."""
-    return extract_text(_table(spark, path, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    """The main text of every page, without notices that a site repeats in its articles."""
+    return extract_text(_table(spark, path, "pages"), notices=True).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def run_benchmark_overlap(spark: SparkSession, path: str) -> DataFrame:

@@ -169,15 +169,15 @@ def _is_data(table: Element) -> bool:
     return sum(n > 1 for n in rows) > 1
 
 
-def subtree_hashes(roots: list[Element], marked: bool) -> tuple[int, dict[int, tuple[int, ...]]]:
+def subtree_hashes(roots: list[Element], marked: bool, notices: bool = False) -> tuple[int, dict[int, tuple[int, ...]]]:
     """A hash of the whole content, and by id() the hashes of each subtree that may be a template.
 
     Words inside a sentence and values in a table of data are never templates of their own.  Items and
     cells are common by chance, so their hashes hold their place, counted from the start and from the end.
-    Paragraphs and headings of a marked article are its text, and have none.
+    Paragraphs and headings of a marked article are its text: they have none, or with ``notices`` those of their place.
     """
     whole: list[int] = []
-    found: list[tuple[Element, int, int, int]] = []
+    found: list[tuple[Element, bool, int, int, int]] = []
     count = 0
     for root in roots:
         standing = _wrap_loose_text(root)
@@ -196,12 +196,12 @@ def subtree_hashes(roots: list[Element], marked: bool) -> tuple[int, dict[int, t
             if any(inner):
                 hashes[id(element)] = _digest(element.tag, *inner)
                 text = marked and (element.tag in _TEXT or not element.tag)
-                if element is not root and id(element) in standing and not data and not text:
-                    found.append((element, hashes[id(element)], first, count))
+                if element is not root and id(element) in standing and not data and (notices or not text):
+                    found.append((element, text or element.tag in _PIECES, hashes[id(element)], first, count))
         whole.append(hashes.get(id(root), 0))
     return _digest(*whole), {
-        id(x): (_digest(own, "from start", first), _digest(own, "from end", count - last)) if x.tag in _PIECES else (own,)
-        for x, own, first, last in found
+        id(x): (_digest(own, "from start", first), _digest(own, "from end", count - last)) if placed else (own,)
+        for x, placed, own, first, last in found
     }
 
 
@@ -230,37 +230,37 @@ def blocks(roots: list[Element], deleted: set[int]) -> Iterator[str]:
         yield text
 
 
-def _parsed(html: pa.Array) -> Iterator[tuple[list[Element], int, dict[int, tuple[int, ...]]]]:
-    for value in html:
+def _parsed(html: pa.Array, notices: pa.Array) -> Iterator[tuple[list[Element], int, dict[int, tuple[int, ...]]]]:
+    for value, also in zip(html, notices, strict=True):
         roots, marked = main_part(parse(value.as_py() or ""))
-        yield roots, *subtree_hashes(roots, marked)
+        yield roots, *subtree_hashes(roots, marked, also.as_py())
 
 
 @F.arrow_udf(StructType().add("content", LongType()).add("subtrees", ArrayType(LongType())))
-def _subtrees(html: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in html:
-        rows = [(content, sorted({x for own in hashes.values() for x in own})) for _, content, hashes in _parsed(batch)]
+def _subtrees(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for html, notices in batches:
+        rows = [(content, sorted({x for own in hashes.values() for x in own})) for _, content, hashes in _parsed(html, notices)]
         columns = [pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.list_(pa.int64()))]
         yield pa.StructArray.from_arrays(columns, ["content", "subtrees"])
 
 
 @F.arrow_udf(StringType())
-def _text_without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for html, templates in batches:
+def _text_without(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for html, notices, templates in batches:
         texts = []
-        for (roots, _, hashes), known in zip(_parsed(html), templates, strict=True):
+        for (roots, _, hashes), known in zip(_parsed(html, notices), templates, strict=True):
             template = set(known.as_py() or ())
             texts.append("\n\n".join(blocks(roots, {at for at, own in hashes.items() if not template.isdisjoint(own)})))
         yield pa.array(texts, pa.string())
 
 
-def site_templates(pages: DataFrame, share: float = 0.1, least_pages: int = 10) -> DataFrame:
+def site_templates(pages: DataFrame, share: float = 0.1, least_pages: int = 10, notices: bool = False) -> DataFrame:
     """host and templates: hashes of the subtrees that occur on at least ``share`` of a host's pages.
 
     Pages of a host with the same content count as one, so that a page isn't taken for a template because it
     has copies.  A host has at most (subtrees of a page) / ``share`` templates, however many pages it has.
     """
-    hosts = pages.select(url_host(F.col("url")).alias("host"), _subtrees("html").alias("page"))
+    hosts = pages.select(url_host(F.col("url")).alias("host"), _subtrees("html", F.lit(notices)).alias("page"))
     contents = hosts.groupBy("host", "page.content").agg(F.first("page.subtrees").alias("subtrees"))
     # A null subtree on every page counts the pages.
     subtrees = contents.select("host", F.explode(F.array_append("subtrees", F.lit(None).cast("bigint"))).alias("subtree"))
@@ -270,13 +270,14 @@ def site_templates(pages: DataFrame, share: float = 0.1, least_pages: int = 10)
     return common.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 
-def extract_text(pages: DataFrame, share: float = 0.1, least_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, share: float = 0.1, least_pages: int = 10, notices: bool = False) -> DataFrame:
     """page_id, url and text of every page.
 
     ``pages`` has page_id, url and html; other columns are left out.  The text is
     that of the page's articles or main elements, or of the whole page if it has none.  Blocks
-    are joined by an empty line.  A null or empty page has an empty text.  Pages without a host are counted as one site.
+    are joined by an empty line.  With ``notices``, paragraphs and headings inside articles also go if they recur
+    at the same place, counted from the article's start or end: adverts and notices without a mark of their own.  A null or empty page has an empty text.  Pages without a host are counted as one site.
     """
-    templates = materialize(site_templates(pages, share, least_pages)).withColumnRenamed("host", "of_host")
+    templates = materialize(site_templates(pages, share, least_pages, notices)).withColumnRenamed("host", "of_host")
     joined = pages.select("page_id", "url", "html").join(templates, url_host(F.col("url")) == F.col("of_host"), "left")
-    return joined.select("page_id", "url", _text_without("html", "templates").alias("text"))
+    return joined.select("page_id", "url", _text_without("html", F.lit(notices), "templates").alias("text"))

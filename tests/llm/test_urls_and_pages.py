@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from scanlane.llm.jobs import run_page_text
 from scanlane.llm.page_text import blocks, extract_text, main_part, parse
 from scanlane.llm.url_rules import judge_urls
 
@@ -97,3 +98,18 @@ def test_copies_of_a_page_are_no_template(spark):
     for row in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect():
         i = row.page_id % 100
         assert row.text.split("\n\n") == (["Storm", "It rained.", "wind", "hail"] if i % 3 == 0 else [f"Story {i} of Paris", "Size", str(i), "Stock", "Yes"])
+
+
+def test_notices_inside_articles_are_deleted(spark, tmp_path):
+    """A plain paragraph goes if it recurs at the same place of different articles, and stays if it is elsewhere in each."""
+    rows = []
+    for i in range(40):
+        own = [f"<p>Part {n} of story {i}</p>" for n in range(42)]
+        own[i + 1] = "<p>Nobody spoke.</p>"
+        body = "<p>Read us daily.</p>" + "".join(own[: 42 - i % 2]) + "<p>Write to the <b>editor</b>.</p>"
+        rows.append((i, f"http://a.org/{i}", f"<article><h1>Story {i}</h1>{body}</article>"))
+    spark.createDataFrame(rows, "page_id int, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    for row in run_page_text(spark, str(tmp_path)).collect():
+        left = row.text.split("\n\n")
+        assert left[0] == f"Story {row.page_id}" and len(left) == 43 - row.page_id % 2
+        assert "Nobody spoke." in left and "Read us daily." not in left and "Write to the editor." not in left
