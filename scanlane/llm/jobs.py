@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlane.llm import benchmark_text, licence_scan, secret_scan, toxicity
+from scanlane.llm.exact_copies import exact_copies
+from scanlane.llm.fill_in_middle import fill_in_middle, restored
 from scanlane.llm.near_duplicates import Similarity, near_duplicates
 from scanlane.llm.page_text import extract_text
 from scanlane.llm.repeated_text import remove_repeats
 from scanlane.llm.source_mix import mix_sources, tempered_weights
+from scanlane.llm.target_resampling import draw_highest, score_like_target
 from scanlane.llm.top_scores import quantized, top_scores
 from scanlane.llm.url_rules import judge_urls
 
@@ -100,3 +103,23 @@ def run_toxicity(spark: SparkSession, path: str) -> DataFrame:
     score = toxicity.toxicity(F.col("text"), classifier)
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def run_target_resampling(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth drawn by it."""
+    documents = _table(spark, path, "documents").select("doc_id", "text")
+    scored = score_like_target(documents, _table(spark, path, "benchmark"), seed=2024).drop("text")
+    return draw_highest(scored, percent=10, least_words=20).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def run_exact_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Which document stays of each group with the same text: the newest, as ids grow with time."""
+    return exact_copies(_table(spark, path, "documents"), keep="largest")
+
+
+def run_fill_in_middle(spark: SparkSession, path: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text restored from it."""
+    made = fill_in_middle(_table(spark, path, "documents").select("doc_id", "text"))
+    back = restored(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

@@ -25,14 +25,14 @@ def _lower_ascii(text: Column) -> Column:
 def _last_labels(host: Column, most: Column) -> Column:
     """The host and its parent domains, of at most ``most`` labels: a.b.c, b.c, c."""
     labels = F.split(host, r"\.", -1)
-    counts = F.sequence(F.lit(1), F.least(F.size(labels), most))
+    counts = F.slice(F.sequence(F.lit(1), F.size(labels)), F.lit(1), most)
     return F.transform(counts, lambda n: F.array_join(F.slice(labels, -n, n), "."))
 
 
 def _first_folders(path: Column, most: Column) -> Column:
     """The path's folders from the top, of at most ``most`` slashes: /, /a/, /a/b/."""
     parts = F.split(path, "/", -1)
-    counts = F.sequence(F.lit(1), F.least(F.size(parts) - 1, most))
+    counts = F.slice(F.sequence(F.lit(1), F.size(parts) - 1), F.lit(1), most)
     return F.when(F.size(parts) > 1, F.transform(counts, lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/"))))
 
 

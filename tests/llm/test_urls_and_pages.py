@@ -32,7 +32,18 @@ def plain_verdict(url: str | None) -> tuple[str, str, str | None, str]:
     return (host, path, *max(fits)[2:]) if fits else (host, path, None, "allow")
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_url_rules(spark, adaptive):
+    """Also without any rule, whether or not Spark replans once it knows that a side is empty."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        check_url_rules(spark)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def check_url_rules(spark):
     urls = [
         None, "", "no scheme.com/en/", "http://example.com/en/1", "https://WWW.Example.com/en/x?y=http://b", "http://m.example.com/en/",
         "http://example.com", "http://example.com/en", "http://badexample.com/en/", "http://a.net/es/article/2", "http://b.net/es/art#x",
