@@ -177,3 +177,32 @@ def reconcile_payments(shop_sessions: DataFrame, cart_lines: DataFrame, products
         F.explode(findings).alias("finding"), F.coalesce("trip_id", "session_id").alias("session_id"), "payment_id", "paid", "due"
     )
     return of_trips.unionByName(of_payments)
+
+
+def trip_funnel(outcomes: DataFrame) -> DataFrame:
+    """How far the trips opened on each day got: opened, filled, tried to pay, paid, with revenue and seconds_to_pay.
+
+    ``outcomes`` are those of ``replay_session_log``.  A trip counts on the UTC date of its open, whenever its later steps
+    happen.  It is filled by an accepted sync of one line or more, and tried by any checkout that its owner sends.
+    seconds_to_pay is the mean time from the open to the first accepted checkout.
+    """
+    accepted = F.col("reason").isNull()
+    opened = outcomes.where((F.col("kind") == "session_open") & accepted).select("session_id", F.col("caller_id").alias("owner"), F.col("ts").alias("opened_at"))
+    paid = (F.col("kind") == "checkout") & accepted
+    # One row per trip and caller before the join, so a busy trip is reduced where its requests are.
+    steps = outcomes.where("kind <> 'session_open' AND session_id IS NOT NULL").groupBy("session_id", "caller_id").agg(
+        F.max((F.col("kind") == "cart_sync") & accepted & (F.col("line_count") > 0)).alias("filled"),
+        F.max(F.col("kind") == "checkout").alias("tried"),
+        F.sum("total_amount").alias("revenue"),
+        F.min(F.when(paid, F.col("ts"))).alias("paid_at"),
+    )
+    own = opened.join(steps.withColumnRenamed("caller_id", "owner"), ["session_id", "owner"], "left")
+    seconds = (F.unix_micros("paid_at") - F.unix_micros("opened_at")) / 1e6
+    return own.groupBy(utc_date("opened_at").alias("date")).agg(
+        F.count("*").alias("opened"),
+        F.count_if(F.coalesce("filled", F.lit(False))).alias("filled"),
+        F.count_if(F.coalesce("tried", F.lit(False))).alias("tried"),
+        F.count("paid_at").alias("paid"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+        F.avg(seconds).alias("seconds_to_pay"),
+    )

@@ -258,14 +258,15 @@ def create_products(judged: DataFrame, products: DataFrame) -> DataFrame:
 EDITABLE = ["name", "emoji", "price", "weight_kg", "category", "age_restricted", "in_stock"]
 
 
-def valid_product_edits(api_requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Edits by admins whose body sets a valid name, price and weight.
+def judge_product_edits(api_requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Product edits with the values they set, or the first rule they break.
 
-    Each edit overwrites every editable field: omitted emoji and category
-    become null and omitted flags false.
+    Only admins may edit ('forbidden'), and the body has to set a valid name,
+    price and weight ('bad_value').  Each edit overwrites every editable
+    field: omitted emoji and category become null and omitted flags false.
     """
     e = product_update_requests(api_requests)
-    e = e.join(admin_ids(accounts), e["caller_id"] == F.col("admin_id"), "left_semi")
+    e = e.join(admin_ids(accounts), e["caller_id"] == F.col("admin_id"), "left")
     w = F.col("weight_value")
     valid = (
         F.col("is_object")
@@ -275,7 +276,8 @@ def valid_product_edits(api_requests: DataFrame, accounts: DataFrame) -> DataFra
         & F.col("price").isNotNull() & (F.col("price") >= 0) & (F.col("price") <= UNSIGNED_MAX)
         & w.isNotNull() & (w >= 0) & (w <= 999.999)
     )
-    return e.where(valid).select(
+    reason = F.when(F.col("admin_id").isNull(), F.lit("forbidden")).when(~valid, F.lit("bad_value"))
+    return e.select(
         "request_id",
         "ts",
         "product_id",
@@ -283,14 +285,20 @@ def valid_product_edits(api_requests: DataFrame, accounts: DataFrame) -> DataFra
             F.col("name").alias("name"),
             F.col("emoji").alias("emoji"),
             F.col("price").alias("price"),
-            w.cast("decimal(6,3)").alias("weight_kg"),
+            w.try_cast("decimal(6,3)").alias("weight_kg"),
             F.col("category").alias("category"),
             F.col("age_restricted").alias("age_restricted"),
             F.col("in_stock").alias("in_stock"),
         ).alias("vals"),
+        reason.alias("reason"),
     )
 
 
+def valid_product_edits(api_requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The edits that ``judge_product_edits`` accepts."""
+    return judge_product_edits(api_requests, accounts).where(F.col("reason").isNull()).drop("reason")
+
+
 def fold_product_edits(edits: DataFrame, current: DataFrame) -> DataFrame:
     """Per product, the values after all its edits and when they last changed.
 
@@ -362,21 +370,26 @@ def update_products(api_requests: DataFrame, accounts: DataFrame, products: Data
 # ------------------------------------------------------------------- alerts
 
 
+def judge_alert_resolves(api_requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Resolve requests with the alert they name; only admins may resolve ('forbidden'), and the id has to be an integer ('not_found')."""
+    reqs = distinct_requests(api_requests, ROUTE_ALERT_RESOLVE)
+    reqs = reqs.join(admin_ids(accounts), reqs["caller_id"] == F.col("admin_id"), "left")
+    alert_id = F.when(F.col("path_param").rlike(INTEGER_TEXT), F.col("path_param").try_cast("bigint"))
+    reason = F.when(F.col("admin_id").isNull(), F.lit("forbidden")).when(alert_id.isNull(), F.lit("not_found"))
+    return reqs.select("request_id", "ts", alert_id.alias("alert_id"), reason.alias("reason"))
+
+
 def resolve_alerts(api_requests: DataFrame, accounts: DataFrame, alerts: DataFrame) -> DataFrame:
     """Alerts after admins' resolve requests; unknown and repeated ids change nothing."""
-    reqs = distinct_requests(api_requests, ROUTE_ALERT_RESOLVE)
-    reqs = reqs.join(admin_ids(accounts), reqs["caller_id"] == F.col("admin_id"), "left_semi")
-    named = (
-        reqs.where(F.col("path_param").rlike(INTEGER_TEXT))
-        .select(F.col("path_param").try_cast("bigint").alias("_aid"))
-        .where(F.col("_aid").isNotNull())
-        .distinct()
-    )
-    out = alerts.join(named, alerts["id"] == named["_aid"], "left")
-    return out.select(
-        *[c for c in alerts.columns if c != "resolved"],
-        F.when(F.col("_aid").isNotNull(), F.lit(True)).otherwise(F.col("resolved")).alias("resolved"),
-    ).select(*alerts.columns)
+    return mark_resolved(judge_alert_resolves(api_requests, accounts), alerts)
+
+
+def mark_resolved(judged: DataFrame, alerts: DataFrame, raised_in_log: bool = False) -> DataFrame:
+    """Alerts with those resolved that an accepted request names; alerts ``raised_in_log`` only by requests after them."""
+    named = judged.where(F.col("reason").isNull()).groupBy("alert_id").agg(F.max("ts").alias("_asked"))
+    out = alerts.join(named, alerts["id"] == named["alert_id"], "left")
+    hit = F.col("_asked") > F.col("created_at") if raised_in_log else F.col("_asked").isNotNull()
+    return out.select(*[F.when(hit, F.lit(True)).otherwise(F.col(c)).alias(c) if c == "resolved" else F.col(c) for c in alerts.columns])
 
 
 # ---------------------------------------------------------------- deletions

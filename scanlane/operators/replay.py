@@ -12,254 +12,231 @@ to 'active'.  So two set-based passes reproduce one-by-one replay:
 2. Syncs after the freeze fail as 'not_active'; checkouts before it saw an
    empty cart; checkouts from the freeze on see the cart as it stood then.
 
-The cart carried forward is a reference to the sync that decided it.  The
-"cart before this checkout" lookup is a running scan per (trip, hour), plus
-a carry-in from earlier hours computed over one row per (trip, hour), so a
-trip that receives a large share of all requests is split by time instead
-of landing in a single task.
+The cart carried forward is a reference to the sync that decided it.  A trip
+that receives a large share of all requests is split by time instead of
+landing in a single task (see ``with_previous``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.operators.baskets import cart_totals
-from scanlane.operators.changes import open_sessions, price_cart_lines, sync_weights, weight_alerts
-from scanlane.operators.lookups import trips_by_key
-from scanlane.schemas import PAYMENT_ID_PREFIX, PAYMENT_METHODS
-from scanlane.functions.ids import hashed_id
-from scanlane.functions.keys import line_amount, line_weight, money_total, weight_total
+from scanlane.functions.ids import hashed_id, unique_ids_after
+from scanlane.functions.keys import key_text, line_amount, line_weight, money_total, weight_total
+from scanlane.operators.catalog_history import MOMENT, always, holds_at, stored_catalog
+from scanlane.operators.changes import max_id, weight_alert_rows
+from scanlane.operators.ordered import in_order, with_previous
+from scanlane.schemas import PAYMENT_ID_PREFIX, PAYMENT_METHODS, ROUTE_SESSION_OPEN, SESSION_ID_PREFIX
 from scanlane.sources.lake import materialize
-from scanlane.sources.requests import cart_sync_elements, cart_sync_lines, cart_sync_requests, checkout_requests
+from scanlane.sources.requests import cart_sync_elements, cart_sync_requests, checkout_requests, distinct_requests
 
+#: Checkouts that fail for one of these reasons have already moved their trip to 'paying'.
+PAYMENT_FAILURES = ("bad_method", "bad_weight")
 
-def _ord() -> Column:
-    return F.struct("ts", "request_id")
 
+def judge_opens(requests: DataFrame, accounts: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+    """Trip opens with their new trip's id, or the reason why there is none.
 
-def _static_syncs(api_requests: DataFrame, shop_sessions: DataFrame, products: DataFrame):
-    """Syncs with the rules that do not depend on earlier requests applied."""
-    elements = cart_sync_elements(cart_sync_requests(api_requests))
-    known = products.select(F.col("id").alias("_pid")).distinct()
-    checked = elements.join(known, elements["product_id"] == known["_pid"], "left")
-    bad_element = F.col("position").isNotNull() & (
-        F.col("product_id").isNull() | F.col("_pid").isNull() | F.col("qty").isNull() | (F.col("qty") < 0)
-    )
-    per_sync = checked.groupBy("request_id").agg(
-        F.first("ts").alias("ts"),
-        F.first("caller_id").alias("caller_id"),
-        F.first("session_key").alias("session_key"),
-        F.first("line_count").alias("line_count"),
-        F.max(bad_element).alias("_bad"),
-        F.count("product_id").alias("_ids"),
-        F.size(F.collect_set("product_id")).alias("_distinct_ids"),
-    )
-    j = per_sync.join(trips_by_key(shop_sessions), "session_key", "left")
-    early = (
+    ``accounts`` has id and, for accounts made within the log, the moment ``since`` which they exist.  With ``replies`` (request_id and session_id) a trip
+    has the id that the server returned, and an open without a reply has failed; otherwise ids are made up.
+    """
+    opens = distinct_requests(requests, ROUTE_SESSION_OPEN).select("request_id", "ts", "caller_id")
+    since = F.col("since") if "since" in accounts.columns else always()
+    known = accounts.select(F.col("id").alias("caller_id"), since.alias("_since"))
+    opens = opens.join(known, "caller_id", "left").withColumn("_known", F.col("_since") < in_order())
+    session_id = hashed_id(SESSION_ID_PREFIX, "request_id")
+    if replies is not None:
+        opens = opens.join(replies.select("request_id", "session_id").dropDuplicates(["request_id"]), "request_id", "left")
+        session_id = F.col("session_id")
+    reason = (
         F.when(F.col("caller_id").isNull(), F.lit("unauthenticated"))
-        .when(F.col("line_count").isNull(), F.lit("items_required"))
-        .when(F.col("session_id").isNull(), F.lit("not_found"))
-        .when(F.col("caller_id") != F.col("user_id"), F.lit("forbidden"))
+        .when(~F.coalesce("_known", F.lit(False)), F.lit("unknown_account"))
+        .when(session_id.isNull(), F.lit("failed"))
     )
-    bad_line = F.coalesce(F.col("_bad"), F.lit(False)) | (F.col("_ids") > F.col("_distinct_ids"))
-    syncs = j.select(
-        "request_id", "ts", "caller_id", "session_id", "status", "line_count",
-        early.alias("early"), bad_line.alias("bad_line"),
+    return opens.select("request_id", "ts", "caller_id", F.when(reason.isNull(), session_id).alias("session_id"), reason.alias("reason"))
+
+
+def _trips(shop_sessions: DataFrame, opens: DataFrame) -> DataFrame:
+    """One stored or opened trip per comparison key, and since when it exists; a stored trip before an opened one."""
+    trips = shop_sessions.where(F.col("id").isNotNull()).select("id", "user_id", "status", always().alias("since"))
+    opened = opens.where(F.col("reason").isNull()).select(
+        F.col("session_id").alias("id"), F.col("caller_id").alias("user_id"), F.lit("active").alias("status"), in_order().cast(MOMENT).alias("since")
     )
-    return syncs, cart_sync_lines(elements)
+    first = F.min_by(F.struct(F.col("id").alias("session_id"), "user_id", "status", "since"), F.struct("since", "id"))
+    return trips.unionByName(opened).groupBy(key_text("id").alias("session_key")).agg(first.alias("_t")).select("session_key", "_t.*")
 
 
-def _static_checkouts(api_requests: DataFrame, shop_sessions: DataFrame) -> DataFrame:
-    co = checkout_requests(api_requests)
-    j = co.join(trips_by_key(shop_sessions), "session_key", "left")
-    early = (
-        F.when(F.col("caller_id").isNull(), F.lit("unauthenticated"))
-        .when(~F.col("has_method"), F.lit("method_required"))
-        .when(F.col("session_id").isNull(), F.lit("not_found"))
-        .when(F.col("caller_id") != F.col("user_id"), F.lit("forbidden"))
+def _trip_by_then() -> Column:
+    """The trip that a request names, if it was opened before."""
+    return F.when(F.col("since") < in_order(), F.col("session_id")).alias("session_id")
+
+
+def _trip_reason(*request_rules: Column) -> Column:
+    """The first rule broken that doesn't depend on the trip's cart or status."""
+    return F.coalesce(
+        F.when(F.col("caller_id").isNull(), F.lit("unauthenticated")),
+        *request_rules,
+        F.when(_trip_by_then().isNull(), F.lit("not_found")),
+        F.when(~F.coalesce(F.col("caller_id") == F.col("user_id"), F.lit(False)), F.lit("forbidden")),
     )
-    method = F.lower(F.rtrim("method_sent"))
-    return j.select(
-        "request_id", "ts", "caller_id", "session_id", "status", "payment_phone",
-        early.alias("early"), method.alias("method"), F.coalesce(method.isin(*PAYMENT_METHODS), F.lit(False)).alias("method_ok"),
+
+
+def _syncs(requests: DataFrame, trips: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cart syncs with the rules applied that don't depend on earlier requests, and their lines at the prices of their moment."""
+    elements = cart_sync_elements(cart_sync_requests(requests)).drop("received_at", "path_param")
+    catalog = catalog.withColumnRenamed("product_id", "_pid")
+    priced = elements.join(catalog, (F.col("product_id") == F.col("_pid")) & holds_at(in_order()), "left").drop("since", "until")
+    # Syncs and carts are both made of these rows: parse and price them once.
+    lines = materialize(priced.withColumnRenamed("price", "unit_price"))
+    bad = F.col("position").isNotNull() & (F.col("_pid").isNull() | F.col("qty").isNull() | (F.col("qty") < 0))
+    per_sync = lines.groupBy("request_id").agg(
+        *[F.first(c).alias(c) for c in ("ts", "caller_id", "session_key", "line_count")],
+        F.max(bad).alias("_bad"),
+        F.count("product_id").alias("_ids"),
+        F.size(F.collect_set("product_id")).alias("_distinct_ids"),
+        weight_total(line_weight()).alias("total_weight"),
+    )
+    early = _trip_reason(F.when(F.col("line_count").isNull(), F.lit("items_required")))
+    bad_line = F.col("_bad") | (F.col("_ids") > F.col("_distinct_ids"))
+    syncs = per_sync.join(trips, "session_key", "left").select(
+        "request_id", "ts", "caller_id", _trip_by_then(), "status", "line_count", "total_weight", early.alias("early"), bad_line.alias("bad_line")
     )
+    return materialize(syncs), lines.where(F.col("position").isNotNull()).select("request_id", "product_id", "qty", "unit_price")
 
 
-def replay_session_log(store, api_requests: DataFrame, bucket: str = "hour"):
+def _checkouts(requests: DataFrame, trips: DataFrame) -> DataFrame:
+    method = F.lower(F.rtrim("method_sent"))
+    early = _trip_reason(F.when(~F.col("has_method"), F.lit("method_required")))
+    return materialize(
+        checkout_requests(requests).join(trips, "session_key", "left").select(
+            "request_id", "ts", "caller_id", _trip_by_then(), "status", "payment_phone", early.alias("early"),
+            F.when(method.isin(*PAYMENT_METHODS), method).alias("method"),
+        )
+    )
+
+
+def _carts_seen(syncs: DataFrame, checkouts: DataFrame, cart_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Checkouts of known trips with the cart each sees if no checkout came before it: whether it is ``full``, and the sync that decided it."""
+    decided = F.struct(
+        F.when(~F.col("bad_line"), F.col("request_id")).alias("cart_ref"), (~F.col("bad_line") & (F.col("line_count") > 0)).alias("full")
+    )
+    deciding = syncs.where(F.col("early").isNull() & (F.col("status") == "active")).select("session_id", "ts", "request_id", decided.alias("state"))
+    probes = checkouts.where(F.col("early").isNull()).select("session_id", "ts", "request_id")
+    events = deciding.unionByName(probes, allowMissingColumns=True)
+    seen = with_previous(events, "session_id", "state", "seen").where(F.col("state").isNull())
+
+    # Stored carts hold something as soon as one of their products exists.
+    born = catalog.groupBy("product_id").agg(F.min("since").alias("_born"))
+    wanted = cart_lines.join(probes.select("session_id").distinct(), "session_id", "left_semi")
+    stored = wanted.join(born, "product_id").groupBy("session_id").agg(F.min("_born").alias("_filled"))
+    full = F.when(F.col("seen").isNotNull(), F.col("seen.full")).otherwise(F.coalesce(F.col("_filled") < in_order(), F.lit(False)))
+    return seen.join(stored, "session_id", "left").select(
+        "request_id", "ts", "session_id", full.alias("full"), F.col("seen").isNotNull().alias("synced"), "seen.cart_ref"
+    )
+
+
+def _totals(payable: DataFrame, lines: DataFrame, cart_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each checkout's cart costs, and weighs by the catalog of its moment; products unknown by then don't count."""
+    synced = payable.where("synced").join(lines.withColumnRenamed("request_id", "cart_ref"), "cart_ref")
+    stored = payable.where("NOT synced").join(cart_lines.select("session_id", "product_id", "qty", "unit_price"), "session_id")
+    columns = ["request_id", "ts", "product_id", "qty", "unit_price"]
+    seen = synced.select(*columns).unionByName(stored.select(*columns))
+    weighed = seen.join(catalog.drop("price"), (seen["product_id"] == catalog["product_id"]) & holds_at(in_order()))
+    return weighed.groupBy("request_id").agg(money_total(line_amount()).alias("total_amount"), weight_total(line_weight()).alias("_weight"))
+
+
+def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = None, catalog: DataFrame | None = None, accounts: DataFrame | None = None):
     """Replay opens, syncs and checkouts against ``store``.
 
-    Returns (outcomes, new_store, added): outcomes has request_id,
-    kind ('session_open', 'cart_sync' or 'checkout'), session_id and reason
-    (null when applied).  The new store has the opened trips, the carts as
+    Returns (outcomes, new_store, added): outcomes has request_id, ts,
+    caller_id, kind ('session_open', 'cart_sync' or 'checkout'), session_id,
+    reason (null when applied), a sync's line_count and a payment's
+    total_amount.  The new store has the opened trips, the carts as
     the replay leaves them, one payment per accepted checkout (totalled from
     the cart that checkout saw), an alert per accepted overweight sync and the
     trips' final status.  ``added`` holds just the new payments and alerts by
     table name, so callers can append them instead of rewriting these tables.
-    """
-    products = store.products
-    # Each of these feeds several branches below: write them once.
-    syncs, lines = _static_syncs(api_requests, store.shop_sessions, products)
-    syncs = materialize(syncs)
-    lines = materialize(lines)
-    checkouts = materialize(_static_checkouts(api_requests, store.shop_sessions))
-
-    # Stored carts: whether each has a line of a known product.
-    stored_nonempty = (
-        cart_totals(store.cart_lines, products).select(F.col("session_id").alias("_sid"), F.lit(True).alias("_stored_full"))
-    )
-
-    # Syncs that reach the store while the trip is active decide its cart:
-    # an accepted one sets its lines, a 'bad_line' one empties it.
-    deciding = syncs.where(F.col("early").isNull() & (F.col("status") == "active")).select(
-        "session_id", "ts", "request_id",
-        F.struct(
-            F.when(~F.col("bad_line"), F.col("request_id")).alias("cart_ref"),
-            (~F.col("bad_line") & (F.col("line_count") > 0)).alias("full"),
-        ).alias("state"),
-    )
-    probes = checkouts.where(F.col("early").isNull()).select(
-        "session_id", "ts", "request_id", F.lit(None).cast(deciding.schema["state"].dataType).alias("state")
-    )
-    events = deciding.unionByName(probes).withColumn("_bucket", F.date_trunc(bucket, "ts"))
 
-    # Running cart within each (trip, hour) ...
-    local = Window.partitionBy("session_id", "_bucket").orderBy("ts", "request_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    events = events.withColumn("_local", F.last("state", ignorenulls=True).over(local))
-    # ... and the cart each hour starts with, from the hours before it.
-    ends = deciding.groupBy("session_id", F.date_trunc(bucket, "ts").alias("_bucket")).agg(
-        F.max_by("state", _ord()).alias("_end")
-    )
-    hours = events.select("session_id", "_bucket").distinct().join(ends, ["session_id", "_bucket"], "full")
-    before = Window.partitionBy("session_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = hours.select("session_id", "_bucket", F.last("_end", ignorenulls=True).over(before).alias("_carry"))
-    events = events.join(carry, ["session_id", "_bucket"], "left")
-    seen = F.coalesce(F.col("_local"), F.col("_carry"))
-
-    probes = events.where(F.col("state").isNull()).join(
-        stored_nonempty, F.col("session_id") == F.col("_sid"), "left"
-    ).select(
-        "request_id",
-        F.when(seen.isNotNull(), seen["full"]).otherwise(F.coalesce("_stored_full", F.lit(False))).alias("_full"),
-        F.when(seen.isNotNull(), seen["cart_ref"]).alias("_cart_ref"),
-        seen.isNotNull().alias("_synced"),
-    )
-    co = checkouts.join(probes, "request_id", "left").join(
-        stored_nonempty, F.col("session_id") == F.col("_sid"), "left"
-    )
-    # Trips not stored as active take no sync, so their checkouts see the stored cart.
-    active = F.col("status") == "active"
-    full = F.when(active, F.col("_full")).otherwise(F.coalesce("_stored_full", F.lit(False)))
-    co = co.withColumn("_sees_full", F.col("early").isNull() & full)
-    co = materialize(co)
-    freeze = co.where("_sees_full").groupBy(F.col("session_id").alias("_fsid")).agg(
-        F.min(_ord()).alias("_freeze"),
-        F.min_by(F.struct("_cart_ref", "_synced"), _ord()).alias("_frozen"),
-    )
-    freeze = materialize(freeze)
-
-    # Pass 2: outcomes.
-    s = syncs.join(freeze, F.col("session_id") == F.col("_fsid"), "left")
+    ``replies`` link opens to the trips they opened (see ``judge_opens``), so later requests of the log can fill and pay them.
+    ``catalog`` gives prices and weights by moment (see ``catalog_periods``), and ``accounts`` the accounts by moment;
+    without them the store's stand for the whole log.
+    """
+    catalog = stored_catalog(store.products) if catalog is None else catalog
+    opens = materialize(judge_opens(requests, store.accounts if accounts is None else accounts, replies))
+    trips = materialize(_trips(store.shop_sessions, opens))
+    syncs, lines = _syncs(requests, trips, catalog)
+    checkouts = _checkouts(requests, trips)
+
+    carts = materialize(_carts_seen(syncs, checkouts, store.cart_lines, catalog))
+    freeze = materialize(
+        carts.where("full").groupBy("session_id").agg(F.min(in_order()).alias("freeze"), F.min_by(F.struct("synced", "cart_ref"), in_order()).alias("frozen"))
+    )
+    early_or_frozen = checkouts.join(freeze, "session_id", "left").withColumn("frozen_by_then", F.coalesce(F.col("freeze") <= in_order(), F.lit(False)))
+    payable = early_or_frozen.where(F.col("early").isNull() & F.col("frozen_by_then") & F.col("method").isNotNull())
+    totals = _totals(payable.select("request_id", "ts", "session_id", "frozen.*"), lines, store.cart_lines, catalog)
+    weight = F.col("_weight").try_cast("decimal(8,3)")
+    reason = (
+        F.when(F.col("early").isNotNull(), F.col("early"))
+        .when(~F.col("frozen_by_then"), F.lit("empty_cart"))
+        .when(F.col("method").isNull(), F.lit("bad_method"))
+        .when(weight.isNull(), F.lit("bad_weight"))
+    )
+    paid = materialize(
+        early_or_frozen.join(totals, "request_id", "left").select(
+            "request_id", "ts", "caller_id", "session_id", "method", "payment_phone", "total_amount", weight.alias("total_weight"), reason.alias("reason")
+        )
+    )
+
+    active = F.coalesce(F.col("status") == "active", F.lit(False))
+    in_time = F.col("freeze").isNull() | (in_order() < F.col("freeze"))
     sync_reason = F.coalesce(
-        F.col("early"),
-        F.when(
-            ~F.coalesce(active, F.lit(False)) | (F.col("_freeze").isNotNull() & (_ord() > F.col("_freeze"))),
-            F.lit("not_active"),
-        ),
-        F.when(F.col("bad_line"), F.lit("bad_line")),
-    )
-    sync_out = s.select(
-        "request_id", "ts", "session_id", "line_count", sync_reason.alias("reason")
-    )
-    c = co.join(freeze, F.col("session_id") == F.col("_fsid"), "left")
-    before_freeze = F.col("_freeze").isNull() | (_ord() < F.col("_freeze"))
-    co_reason = F.coalesce(
-        F.col("early"),
-        F.when(before_freeze & ~F.col("_sees_full"), F.lit("empty_cart")),
-        F.when(~F.col("method_ok"), F.lit("bad_method")),
-    )
-    co_out = c.select(
-        "request_id", "ts", "caller_id", "session_id", "payment_phone",
-        co_reason.alias("reason"), F.when(co_reason.isNull(), F.col("method")).alias("payment_method"),
-        F.col("_frozen").alias("frozen"),
+        F.col("early"), F.when(~active | ~in_time, F.lit("not_active")), F.when(F.col("bad_line"), F.lit("bad_line"))
     )
-    co_out = materialize(co_out)
+    synced = materialize(syncs.join(freeze.drop("frozen"), "session_id", "left").withColumn("reason", sync_reason).drop("early", "status", "freeze"))
 
-    # New carts: per active trip, the last deciding sync not after its freeze.
-    applied = deciding.join(freeze, F.col("session_id") == F.col("_fsid"), "left").where(
-        F.col("_freeze").isNull() | (_ord() < F.col("_freeze"))
-    )
-    last_cart = applied.groupBy("session_id").agg(F.max_by("state", _ord()).alias("_cart"))
-    winners = last_cart.where(F.col("_cart.cart_ref").isNotNull()).select(
-        "session_id", F.col("_cart.cart_ref").alias("request_id")
-    )
-    winner_ts = syncs.select("request_id", F.col("ts").alias("scanned_at"))
-    priced = price_cart_lines(lines.join(winners.select("request_id"), "request_id", "left_semi"), products)
-    fresh = priced.join(winners, "request_id").join(winner_ts, "request_id")
-    start = store.cart_lines.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    fresh = fresh.select(
-        (start + 1 + F.monotonically_increasing_id()).alias("id"),
-        "session_id", "product_id", "qty", "unit_price", "scanned_at",
-    )
-    new_cart_lines = store.cart_lines.join(last_cart.select("session_id"), "session_id", "left_anti").unionByName(fresh)
-
-    # Payments: the cart each accepted checkout saw, totalled at stored prices.
-    accepted = co_out.where(F.col("reason").isNull())
-    synced_cart = accepted.where(F.col("frozen._synced")).select("request_id", F.col("frozen._cart_ref").alias("_ref"))
-    synced_totals = (
-        price_cart_lines(lines.join(synced_cart.select(F.col("_ref").alias("request_id")), "request_id", "left_semi"), products)
-        .join(products.select(F.col("id").alias("product_id"), "weight_kg"), "product_id")
-        .groupBy(F.col("request_id").alias("_ref"))
-        .agg(money_total(line_amount()).alias("_total"), weight_total(line_weight()).alias("_weight"))
-    )
-    stored_totals = cart_totals(store.cart_lines, products).select(
-        F.col("session_id").alias("_tsid"), F.col("total").alias("_stotal"), F.col("total_weight").alias("_sweight")
-    )
-    pays = (
-        accepted.join(synced_totals, F.col("frozen._cart_ref") == F.col("_ref"), "left")
-        .join(stored_totals, F.col("session_id") == F.col("_tsid"), "left")
-    )
-    from_sync = F.coalesce(F.col("frozen._synced"), F.lit(False))
-    new_payments = pays.select(
+    # New carts: each trip's last sync that reached the store decides; a 'bad_line' one leaves the cart empty.
+    deciding = synced.where("reason IS NULL OR reason = 'bad_line'")
+    last = deciding.groupBy("session_id").agg(F.max_by(F.struct("request_id", "reason", F.col("ts").alias("scanned_at")), in_order()).alias("_last"))
+    fresh = lines.join(last.where("_last.reason IS NULL").select("session_id", "_last.request_id", "_last.scanned_at"), "request_id")
+    new_lines = unique_ids_after(fresh, max_id(store.cart_lines)).select(*store.cart_lines.columns)
+    cart_lines = store.cart_lines.join(last.select("session_id"), "session_id", "left_anti").unionByName(new_lines)
+
+    payments = paid.where("reason IS NULL").select(
         hashed_id(PAYMENT_ID_PREFIX, "request_id").alias("id"),
         "session_id",
         F.col("caller_id").alias("user_id"),
-        F.when(from_sync, F.col("_total")).otherwise(F.col("_stotal")).cast("bigint").alias("total_amount"),
-        F.when(from_sync, F.col("_weight")).otherwise(F.col("_sweight")).try_cast("decimal(8,3)").alias("total_weight"),
-        "payment_method",
+        "total_amount",
+        "total_weight",
+        F.col("method").alias("payment_method"),
         "payment_phone",
         F.lit("success").alias("status"),
         F.col("ts").alias("created_at"),
     )
-
-    new_alerts = weight_alerts(sync_weights(sync_out, lines, products), store.alerts).drop("request_id")
+    alerts = unique_ids_after(weight_alert_rows(synced.where("reason IS NULL")), max_id(store.alerts)).select(*store.alerts.columns)
 
     # Trip status: the last checkout that changed it.
-    changes = co_out.where(F.col("reason").isNull() | (F.col("reason") == "bad_method"))
-    per_trip = changes.groupBy(F.col("session_id").alias("_csid")).agg(
-        F.max_by("reason", _ord()).alias("_last_reason"),
-        F.max(F.when(F.col("reason").isNull(), _ord())).alias("_paid"),
+    moved = paid.where(F.col("reason").isNull() | F.col("reason").isin(*PAYMENT_FAILURES)).groupBy(F.col("session_id").alias("_trip")).agg(
+        F.max_by(F.when(F.col("reason").isNull(), F.lit("completed")).otherwise(F.lit("paying")), in_order()).alias("_status"),
+        F.max(F.when(F.col("reason").isNull(), in_order())).alias("_paid"),
+    )
+    opened = opens.where("reason IS NULL").select(
+        F.col("session_id").alias("id"), F.col("caller_id").alias("user_id"), F.lit("active").alias("status"), F.col("ts").alias("started_at")
+    )
+    shop_sessions = store.shop_sessions.unionByName(opened, allowMissingColumns=True).join(moved, F.col("id") == F.col("_trip"), "left").select(
+        "id", "user_id", F.coalesce("_status", "status").alias("status"), "started_at", F.coalesce("_paid.ts", "ended_at").alias("ended_at")
     )
-    trips = store.shop_sessions.join(per_trip, F.col("id") == F.col("_csid"), "left")
-    new_status = F.when(F.col("_csid").isNotNull(), F.when(F.col("_last_reason").isNull(), "completed").otherwise("paying"))
-    opened = open_sessions(api_requests, store.accounts)
-    new_sessions = trips.select(
-        "id", "user_id", F.coalesce(new_status, F.col("status")).alias("status"), "started_at",
-        F.coalesce(F.col("_paid.ts"), F.col("ended_at")).alias("ended_at"),
-    ).unionByName(opened.drop("request_id"))
 
+    common = ["request_id", "ts", "caller_id", "session_id", "reason"]
     outcomes = (
-        opened.select("request_id", F.lit("session_open").alias("kind"), F.col("id").alias("session_id"),
-                      F.lit(None).cast("string").alias("reason"))
-        .unionByName(sync_out.select("request_id", F.lit("cart_sync").alias("kind"), "session_id", "reason"))
-        .unionByName(co_out.select("request_id", F.lit("checkout").alias("kind"), "session_id", "reason"))
+        opens.select(F.lit("session_open").alias("kind"), *common)
+        .unionByName(synced.select(F.lit("cart_sync").alias("kind"), *common, "line_count"), allowMissingColumns=True)
+        .unionByName(paid.select(F.lit("checkout").alias("kind"), *common, "total_amount"), allowMissingColumns=True)
     )
     new_store = store.replace(
-        shop_sessions=new_sessions,
-        cart_lines=new_cart_lines,
-        payments=store.payments.unionByName(new_payments),
-        alerts=store.alerts.unionByName(new_alerts),
+        shop_sessions=shop_sessions,
+        cart_lines=cart_lines,
+        payments=store.payments.unionByName(payments),
+        alerts=store.alerts.unionByName(alerts),
     )
-    return outcomes, new_store, {"payments": new_payments, "alerts": new_alerts}
+    return outcomes, new_store, {"payments": payments, "alerts": alerts}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scanlane.operators import changes, quality, validation
 from scanlane.operators.baskets import session_detail, shopper_history
+from scanlane.operators.catalog_history import applied_edits
 from scanlane.operators.lookups import session_visibility
 from scanlane.operators.replay import replay_session_log
 from scanlane.schemas import ROUTE_HISTORY
@@ -29,6 +30,8 @@ from scanlane.sources.requests import (
     land_requests,
     parse_cart_sync_lines,
     read_api_requests,
+    read_open_replies,
+    read_request_logs,
 )
 from scanlane.sources.store import load_store, load_store_snapshot
 from scanlane.sources.versions import (
@@ -279,7 +282,7 @@ def run_register_users(spark: SparkSession, path: str) -> DataFrame:
     new = write_once(changes.register_users(judged, s.accounts), lake_path(spark, "register_users", version_label(spark, "register_users", path)))
     publish_store(
         spark, path, _store_root(spark), version_label(spark, "register_users-store", path),
-        appended={"accounts": new.drop("request_id", "password_hash")},
+        appended={"accounts": new.drop("request_id")},
     )
     return new.drop("password_hash")
 
@@ -295,7 +298,7 @@ def run_registration_job(spark: SparkSession, path: str) -> DataFrame:
     )
     publish_store(
         spark, path, _store_root(spark), version_label(spark, "registration_job-store", path),
-        appended={"accounts": new.drop("request_id", "password_hash")},
+        appended={"accounts": new.drop("request_id")},
     )
     ids = new.select("request_id", F.col("id").alias("new_id"))
     return judged.select("request_id", "reason").join(ids, "request_id", "left")
@@ -334,14 +337,7 @@ def run_product_admin_job(spark: SparkSession, path: str) -> DataFrame:
     judged = materialize(validation.judge_product_creates(requests, s.accounts, s.products))
     _quarantine(judged, spark, "product_admin_job", path)
     created = changes.create_products(judged, s.products)
-    edits = changes.valid_product_edits(requests, s.accounts)
-    targets = s.products.select(F.col("id").alias("product_id"), F.lit(None).cast("struct<ts:timestamp,request_id:bigint>").alias("_born")).unionByName(
-        created.select(F.col("id").alias("product_id"), F.struct("created_at", "request_id").alias("_born"))
-        .withColumn("_born", F.col("_born").cast("struct<ts:timestamp,request_id:bigint>"))
-    )
-    edits = edits.join(targets, "product_id").where(
-        F.col("_born").isNull() | (F.struct("ts", "request_id") > F.col("_born"))
-    ).drop("_born")
+    edits = applied_edits(changes.valid_product_edits(requests, s.accounts), s.products, created)
     catalog = s.products.unionByName(created.drop("request_id"))
     final = changes.apply_product_edits(catalog, edits)
     label = version_label(spark, "product_admin_job", path)
@@ -471,13 +467,13 @@ def run_export_json_documents(spark: SparkSession, path: str) -> DataFrame:
 def run_session_log_replay_job(spark: SparkSession, path: str) -> DataFrame:
     """Replay logged opens, syncs and checkouts in time order; publish the resulting store.
 
-    Returns one row per replayed request: request_id, kind, session_id and
+    Trips opened within the log are filled and paid like stored ones.  Returns one row per replayed request: request_id, kind, session_id and
     reason (null when the request took effect).
     """
     s = load_store(spark, path)
-    outcomes, new_store, added = replay_session_log(s, read_api_requests(spark, path))
+    outcomes, new_store, added = replay_session_log(s, read_request_logs(spark, path), read_open_replies(spark, path))
     location = lake_path(spark, "replay", version_label(spark, "session_log_replay", path))
-    outcomes = write_once(outcomes, location)
+    outcomes = write_once(outcomes.select("request_id", "kind", "session_id", "reason"), location)
     publish_store(
         spark, path, _store_root(spark), version_label(spark, "session_log_replay-store", path),
         appended=added,

@@ -101,6 +101,12 @@ API_REQUESTS = _schema(
     ("body", StringType()),
 )
 
+# The server's answers to trip opens: the id of the trip that each one opened.
+OPEN_REPLIES = _schema(
+    ("request_id", LongType()),
+    ("session_id", StringType()),
+)
+
 STORE_TABLES: dict[str, StructType] = {
     "accounts": ACCOUNTS,
     "products": PRODUCTS,
@@ -167,6 +173,12 @@ ROUTE_SESSION_READ = "GET /api/sessions/:id"
 ROUTE_PROFILE = "GET /api/auth/me"
 ROUTE_HISTORY = "GET /api/sessions/my"
 
+# Requests that change the store.
+WRITE_ROUTES = (
+    ROUTE_REGISTER, ROUTE_PRODUCT_CREATE, ROUTE_PRODUCT_UPDATE, ROUTE_ALERT_RESOLVE,
+    ROUTE_SESSION_OPEN, ROUTE_CART_SYNC, ROUTE_CHECKOUT,
+)
+
 FORM_CONTENT_TYPE = "application/x-www-form-urlencoded"
 
 # Report day used when a caller gives none: the last full day before the snapshot cut.

@@ -17,6 +17,7 @@ from scanlane.functions.keys import key_text
 from scanlane.schemas import (
     API_REQUESTS,
     FORM_CONTENT_TYPE,
+    OPEN_REPLIES,
     OTHER_KIND,
     ROUTE_CART_SYNC,
     ROUTE_CHECKOUT,
@@ -43,6 +44,17 @@ def read_api_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(API_REQUESTS).parquet(table_path(path, "api_requests"))
 
 
+def read_request_logs(spark: SparkSession, path: str) -> DataFrame:
+    """The logs of both API servers: all requests, and those on trips opened within the log."""
+    second = spark.read.schema(API_REQUESTS).parquet(table_path(path, "trip_requests"))
+    return read_api_requests(spark, path).unionByName(second)
+
+
+def read_open_replies(spark: SparkSession, path: str) -> DataFrame:
+    """request_id of each answered trip open, and the id of the trip it opened."""
+    return spark.read.schema(OPEN_REPLIES).parquet(table_path(path, "open_replies"))
+
+
 def distinct_requests(raw: DataFrame, route: str | None = None, parse_body: bool = False) -> DataFrame:
     """One row per request_id (exact repeats count once), optionally of one route.
 

@@ -25,6 +25,8 @@ from scanlane.schemas import STORE_TABLES
 from scanlane.sources.store import Store, table_path
 
 PARTITION_COLUMN = {"payments": "created_date"}
+#: Columns that are written if given, and never read back.
+WRITE_ONLY = {"accounts": ("password_hash",)}
 MANIFEST_SCHEMA = "label string, table_name string, location string, written boolean, rows bigint, published_at timestamp"
 
 
@@ -60,7 +62,8 @@ def is_published(spark: SparkSession, root: str, label: str) -> bool:
 
 def write_table(df: DataFrame, location: str, name: str) -> None:
     """Write one store table (overwriting an unpublished earlier attempt)."""
-    writer_df = df
+    extra = [c for c in WRITE_ONLY.get(name, ()) if c in df.columns]
+    writer_df = df = df.select(*STORE_TABLES[name].fieldNames(), *extra)
     part = PARTITION_COLUMN.get(name)
     if part:
         writer_df = df.withColumn(part, utc_date("created_at"))
@@ -72,15 +75,10 @@ def write_table(df: DataFrame, location: str, name: str) -> None:
 def read_table_at(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read a published table; a location may list several folders (base plus appended rows).
 
-    Folders are read one by one and unioned, since each may carry its own
-    partition layout.
+    All folders are read by one scan, whatever partition layout each has:
+    partition columns are not part of the store's tables.
     """
-    schema = STORE_TABLES[name]
-    parts = [spark.read.schema(schema).parquet(loc).select(*schema.fieldNames()) for loc in location.split(",")]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return spark.read.schema(STORE_TABLES[name]).option("recursiveFileLookup", "true").parquet(*location.split(","))
 
 
 def publish(
@@ -108,12 +106,12 @@ def publish(
         rows = []
         for name, df in changed.items():
             location = f"{root}/{label}/{name}"
-            write_table(df.select(*STORE_TABLES[name].fieldNames()), location, name)
+            write_table(df, location, name)
             n = spark.read.parquet(location).count() if count_rows else None
             rows.append((label, name, location, True, n))
         for name, (base, new_rows) in (appended or {}).items():
             location = f"{root}/{label}/{name}"
-            write_table(new_rows.select(*STORE_TABLES[name].fieldNames()), location, name)
+            write_table(new_rows, location, name)
             rows.append((label, name, f"{base},{location}", True, None))
         for name, location in unchanged.items():
             rows.append((label, name, location, False, None))
@@ -135,6 +133,20 @@ def publish_store(spark: SparkSession, store_path: str, root: str, label: str,
     return publish(spark, root, label, changed, unchanged, appended=extra)
 
 
+def publish_next(spark: SparkSession, root: str, label: str, previous: str | None, snapshot: str,
+                 changed: dict[str, DataFrame], appended: dict[str, DataFrame]) -> None:
+    """Publish the version after ``previous``, or after the snapshot folder if there is none yet.
+
+    Tables that are neither changed nor appended to stay where they are.
+    """
+    if previous:
+        located = {e["table_name"]: e["location"] for e in manifest(spark, root).where(F.col("label") == previous).collect()}
+    else:
+        located = {name: table_path(snapshot, name) for name in STORE_TABLES}
+    unchanged = {name: at for name, at in located.items() if name not in changed and name not in appended}
+    publish(spark, root, label, changed, unchanged, appended={name: (located[name], rows) for name, rows in appended.items()})
+
+
 def publish_store_version(spark: SparkSession, store: Store, root: str, label: str) -> DataFrame:
     """Write all six tables to a new version folder; one row per table with rows_written."""
     entries = publish(spark, root, label, store.tables(), count_rows=True)

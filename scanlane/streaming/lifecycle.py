@@ -22,7 +22,7 @@ from scanlane.operators.replay import replay_session_log
 from scanlane.operators.reports import dashboard_snapshot
 from scanlane.schemas import ROUTE_CART_SYNC, ROUTE_CHECKOUT, ROUTE_SESSION_OPEN
 from scanlane.sources.store import load_store
-from scanlane.sources.versions import manifest, publish, publish_store, read_version
+from scanlane.sources.versions import manifest, publish_next, read_version
 from scanlane.streaming.streams import cached_batch, read_batches, request_stream, run_stream
 
 LIFECYCLE_ROUTES = (ROUTE_SESSION_OPEN, ROUTE_CART_SYNC, ROUTE_CHECKOUT)
@@ -44,16 +44,9 @@ def lifecycle_sink(snapshot: str, root: str, prefix: str, out: str, dashboard_ou
         spark = batch.sparkSession
         store = read_version(spark, root, previous) if previous else load_store(spark, snapshot)
         outcomes, new_store, added = replay_session_log(store, batch)
-        outcomes.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        outcomes.select("request_id", "kind", "session_id", "reason").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         changed = {"shop_sessions": new_store.shop_sessions, "cart_lines": new_store.cart_lines}
-        if previous:
-            # Unchanged tables keep pointing where the previous version had
-            # them; new payments and alerts are appended beside the previous folders.
-            entries = {e["table_name"]: e["location"] for e in manifest(spark, root).where(F.col("label") == previous).collect()}
-            unchanged = {n: loc for n, loc in entries.items() if n not in changed and n not in added}
-            publish(spark, root, label, changed, unchanged, appended={n: (entries[n], rows) for n, rows in added.items()})
-        else:
-            publish_store(spark, snapshot, root, label, appended=added, **changed)
+        publish_next(spark, root, label, previous, snapshot, changed, added)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

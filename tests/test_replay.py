@@ -4,72 +4,27 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
-
-from scanlane.operators.baskets import cart_totals
-from scanlane.operators.replay import _static_checkouts, _static_syncs, replay_session_log
+from scanlane.operators.replay import replay_session_log
 from scanlane.sources.requests import parse_cart_sync_lines, read_api_requests
 from scanlane.sources.store import load_store
 
-
-def sequential_model(store, requests):
-    """Apply syncs and checkouts one by one in (ts, request_id) order."""
-    syncs, lines = _static_syncs(requests, store.shop_sessions, store.products)
-    checkouts = _static_checkouts(requests, store.shop_sessions)
-    status = {r["id"]: r["status"] for r in store.shop_sessions.collect()}
-    full_stored = {r["session_id"] for r in cart_totals(store.cart_lines, store.products).collect()}
-    cart_full = {sid: sid in full_stored for sid in status}
-    events = [("sync", r) for r in syncs.collect()] + [("checkout", r) for r in checkouts.collect()]
-    events.sort(key=lambda e: (e[1]["ts"], e[1]["request_id"]))
-    outcome = {}
-    for kind, r in events:
-        sid = r["session_id"]
-        if r["early"] is not None:
-            outcome[r["request_id"]] = r["early"]
-            continue
-        if kind == "sync":
-            if status[sid] != "active":
-                outcome[r["request_id"]] = "not_active"
-            elif r["bad_line"]:
-                outcome[r["request_id"]] = "bad_line"
-                cart_full[sid] = False
-            else:
-                outcome[r["request_id"]] = None
-                cart_full[sid] = r["line_count"] > 0
-        else:
-            if not cart_full[sid]:
-                outcome[r["request_id"]] = "empty_cart"
-            elif not r["method_ok"]:
-                outcome[r["request_id"]] = "bad_method"
-                status[sid] = "paying"
-            else:
-                outcome[r["request_id"]] = None
-                status[sid] = "completed"
-    return outcome, status
+from .plain_store import TABLES, PlainStore, rows_of
 
 
-def test_replay_matches_one_by_one(spark, data_dir):
+def test_replay_without_replies(spark, data_dir):
+    """Trips opened in the log have made-up ids then, which no request names; all others go as one by one."""
     path = f"{data_dir}/sf0.001"
-    store = load_store(spark, path)
     requests = read_api_requests(spark, path)
-    expected, expected_status = sequential_model(store, requests)
-    outcomes, new_store, added = replay_session_log(store, requests)
-    got = {
-        r["request_id"]: r["reason"]
-        for r in outcomes.where(F.col("kind") != "session_open").collect()
-    }
-    assert got == expected
-    status = {r["id"]: r["status"] for r in new_store.shop_sessions.collect()}
-    for sid, st in expected_status.items():
-        assert status[sid] == st
-    accepted_checkouts = [rid for rid, reason in got.items() if reason is None and rid in {
-        r["request_id"] for r in _static_checkouts(requests, store.shop_sessions).collect()
-    }]
-    assert added["payments"].count() == len(accepted_checkouts)
-    counts = defaultdict(int)
-    for reason in got.values():
-        counts[reason] += 1
-    assert counts[None] > 0
+    tables = {name: rows_of(path, name) for name in TABLES}
+    model = PlainStore(tables, {}, every_write=False).run(rows_of(path, "api_requests"))
+    outcomes, new_store, added = replay_session_log(load_store(spark, path), requests)
+    opens = {r.request_id: r.reason for r in outcomes.where("kind = 'session_open'").collect()}
+    got = {r.request_id: r.reason for r in outcomes.where("kind <> 'session_open'").collect()}
+    assert got == {i: reason for i, (_, reason, _) in model.outcomes.items() if i not in opens}
+    assert added["payments"].count() == len(model.payments) > 0
+    opened = {i for i, reason in opens.items() if reason is None}
+    assert opened == {i for i, (_, reason, _) in model.outcomes.items() if reason == "failed"}
+    assert new_store.shop_sessions.count() == len(tables["shop_sessions"]) + len(opened)
 
 
 def test_replay_raises_an_alert_per_accepted_overweight_sync(spark, data_dir):
