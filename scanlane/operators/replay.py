@@ -28,7 +28,7 @@ from scanlane.operators.catalog_history import MOMENT, always, holds_at, stored_
 from scanlane.operators.changes import max_id, weight_alert_rows
 from scanlane.operators.ordered import in_order, with_previous
 from scanlane.schemas import PAYMENT_ID_PREFIX, PAYMENT_METHODS, ROUTE_SESSION_OPEN, SESSION_ID_PREFIX
-from scanlane.sources.lake import materialize
+from scanlane.sources.lake import at_once, materialize
 from scanlane.sources.requests import cart_sync_elements, cart_sync_requests, checkout_requests, distinct_requests
 
 #: Checkouts that fail for one of these reasons have already moved their trip to 'paying'.
@@ -165,8 +165,7 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     catalog = stored_catalog(store.products) if catalog is None else catalog
     opens = materialize(judge_opens(requests, store.accounts if accounts is None else accounts, replies))
     trips = materialize(_trips(store.shop_sessions, opens))
-    syncs, lines = _syncs(requests, trips, catalog)
-    checkouts = _checkouts(requests, trips)
+    (syncs, lines), checkouts = at_once(lambda: _syncs(requests, trips, catalog), lambda: _checkouts(requests, trips))
 
     carts = materialize(_carts_seen(syncs, checkouts, store.cart_lines, catalog))
     freeze = materialize(
@@ -182,10 +181,8 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
         .when(F.col("method").isNull(), F.lit("bad_method"))
         .when(weight.isNull(), F.lit("bad_weight"))
     )
-    paid = materialize(
-        early_or_frozen.join(totals, "request_id", "left").select(
-            "request_id", "ts", "caller_id", "session_id", "method", "payment_phone", "total_amount", weight.alias("total_weight"), reason.alias("reason")
-        )
+    paid = early_or_frozen.join(totals, "request_id", "left").select(
+        "request_id", "ts", "caller_id", "session_id", "method", "payment_phone", "total_amount", weight.alias("total_weight"), reason.alias("reason")
     )
 
     active = F.coalesce(F.col("status") == "active", F.lit(False))
@@ -193,7 +190,8 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     sync_reason = F.coalesce(
         F.col("early"), F.when(~active | ~in_time, F.lit("not_active")), F.when(F.col("bad_line"), F.lit("bad_line"))
     )
-    synced = materialize(syncs.join(freeze.drop("frozen"), "session_id", "left").withColumn("reason", sync_reason).drop("early", "status", "freeze"))
+    synced = syncs.join(freeze.drop("frozen"), "session_id", "left").withColumn("reason", sync_reason).drop("early", "status", "freeze")
+    paid, synced = at_once(lambda: materialize(paid), lambda: materialize(synced))
 
     # New carts: each trip's last sync that reached the store decides; a 'bad_line' one leaves the cart empty.
     deciding = synced.where("reason IS NULL OR reason = 'bad_line'")

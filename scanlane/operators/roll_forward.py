@@ -13,19 +13,18 @@ from scanlane.operators.catalog_history import MOMENT, always, applied_edits, ca
 from scanlane.operators.replay import replay_session_log
 from scanlane.operators.validation import judge_product_creates, judge_registrations
 from scanlane.schemas import LIVE_STATUSES
-from scanlane.sources.lake import materialize
+from scanlane.sources.lake import at_once, materialize
 
 
 @dataclass(frozen=True)
 class RolledStore:
     """What a batch of writes does to the store.
 
-    outcomes has request_id, ts, kind and reason (null when applied) of every write, and raised the new alerts.  ``changed`` holds whole
+    outcomes has request_id, ts, kind and reason (null when applied) of every write.  ``changed`` holds whole
     new tables, ``appended`` only the new rows of the other tables.
     """
 
     outcomes: DataFrame
-    raised: DataFrame
     changed: dict[str, DataFrame]
     appended: dict[str, DataFrame]
 
@@ -37,11 +36,20 @@ def roll_forward(store, requests: DataFrame, replies: DataFrame) -> RolledStore:
     both are settled first, as rows that hold from their own moment on; trips are then replayed
     against the accounts and prices of each request's moment.
     """
-    signups = materialize(judge_registrations(requests, store.accounts))
-    accounts = materialize(changes.register_users(signups, store.accounts))
-    creates = materialize(judge_product_creates(requests, store.accounts, store.products))
-    created = materialize(changes.create_products(creates, store.products))
-    judged_edits = materialize(changes.judge_product_edits(requests, store.accounts))
+    def new_accounts() -> tuple[DataFrame, DataFrame]:
+        judged = materialize(judge_registrations(requests, store.accounts))
+        return judged, materialize(changes.register_users(judged, store.accounts))
+
+    def new_products() -> tuple[DataFrame, DataFrame]:
+        judged = materialize(judge_product_creates(requests, store.accounts, store.products))
+        return judged, materialize(changes.create_products(judged, store.products))
+
+    (signups, accounts), (creates, created), judged_edits, resolves = at_once(
+        new_accounts,
+        new_products,
+        lambda: materialize(changes.judge_product_edits(requests, store.accounts)),
+        lambda: materialize(changes.judge_alert_resolves(requests, store.accounts)),
+    )
     edits = materialize(applied_edits(judged_edits.where("reason IS NULL"), store.products, created))
     catalog = materialize(catalog_periods(store.products, created, edits))
 
@@ -52,7 +60,6 @@ def roll_forward(store, requests: DataFrame, replies: DataFrame) -> RolledStore:
 
     # Written before resolves name them, so that their ids hold.
     raised = materialize(added["alerts"])
-    resolves = materialize(changes.judge_alert_resolves(requests, store.accounts))
     alerts = changes.mark_resolved(resolves, store.alerts).unionByName(changes.mark_resolved(resolves, raised, raised_in_log=True))
 
     applied = edits.select("request_id", F.lit(True).alias("_applied"))
@@ -70,7 +77,6 @@ def roll_forward(store, requests: DataFrame, replies: DataFrame) -> RolledStore:
         outcomes = outcomes.unionByName(judged.select("request_id", "ts", F.lit(kind).alias("kind"), "reason"))
     return RolledStore(
         outcomes,
-        raised,
         {
             "products": changes.apply_product_edits(store.products.unionByName(created.drop("request_id")), edits),
             "shop_sessions": replayed.shop_sessions,
@@ -81,18 +87,25 @@ def roll_forward(store, requests: DataFrame, replies: DataFrame) -> RolledStore:
     )
 
 
-def additions(rolled: RolledStore) -> DataFrame:
-    """One row: what the batch added to the store, 0 where nothing."""
-    applied = F.col("reason").isNull()
-    kinds = {"accounts_added": "registration", "products_added": "product_create", "trips_opened": "session_open", "payments": "checkout"}
-    revenue = rolled.appended["payments"].agg(F.coalesce(F.sum("total_amount"), F.lit(0))).scalar()
-    return rolled.outcomes.agg(*[F.count(F.when(applied & (F.col("kind") == kind), 1)).alias(name) for name, kind in kinds.items()]).select(
-        "*", revenue.alias("revenue"), rolled.raised.agg(F.count("*")).scalar().alias("alerts_raised")
-    )
+def closing_figures(before, after, accounts: DataFrame, payments: DataFrame) -> list[Column]:
+    """What was added between two versions of the store, and what is live in the second, as scalars.
 
+    ``accounts`` and ``payments`` are the rows added.  Products, trips and alerts never leave the store, so their
+    numbers are compared; that reads no column.
+    """
 
-def live_figures(store) -> list[Column]:
-    """live_trips and live_value, the value of their carts, as scalars."""
-    live = store.shop_sessions.where(F.col("status").isin(*LIVE_STATUSES)).select(F.col("id").alias("session_id"))
-    value = store.cart_lines.join(live, "session_id", "left_semi").agg(money_total(line_amount()))
-    return [live.agg(F.count("*")).scalar().alias("live_trips"), value.scalar().alias("live_value")]
+    def number(df: DataFrame) -> Column:
+        return df.agg(F.count("*")).scalar()
+
+    live = after.shop_sessions.where(F.col("status").isin(*LIVE_STATUSES)).select(F.col("id").alias("session_id"))
+    carts = after.cart_lines.join(live, "session_id", "left_semi")
+    return [
+        number(accounts).alias("accounts_added"),
+        (number(after.products) - number(before.products)).alias("products_added"),
+        (number(after.shop_sessions) - number(before.shop_sessions)).alias("trips_opened"),
+        number(payments).alias("payments"),
+        payments.agg(money_total(F.col("total_amount"))).scalar().alias("revenue"),
+        (number(after.alerts) - number(before.alerts)).alias("alerts_raised"),
+        number(live).alias("live_trips"),
+        carts.agg(money_total(line_amount())).scalar().alias("live_value"),
+    ]

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,9 @@ def materialize(df: DataFrame) -> DataFrame:
     location = lake_path(spark, "work", uuid.uuid4().hex)
     df.write.parquet(location)
     return spark.read.schema(df.schema).parquet(location)
+
+
+def at_once(*steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other side by side, so small ones don't leave the cluster idle; their results in order."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        return [running.result() for running in [pool.submit(step) for step in steps]]

@@ -22,6 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from scanlane.functions.keys import utc_date
 from scanlane.schemas import STORE_TABLES
+from scanlane.sources.lake import at_once
 from scanlane.sources.store import Store, table_path
 
 PARTITION_COLUMN = {"payments": "created_date"}
@@ -103,18 +104,15 @@ def publish(
     """
     unchanged = unchanged or {}
     if not is_published(spark, root, label):
-        rows = []
-        for name, df in changed.items():
+        def written(name: str, df: DataFrame, base: str | None = None) -> tuple:
             location = f"{root}/{label}/{name}"
             write_table(df, location, name)
             n = spark.read.parquet(location).count() if count_rows else None
-            rows.append((label, name, location, True, n))
-        for name, (base, new_rows) in (appended or {}).items():
-            location = f"{root}/{label}/{name}"
-            write_table(new_rows, location, name)
-            rows.append((label, name, f"{base},{location}", True, None))
-        for name, location in unchanged.items():
-            rows.append((label, name, location, False, None))
+            return label, name, f"{base},{location}" if base else location, True, n
+
+        new = [(name, df) for name, df in changed.items()] + [(name, rows, base) for name, (base, rows) in (appended or {}).items()]
+        rows = at_once(*[lambda table=table: written(*table) for table in new])
+        rows += [(label, name, location, False, None) for name, location in unchanged.items()]
         now = dt.datetime.now(dt.timezone.utc)
         entries = spark.createDataFrame([(*r, now) for r in rows], MANIFEST_SCHEMA)
         entries.coalesce(1).write.mode("append").json(f"{root}/_manifest")
