@@ -33,6 +33,7 @@ _BLOCKS = frozenset(
 )
 #: Elements that hold running text.
 _TEXT = frozenset("a b blockquote code em h1 h2 h3 h4 h5 h6 i p pre q span strong u".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Parts of lists and tables.
 _PIECES = frozenset("dd dt li td th tr".split())
 _TABLE = frozenset("caption tbody tfoot thead".split())
@@ -47,6 +48,8 @@ _MARKS = frozenset(
     " disqus footer masthead menu nav navbar navigation newsletter notice pager pagination popup promo promoted promotion related replies search share sharing"
     " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing about what a box holds.
+_BOXES = frozenset("area block box container content inner list section wrap wrapper".split())
 #: A start tag of the first kind ends an open element of the second.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _MARKUP = re.compile(
@@ -58,6 +61,17 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 
 
+def _is_mark(name: str) -> bool:
+    """Whether a class, id or role names furniture: as a whole ('sidebar'), or as what a compound is ('site-sidebar', 'commentList').
+
+    What only has or lacks furniture is none: 'with-sidebar', 'comments-closed'.
+    """
+    words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+    while len(words) > 1 and words[-1] in _BOXES:
+        words.pop()
+    return bool(words) and words[-1] in _MARKS and words[0] not in ("with", "has", "no", "without")
+
+
 @dataclass
 class Element:
     tag: str
@@ -91,8 +105,8 @@ def parse(html: str) -> Element:
             ends = _CLOSES.get(opened, set()) | ({"p"} if opened in _BLOCKS else set())
             while len(stack) > 1 and stack[-1].tag not in _BLOCKS - ends and any(x.tag in ends for x in stack[-3:]):
                 stack.pop()
-            names = {w for m in _NAMED.findall(found[3]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-            furniture = opened in _FURNITURE or bool(names & _MARKS) or bool(_HIDDEN.search(found[3]))
+            names = [name for m in _NAMED.findall(found[3]) for name in "".join(m).split()]
+            furniture = opened in _FURNITURE or any(map(_is_mark, names)) or bool(_HIDDEN.search(found[3]))
             element = Element(opened, furniture and opened not in ("html", "body", "article", "main"))
             stack[-1].parts.append(element)
             stack.append(element)
@@ -172,9 +186,9 @@ def _is_data(table: Element) -> bool:
 def subtree_hashes(roots: list[Element], marked: bool, notices: bool = False) -> tuple[int, dict[int, tuple[int, ...]]]:
     """A hash of the whole content, and by id() the hashes of each subtree that may be a template.
 
-    Words inside a sentence and values in a table of data are never templates of their own.  Items and
-    cells are common by chance, so their hashes hold their place, counted from the start and from the end.
-    Paragraphs and headings of a marked article are its text: they have none, or with ``notices`` those of their place.
+    Words inside a sentence, headings and values in a table of data are never templates of their own.  Items and
+    cells are common by chance, so their hashes hold their place, counted from the start and from the end; in a marked
+    article they are its text.  So are its paragraphs: they have no hash, or with ``notices`` those of their place.
     """
     whole: list[int] = []
     found: list[tuple[Element, bool, int, int, int]] = []
@@ -182,6 +196,7 @@ def subtree_hashes(roots: list[Element], marked: bool, notices: bool = False) ->
     for root in roots:
         standing = _wrap_loose_text(root)
         hashes: dict[int, int] = {}
+        titles: set[int] = set()
         opened: list[int] = []
         data = 0
         for element, after in _walk(root, furniture=False):
@@ -195,8 +210,11 @@ def subtree_hashes(roots: list[Element], marked: bool, notices: bool = False) ->
             inner = [hashes.get(id(x), 0) if isinstance(x, Element) else " ".join(x.split()) for x in element.parts]
             if any(inner):
                 hashes[id(element)] = _digest(element.tag, *inner)
+                if element.tag in _HEADINGS or all(id(x) in titles for x, own in zip(element.parts, inner, strict=True) if own):
+                    titles.add(id(element))
                 text = marked and (element.tag in _TEXT or not element.tag)
-                if element is not root and id(element) in standing and not data and (notices or not text):
+                own = id(element) in titles or (marked and element.tag in _PIECES) or (text and not notices)
+                if element is not root and id(element) in standing and not data and not own:
                     found.append((element, text or element.tag in _PIECES, hashes[id(element)], first, count))
         whole.append(hashes.get(id(root), 0))
     return _digest(*whole), {
@@ -275,7 +293,7 @@ def extract_text(pages: DataFrame, share: float = 0.1, least_pages: int = 10, no
 
     ``pages`` has page_id, url and html; other columns are left out.  The text is
     that of the page's articles or main elements, or of the whole page if it has none.  Blocks
-    are joined by an empty line.  With ``notices``, paragraphs and headings inside articles also go if they recur
+    are joined by an empty line.  With ``notices``, paragraphs inside articles also go if they recur
     at the same place, counted from the article's start or end: adverts and notices without a mark of their own.  A null or empty page has an empty text.  Pages without a host are counted as one site.
     """
     templates = materialize(site_templates(pages, share, least_pages, notices)).withColumnRenamed("host", "of_host")

@@ -70,6 +70,8 @@ def check_url_rules(spark):
         ("<script>var t='</p>';</script><style>p{}</style><p title='a > b'>x", "x"),
         ("<nav>menu</nav><article><h1>T</h1><p>one<div class='ad'>buy</div><p>two</article><footer>f</footer>", "T\n\none\n\ntwo"),
         ("<body class='no-sidebar'><div id=comments>c</div><div class=\"shadow\">kept</div>", "kept"),
+        ("<div class='content with-sidebar'><p>Story text</p></div><div class='site-sidebar'>s</div>", "Story text"),
+        ("<div id=commentList>c</div><p class='comments-closed adverb'>kept</p><div class='main AD-box'>a</div>", "kept"),
         ("<main><form>f</form><section><header>h</header>x</section></main>", "x"),
         ("<div>" * 5000 + "deep", "deep"),
         ("a < b <", "a < b <"),
@@ -124,3 +126,19 @@ def test_notices_inside_articles_are_deleted(spark, tmp_path):
         left = row.text.split("\n\n")
         assert left[0] == f"Story {row.page_id}" and len(left) == 43 - row.page_id % 2
         assert "Nobody spoke." in left and "Read us daily." not in left and "Write to the editor." not in left
+
+
+def test_articles_keep_their_headings_and_items(spark):
+    """Recipes of a site share headings and ingredients; only the paragraph that asks for readers is a notice."""
+    rows = []
+    for i in range(40):
+        ingredients = "".join(f"<li>{x}</li>" for x in ("salt", f"{i} eggs", "flour")[: 2 + i % 2])
+        steps = f"<div><h2>Method</h2></div><p>Stir {i} times.</p><p>Subscribe to our letter.</p>"
+        rows.append((i, f"http://a.org/{i}", f"<article><h1>Cake {i}</h1><h2>Ingredients</h2><ul>{ingredients}</ul>{steps}</article>"))
+        rows.append((100 + i, f"http://b.org/{i}", f"<div><h1>Cake {i}</h1><h2>Ingredients</h2><p>{i} eggs</p></div><div><p>Subscribe to our letter.</p></div>"))
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    for row in extract_text(pages, notices=True).collect():
+        i = row.page_id % 100
+        items = ["salt", f"{i} eggs", "flour"][: 2 + i % 2]
+        wanted = [f"Cake {i}", "Ingredients", *items, "Method", f"Stir {i} times."] if row.page_id < 100 else [f"Cake {i}", "Ingredients", f"{i} eggs"]
+        assert row.text.split("\n\n") == wanted
