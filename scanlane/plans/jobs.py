@@ -19,6 +19,7 @@ from scanlane.operators.catalog_history import applied_edits
 from scanlane.operators.lookups import session_visibility
 from scanlane.operators.replay import replay_session_log
 from scanlane.schemas import ROUTE_HISTORY
+from scanlane.sources.current import Change, apply_job
 from scanlane.sources.export import trip_documents
 from scanlane.sources.lake import lake_path, materialize
 from scanlane.sources.requests import (
@@ -33,7 +34,7 @@ from scanlane.sources.requests import (
     read_open_replies,
     read_request_logs,
 )
-from scanlane.sources.store import load_store, load_store_snapshot
+from scanlane.sources.store import Store, load_store, load_store_snapshot
 from scanlane.sources.versions import (
     publish_store,
     publish_store_version,
@@ -49,9 +50,9 @@ def _store_root(spark: SparkSession) -> str:
     return lake_path(spark, "store")
 
 
-def _quarantine(judged: DataFrame, spark: SparkSession, job: str, path: str) -> None:
+def _quarantine(judged: DataFrame, spark: SparkSession, job: str, path: str, line: str | None = None) -> None:
     rejected = judged.where(F.col("reason").isNotNull())
-    write_once(rejected, lake_path(spark, "quarantine", version_label(spark, job, path)))
+    write_once(rejected, lake_path(spark, "quarantine", version_label(spark, job, path, *([line] if line else []))))
 
 
 # ------------------------------------------------------------------ snapshot
@@ -144,8 +145,8 @@ def run_validate_products(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- cart syncs
 
 
-def _judged_syncs(spark: SparkSession, path: str):
-    s = load_store(spark, path)
+def _judged_syncs(spark: SparkSession, path: str, store: Store | None = None):
+    s = store or load_store(spark, path)
     elements = materialize(cart_sync_elements(cart_sync_requests(read_api_requests(spark, path))))
     judged, lines = validation.judge_cart_sync_elements(elements, s.shop_sessions, s.products)
     return s, materialize(judged), lines
@@ -177,24 +178,33 @@ def run_replace_carts(spark: SparkSession, path: str) -> DataFrame:
     return out.select("session_id", "product_id", "qty", "unit_price", "scanned_at")
 
 
-def run_cart_sync_job(spark: SparkSession, path: str) -> DataFrame:
+def run_cart_sync_job(spark: SparkSession, path: str, line: str | None = None) -> DataFrame:
     """Whole cart-sync job: validate, replace carts, raise alerts, publish one version.
 
     Returns one row per trip whose cart a sync decided: its new cart's line
-    count, value and weight, and the weight alerts its syncs raised.
+    count, value and weight, and the weight alerts its syncs raised.  With a
+    ``line`` the job extends that line's current version (see ``apply_job``).
     """
-    s, judged, lines = _judged_syncs(spark, path)
-    _quarantine(judged, spark, "cart_sync_job", path)
-    new_cart_lines, _ = changes.replace_carts(judged, lines, s.cart_lines, s.products)
-    raised = changes.weight_alerts(changes.sync_weights(judged, lines, s.products), s.alerts)
-    label = version_label(spark, "cart_sync_job", path)
-    root = _store_root(spark)
-    publish_store(spark, path, root, label, appended={"alerts": raised.drop("request_id")}, cart_lines=new_cart_lines)
-    carts = read_published_table(spark, root, label, "cart_lines")
+
+    def work(store: Store) -> Change:
+        _, judged, lines = _judged_syncs(spark, path, store)
+        new_cart_lines, _ = changes.replace_carts(judged, lines, store.cart_lines, store.products)
+        raised = changes.weight_alerts(changes.sync_weights(judged, lines, store.products), store.alerts)
+
+        def report(after: Store) -> DataFrame:
+            _quarantine(judged, spark, "cart_sync_job", path, line)
+            return _synced_carts(judged, raised, after)
+
+        return Change({"cart_lines": new_cart_lines}, {"alerts": raised.drop("request_id")}, report)
+
+    return apply_job(spark, path, "cart_sync_job", work, line)
+
+
+def _synced_carts(judged: DataFrame, raised: DataFrame, after: Store) -> DataFrame:
     touched = judged.where(F.col("reason").isNull() | (F.col("reason") == "bad_line")).select("session_id").distinct()
-    weights = s.products.select(F.col("id").alias("_pid"), "weight_kg")
+    weights = after.products.select(F.col("id").alias("_pid"), "weight_kg")
     cart = (
-        carts.join(touched, "session_id", "left_semi")
+        after.cart_lines.join(touched, "session_id", "left_semi")
         .join(weights, F.col("product_id") == F.col("_pid"), "left")
         .groupBy("session_id")
         .agg(
@@ -217,8 +227,8 @@ def run_cart_sync_job(spark: SparkSession, path: str) -> DataFrame:
 # ----------------------------------------------------------------- checkouts
 
 
-def _judged_checkouts(spark: SparkSession, path: str):
-    s = load_store(spark, path)
+def _judged_checkouts(spark: SparkSession, path: str, store: Store | None = None):
+    s = store or load_store(spark, path)
     judged = validation.judge_checkouts(read_api_requests(spark, path), s.shop_sessions, s.cart_lines, s.products)
     return s, materialize(judged)
 
@@ -243,19 +253,26 @@ def run_complete_sessions(spark: SparkSession, path: str) -> DataFrame:
     return read_published_table(spark, _store_root(spark), label, "shop_sessions")
 
 
-def run_checkout_job(spark: SparkSession, path: str) -> DataFrame:
-    """Whole checkout job: validate, record payments, complete trips, publish one version."""
-    s, judged = _judged_checkouts(spark, path)
-    _quarantine(judged, spark, "checkout_job", path)
-    new = changes.checkout_transactions(judged)
-    root = _store_root(spark)
-    label = version_label(spark, "checkout_job", path)
-    publish_store(
-        spark, path, root, label,
-        appended={"payments": new.drop("request_id")},
-        shop_sessions=changes.complete_sessions(judged, s.shop_sessions),
-    )
-    trips = read_published_table(spark, root, label, "shop_sessions")
+def run_checkout_job(spark: SparkSession, path: str, line: str | None = None) -> DataFrame:
+    """Whole checkout job: validate, record payments, complete trips, publish one version.
+
+    With a ``line`` the job extends that line's current version, so it charges the carts that earlier jobs published there.
+    """
+
+    def work(store: Store) -> Change:
+        _, judged = _judged_checkouts(spark, path, store)
+        new = changes.checkout_transactions(judged)
+
+        def report(after: Store) -> DataFrame:
+            _quarantine(judged, spark, "checkout_job", path, line)
+            return _paid_trips(judged, new, after.shop_sessions)
+
+        return Change({"shop_sessions": changes.complete_sessions(judged, store.shop_sessions)}, {"payments": new.drop("request_id")}, report)
+
+    return apply_job(spark, path, "checkout_job", work, line)
+
+
+def _paid_trips(judged: DataFrame, new: DataFrame, trips: DataFrame) -> DataFrame:
     touched = judged.where(F.col("reason").isNull() | (F.col("reason") == "bad_method")).select("session_id").distinct()
     added = new.groupBy(F.col("session_id").alias("_sid")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_amount")

@@ -116,6 +116,9 @@ STORE_TABLES: dict[str, StructType] = {
     "alerts": ALERTS,
 }
 
+# The request logs, and the server's answers to trip opens.
+LOG_TABLES = ("api_requests", "trip_requests", "open_replies")
+
 # Trip states in which a cart is still open ("live").
 LIVE_STATUSES = ("active", "paying")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from scanlane.functions.keys import utc_date
-from scanlane.schemas import STORE_TABLES
+from scanlane.schemas import LOG_TABLES, STORE_TABLES
 from scanlane.sources.lake import at_once
 from scanlane.sources.store import Store, table_path
 
@@ -37,28 +37,35 @@ def stable_label(job: str, path: str) -> str:
 
 
 def version_label(spark: SparkSession, job: str, path: str, *parameters: str) -> str:
-    """Label of a job's output for the files that now lie under ``path``, and its parameters.
+    """Label of a job's output for the store and log files that now lie under ``path``, and its parameters.
 
     Names, sizes and times of the files identify the data, so a replaced or added file
-    gives a new output, and an unchanged folder the published one.  Only the listing is read, not the files.
+    gives a new output, and an unchanged folder the published one.  Only the listing is read, not the files;
+    other tables in the folder don't count.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    tables = ",".join([*STORE_TABLES, *LOG_TABLES])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path.rstrip('/')}/{{{tables}}}.parquet")
     one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     listing = files.agg(F.count("*"), F.sum(one)).first()
     digest = hashlib.sha256("|".join([job, path.rstrip("/"), *map(str, listing), *parameters]).encode()).hexdigest()[:16]
     return f"{job}-{digest}"
 
 
-def manifest(spark: SparkSession, root: str) -> DataFrame:
-    """All published (label, table_name, location, ...) rows under ``root``."""
+def manifest(spark: SparkSession, root: str, label: str | None = None) -> DataFrame:
+    """The published (label, table_name, location, ...) rows under ``root``, of one version if its ``label`` is given.
+
+    Each version's rows have a folder of their own, so versions may be published at the same time, and reading one
+    costs the same however many there are.
+    """
+    location = f"{root}/_manifest/{label}" if label else f"{root}/_manifest"
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/_manifest")
+        return spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").json(location)
     except AnalysisException:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
 def is_published(spark: SparkSession, root: str, label: str) -> bool:
-    return bool(manifest(spark, root).where(F.col("label") == label).take(1))
+    return bool(manifest(spark, root, label).take(1))
 
 
 def write_table(df: DataFrame, location: str, name: str) -> None:
@@ -115,8 +122,8 @@ def publish(
         rows += [(label, name, location, False, None) for name, location in unchanged.items()]
         now = dt.datetime.now(dt.timezone.utc)
         entries = spark.createDataFrame([(*r, now) for r in rows], MANIFEST_SCHEMA)
-        entries.coalesce(1).write.mode("append").json(f"{root}/_manifest")
-    return manifest(spark, root).where(F.col("label") == label).drop("label")
+        entries.coalesce(1).write.mode("overwrite").json(f"{root}/_manifest/{label}")
+    return manifest(spark, root, label).drop("label")
 
 
 def publish_store(spark: SparkSession, store_path: str, root: str, label: str,
@@ -138,7 +145,7 @@ def publish_next(spark: SparkSession, root: str, label: str, previous: str | Non
     Tables that are neither changed nor appended to stay where they are.
     """
     if previous:
-        located = {e["table_name"]: e["location"] for e in manifest(spark, root).where(F.col("label") == previous).collect()}
+        located = {e["table_name"]: e["location"] for e in manifest(spark, root, previous).collect()}
     else:
         located = {name: table_path(snapshot, name) for name in STORE_TABLES}
     unchanged = {name: at for name, at in located.items() if name not in changed and name not in appended}
@@ -153,14 +160,14 @@ def publish_store_version(spark: SparkSession, store: Store, root: str, label: s
 
 def read_version(spark: SparkSession, root: str, label: str) -> Store:
     """The store as published under ``label``."""
-    entries = {r["table_name"]: r["location"] for r in manifest(spark, root).where(F.col("label") == label).collect()}
+    entries = {r["table_name"]: r["location"] for r in manifest(spark, root, label).collect()}
     if set(entries) != set(STORE_TABLES):
         raise ValueError(f"version {label} is not a complete store version")
     return Store(**{name: read_table_at(spark, entries[name], name) for name in STORE_TABLES})
 
 
 def read_published_table(spark: SparkSession, root: str, label: str, name: str) -> DataFrame:
-    row = manifest(spark, root).where((F.col("label") == label) & (F.col("table_name") == name)).take(1)
+    row = manifest(spark, root, label).where(F.col("table_name") == name).take(1)
     if not row:
         raise ValueError(f"table {name} is not published under {label}")
     return read_table_at(spark, row[0]["location"], name)
