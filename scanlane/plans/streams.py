@@ -36,7 +36,7 @@ def run_stream_request_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_debounce_cart_edits(spark: SparkSession, path: str) -> DataFrame:
-    out, ck = _dirs(spark, "debounce_cart_edits", path)
+    out, ck = _dirs(spark, "cart_edit_bursts", path)
     S.start_debounce(spark, log_pattern(path, "api_requests"), out, ck).awaitTermination()
     return S.read_bursts(spark, out)
 

@@ -73,7 +73,7 @@ def start_session_lifecycle(spark: SparkSession, pattern: str, snapshot: str, ro
                             processing_time: str | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Apply opens, syncs and checkouts as they arrive; publish a version per micro-batch."""
-    requests = request_stream(spark, pattern, max_files_per_trigger).where(F.col("route").isin(*LIFECYCLE_ROUTES))
+    requests = request_stream(spark, pattern, max_files_per_trigger, routes=LIFECYCLE_ROUTES)
     sink = lifecycle_sink(snapshot, root, prefix, out, dashboard_out)
     return run_stream(requests, sink, checkpoint, processing_time=processing_time)
 

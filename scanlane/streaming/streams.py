@@ -47,15 +47,18 @@ def table_stream(spark: SparkSession, pattern: str, schema, max_files_per_trigge
 
 
 def request_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None,
-                   event_time: str = "received_at") -> DataFrame:
+                   event_time: str = "received_at", routes: tuple[str, ...] = ()) -> DataFrame:
     """The request log as a stream, repeats removed across micro-batches and restarts.
 
     A copy of a request carries the same times, so deduplication state is
     kept for the lateness bound on ``event_time``, which also becomes the
-    stream's watermark column.
+    stream's watermark column.  With ``routes`` the stream has only their
+    requests, and keeps no state for others.
     """
     spark.conf.set(REPEATED_KEYS_SETTING, "true")
     raw = table_stream(spark, pattern, API_REQUESTS, max_files_per_trigger)
+    if routes:
+        raw = raw.where(F.col("route").isin(*routes))
     return raw.withWatermark(event_time, LATENESS).dropDuplicatesWithinWatermark(["request_id"])
 
 
@@ -144,51 +147,75 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------- cart edit bursts
 
 
-def debounce_cart_edits(requests: DataFrame, gap: str = "600 milliseconds") -> DataFrame:
-    """Bursts of cart edits per trip: an edit more than ``gap`` after the previous one starts a new burst.
+BURST_COLUMNS = ["session_key", "burst_start", "burst_end", "edits", "last_request_id"]
+BURST_SCHEMA = "session_key string, burst_start timestamp, burst_end timestamp, edits bigint, last_request_id bigint"
+
+
+def hourly_bursts(requests: DataFrame, gap: str = "600 milliseconds") -> DataFrame:
+    """Bursts of cart edits per trip and hour: an edit more than ``gap`` after the previous one starts a new burst.
 
-    A session window on ``ts`` per trip key (the path parameter without
-    trailing spaces, upper-cased); each burst keeps its first and last edit
-    time, its size and its last request.  ``requests`` must carry a
-    watermark on ``ts``.
+    A session window per trip key (the path parameter without trailing
+    spaces, upper-cased) and hour of ``ts``, so the edits of a busy trip are
+    spread over as many groups as it has hours.  Each burst keeps its first
+    and last edit time, its size and its last request: enough to join it
+    with a neighbour.  ``requests`` must carry a watermark on ``ts``.
     """
     edits = requests.where((F.col("route") == ROUTE_CART_SYNC) & F.col("path_param").isNotNull()).select(
-        F.upper(F.rtrim("path_param")).alias("session_key"), "ts", "request_id"
+        F.upper(F.rtrim("path_param")).alias("session_key"), F.date_trunc("hour", "ts").alias("hour"), "ts", "request_id"
     )
-    bursts = edits.groupBy("session_key", F.session_window("ts", gap).alias("burst")).agg(
+    bursts = edits.groupBy("session_key", "hour", F.session_window("ts", gap).alias("burst")).agg(
         F.min("ts").alias("burst_start"),
         F.max("ts").alias("burst_end"),
         F.count(F.lit(1)).alias("edits"),
         F.max_by("request_id", F.struct("ts", "request_id")).alias("last_request_id"),
     )
-    return bursts.select("session_key", "burst_start", "burst_end", "edits", "last_request_id")
+    return bursts.select(*BURST_COLUMNS)
 
 
-BURST_SCHEMA = "session_key string, burst_start timestamp, burst_end timestamp, edits bigint, last_request_id bigint"
+def join_bursts(bursts: DataFrame, gap: str = "600 milliseconds") -> DataFrame:
+    """Whole bursts from ``hourly_bursts``: those that meet at an hour's edge within ``gap`` become one.
+
+    Only the first and last burst of a trip's hour can meet a neighbour.  Chains of them are found on these rows alone, at most two per trip
+    and hour, so a busy trip's bursts are never sorted in one task.
+    """
+    hour = F.date_trunc("hour", "burst_start")
+    bursts = bursts.withColumn("hour", hour)
+    edges = bursts.groupBy("session_key", "hour").agg(F.min("burst_start").alias("first"), F.max("burst_start").alias("last"), F.max("burst_end").alias("end"))
+    hours = Window.partitionBy("session_key").orderBy("hour")
+    meets = F.coalesce(F.col("first") <= F.lag("end").over(hours) + F.expr(f"INTERVAL {gap}"), F.lit(False))
+    # Where the chain of an hour's last burst begins: in this hour, unless its only burst continues the one before.
+    begins = F.when(~F.col("meets") | (F.col("first") < F.col("last")), F.col("last"))
+    chains = edges.withColumn("meets", meets).withColumn("begins", begins)
+    before = F.last("begins", ignorenulls=True).over(hours.rowsBetween(Window.unboundedPreceding, -1))
+    joined = chains.withColumn("chain", before).where("meets").select("session_key", F.col("first").alias("burst_start"), "chain")
+    parts = bursts.drop("hour").join(joined, ["session_key", "burst_start"], "left")
+    return (
+        parts.groupBy("session_key", F.coalesce("chain", "burst_start").alias("burst_start"))
+        .agg(F.max("burst_end").alias("burst_end"), F.sum("edits").alias("edits"), F.max_by("last_request_id", F.struct("burst_end", "last_request_id")).alias("last_request_id"))
+        .select(*BURST_COLUMNS)
+    )
 
 
 def start_debounce(spark: SparkSession, pattern: str, out: str, checkpoint: str, output_mode: str = "complete",
                    gap: str = "600 milliseconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Run the burst aggregation.
+    """Run the burst aggregation per trip and hour.
 
     ``complete`` mode rewrites every burst each batch, so the newest batch is
     the whole answer even for bursts still open at the end of the input;
     ``append`` mode emits each burst once the watermark passes it and lets
     Spark drop its state (the long-running choice).
     """
-    bursts = debounce_cart_edits(request_stream(spark, pattern, max_files_per_trigger, event_time="ts"), gap)
+    bursts = hourly_bursts(request_stream(spark, pattern, max_files_per_trigger, "ts", (ROUTE_CART_SYNC,)), gap)
     return run_stream(bursts, batch_writer(out), checkpoint, output_mode)
 
 
-def read_bursts(spark: SparkSession, out: str, output_mode: str = "complete") -> DataFrame:
+def read_bursts(spark: SparkSession, out: str, output_mode: str = "complete", gap: str = "600 milliseconds") -> DataFrame:
+    """The bursts written so far, whole across hours."""
     batches = read_batches(spark, out, BURST_SCHEMA)
     if output_mode == "complete":
         last = batches.agg(F.max("batch").alias("_last"))
-        return batches.join(last, F.col("batch") == F.col("_last")).select(*BURST_SCHEMA_COLS)
-    return batches.select(*BURST_SCHEMA_COLS)
-
-
-BURST_SCHEMA_COLS = ["session_key", "burst_start", "burst_end", "edits", "last_request_id"]
+        batches = batches.join(last, F.col("batch") == F.col("_last"))
+    return join_bursts(batches.select(*BURST_COLUMNS), gap)
 
 
 # ----------------------------------------------------------- cart state
@@ -219,7 +246,7 @@ def cart_state_sink(shop_sessions: DataFrame, products: DataFrame, out: str) ->
 
 def start_cart_state(spark: SparkSession, pattern: str, shop_sessions: DataFrame, products: DataFrame, out: str,
                      checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    syncs = request_stream(spark, pattern, max_files_per_trigger).where(F.col("route") == ROUTE_CART_SYNC)
+    syncs = request_stream(spark, pattern, max_files_per_trigger, routes=(ROUTE_CART_SYNC,))
     return run_stream(syncs, cart_state_sink(shop_sessions, products, out), checkpoint)
 
 
@@ -267,7 +294,7 @@ def weight_alert_sink(shop_sessions: DataFrame, products: DataFrame, alerts: Dat
 def start_weight_alerts(spark: SparkSession, pattern: str, shop_sessions: DataFrame, products: DataFrame,
                         alerts: DataFrame, out: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    syncs = request_stream(spark, pattern, max_files_per_trigger).where(F.col("route") == ROUTE_CART_SYNC)
+    syncs = request_stream(spark, pattern, max_files_per_trigger, routes=(ROUTE_CART_SYNC,))
     return run_stream(syncs, weight_alert_sink(shop_sessions, products, alerts, out), checkpoint)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scanlane.operators import changes, reports, validation
 from scanlane.plans import streams
+from scanlane.schemas import API_REQUESTS
 from scanlane.sources.lake import lake_path
 from scanlane.sources.requests import ingest_request_log, read_api_requests
 from scanlane.sources.store import load_store
@@ -116,10 +117,22 @@ def test_daily_revenue_stream_equals_batch(spark, data_dir, tmp_path):
 
 
 def test_debounce_matches_gap_rule(spark, data_dir, tmp_path):
-    requests = read_api_requests(spark, f"{data_dir}/sf0.001")
+    """On the log, and on made-up edits whose bursts cross the hour; one of them fills a whole hour."""
+    start = dt.datetime(2026, 12, 3, 8, 59, 58)
+    steps = {"long": [600] * 6100, "edge": [1500, 600, 300, 601, 2000], "apart": [2600, 3_600_000]}
+    made = []
+    for trip, gaps in steps.items():
+        at = start
+        for i, gap in enumerate([0, *gaps]):
+            at += dt.timedelta(milliseconds=gap)
+            made.append((1_000_000 + len(made), at, at, 1, "PUT /api/sessions/:id/items", trip + " " * (i % 2), None, "{}"))
+    stored = spark.read.schema(API_REQUESTS).parquet(f"{data_dir}/sf0.001/api_requests.parquet")
+    stored.unionByName(spark.createDataFrame(made, API_REQUESTS)).write.parquet(f"{tmp_path}/api_requests.parquet")
+    requests = read_api_requests(spark, str(tmp_path))
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    S.start_debounce(spark, f"{data_dir}/sf0.001/api_requests*.parquet", out, ck).awaitTermination()
+    S.start_debounce(spark, f"{tmp_path}/api_requests*.parquet", out, ck).awaitTermination()
     got = S.read_bursts(spark, out).collect()
+    assert max(r.edits for r in got) == 6101
 
     rows = (
         requests.where((F.col("route") == "PUT /api/sessions/:id/items") & F.col("path_param").isNotNull())
