@@ -146,7 +146,8 @@ def _totals(payable: DataFrame, lines: DataFrame, cart_lines: DataFrame, catalog
     return weighed.groupBy("request_id").agg(money_total(line_amount()).alias("total_amount"), weight_total(line_weight()).alias("_weight"))
 
 
-def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = None, catalog: DataFrame | None = None, accounts: DataFrame | None = None):
+def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = None, catalog: DataFrame | None = None, accounts: DataFrame | None = None,
+                       first_id: int | None = None):
     """Replay opens, syncs and checkouts against ``store``.
 
     Returns (outcomes, new_store, added): outcomes has request_id, ts,
@@ -160,7 +161,8 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
 
     ``replies`` link opens to the trips they opened (see ``judge_opens``), so later requests of the log can fill and pay them.
     ``catalog`` gives prices and weights by moment (see ``catalog_periods``), and ``accounts`` the accounts by moment;
-    without them the store's stand for the whole log.
+    without them the store's stand for the whole log.  New cart lines and alerts are numbered after
+    ``first_id``, or after the largest stored id.
     """
     catalog = stored_catalog(store.products) if catalog is None else catalog
     opens = materialize(judge_opens(requests, store.accounts if accounts is None else accounts, replies))
@@ -197,7 +199,7 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     deciding = synced.where("reason IS NULL OR reason = 'bad_line'")
     last = deciding.groupBy("session_id").agg(F.max_by(F.struct("request_id", "reason", F.col("ts").alias("scanned_at")), in_order()).alias("_last"))
     fresh = lines.join(last.where("_last.reason IS NULL").select("session_id", "_last.request_id", "_last.scanned_at"), "request_id")
-    new_lines = unique_ids_after(fresh, max_id(store.cart_lines)).select(*store.cart_lines.columns)
+    new_lines = unique_ids_after(fresh, max_id(store.cart_lines) if first_id is None else F.lit(first_id)).select(*store.cart_lines.columns)
     cart_lines = store.cart_lines.join(last.select("session_id"), "session_id", "left_anti").unionByName(new_lines)
 
     payments = paid.where("reason IS NULL").select(
@@ -211,7 +213,9 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
         F.lit("success").alias("status"),
         F.col("ts").alias("created_at"),
     )
-    alerts = unique_ids_after(weight_alert_rows(synced.where("reason IS NULL")), max_id(store.alerts)).select(*store.alerts.columns)
+    alerts = unique_ids_after(
+        weight_alert_rows(synced.where("reason IS NULL")), max_id(store.alerts) if first_id is None else F.lit(first_id)
+    ).select(*store.alerts.columns)
 
     # Trip status: the last checkout that changed it.
     moved = paid.where(F.col("reason").isNull() | F.col("reason").isin(*PAYMENT_FAILURES)).groupBy(F.col("session_id").alias("_trip")).agg(

@@ -62,3 +62,11 @@ def at_once(*steps: Callable[[], object]) -> list:
     """Run steps that don't depend on each other side by side, so small ones don't leave the cluster idle; their results in order."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
         return [running.result() for running in [pool.submit(step) for step in steps]]
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files and folders in ``folder``, sorted; none if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    return sorted(name for name in found if name[0] not in "._")

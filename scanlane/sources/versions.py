@@ -86,9 +86,18 @@ def read_table_at(spark: SparkSession, location: str, name: str) -> DataFrame:
     All folders are read by one scan, whatever partition layout each has:
     partition columns are not part of the store's tables.
     """
+    if not location:
+        return spark.createDataFrame([], STORE_TABLES[name])
     return spark.read.schema(STORE_TABLES[name]).option("recursiveFileLookup", "true").parquet(*location.split(","))
 
 
+def locations(spark: SparkSession, root: str, label: str | None, snapshot: str) -> dict[str, str]:
+    """Where each table of a version lies, or of the snapshot folder without a ``label``."""
+    if label is None:
+        return {name: table_path(snapshot, name) for name in STORE_TABLES}
+    return {row["table_name"]: row["location"] for row in manifest(spark, root, label).collect()}
+
+
 def publish(
     spark: SparkSession,
     root: str,
@@ -144,10 +153,7 @@ def publish_next(spark: SparkSession, root: str, label: str, previous: str | Non
 
     Tables that are neither changed nor appended to stay where they are.
     """
-    if previous:
-        located = {e["table_name"]: e["location"] for e in manifest(spark, root, previous).collect()}
-    else:
-        located = {name: table_path(snapshot, name) for name in STORE_TABLES}
+    located = locations(spark, root, previous, snapshot)
     unchanged = {name: at for name, at in located.items() if name not in changed and name not in appended}
     publish(spark, root, label, changed, unchanged, appended={name: (located[name], rows) for name, rows in appended.items()})
 
@@ -160,7 +166,7 @@ def publish_store_version(spark: SparkSession, store: Store, root: str, label: s
 
 def read_version(spark: SparkSession, root: str, label: str) -> Store:
     """The store as published under ``label``."""
-    entries = {r["table_name"]: r["location"] for r in manifest(spark, root, label).collect()}
+    entries = locations(spark, root, label, "")
     if set(entries) != set(STORE_TABLES):
         raise ValueError(f"version {label} is not a complete store version")
     return Store(**{name: read_table_at(spark, entries[name], name) for name in STORE_TABLES})
