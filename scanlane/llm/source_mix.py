@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from scanlane.sources.lake import materialize
 
+#: A higher mean rate is drawn in equal parts of at most this rate, so no table of chances grows with it.
+_PART = 32
+
 
 def _cumulative(rate: Column) -> Column:
     """Chance of at most 0, 1, 2 .. copies at a mean rate, until what is left is beyond a double's precision."""
@@ -46,13 +49,23 @@ def mix_sources(
     sums = rated.agg(F.sum("weight").alias("weight"))
     total = held.agg(F.sum("held").alias("held"))
     rate = F.lit(size) * F.col("weight") / sums.scalar() * total.scalar() / F.col("held")
-    rates = materialize(rated.withColumn("rate", rate).select(F.col("source").alias("of_source"), _cumulative(F.col("rate")).alias("sums")))
+    parts = F.greatest(F.ceil(F.col("rate") / _PART), F.lit(1)).cast("int")
+    rated = rated.withColumn("rate", rate).withColumn("parts", parts)
+    rates = materialize(rated.select(F.col("source").alias("of_source"), "parts", _cumulative(F.col("rate") / F.col("parts")).alias("sums")))
+
+    own = F.xxhash64(F.lit(seed), "row.doc_id", "row.text")
+
+    def drawn(part: Column) -> Column:
+        number = F.when(part == 1, F.col("own")).otherwise(F.xxhash64("own", part))
+        draw = F.shiftrightunsigned(number, 11) * F.lit(2.0**-53)
+        return F.size(F.filter("sums", lambda chance: chance <= draw))
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) * F.lit(2.0**-53)
-    copies = F.size(F.filter("sums", lambda chance: chance <= draw))
+    # A sum of Poisson numbers is a Poisson number of the summed rate.
+    copies = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda total, part: total + drawn(part))
     repeated = (
         documents.select(F.struct(*[F.col(c) for c in documents.columns if c != copy]).alias("row"))
         .join(rates, F.col(f"row.{source}").eqNullSafe(F.col("of_source")))
+        .withColumn("own", own)
         .withColumn("copies", copies)
         .where("copies > 0")
         .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(copy))
