@@ -152,8 +152,8 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
 
     Returns (outcomes, new_store, added): outcomes has request_id, ts,
     caller_id, kind ('session_open', 'cart_sync' or 'checkout'), session_id,
-    reason (null when applied), a sync's line_count and a payment's
-    total_amount.  The new store has the opened trips, the carts as
+    reason (null when applied), a sync's line_count, a payment's
+    total_amount and the logged sync that wrote the paid cart (cart_ref, null for a stored cart).  The new store has the opened trips, the carts as
     the replay leaves them, one payment per accepted checkout (totalled from
     the cart that checkout saw), an alert per accepted overweight sync and the
     trips' final status.  ``added`` holds just the new payments and alerts by
@@ -184,7 +184,8 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
         .when(weight.isNull(), F.lit("bad_weight"))
     )
     paid = early_or_frozen.join(totals, "request_id", "left").select(
-        "request_id", "ts", "caller_id", "session_id", "method", "payment_phone", "total_amount", weight.alias("total_weight"), reason.alias("reason")
+        "request_id", "ts", "caller_id", "session_id", "method", "payment_phone", "total_amount", weight.alias("total_weight"), reason.alias("reason"),
+        F.when(reason.isNull(), F.col("frozen.cart_ref")).alias("cart_ref"),
     )
 
     active = F.coalesce(F.col("status") == "active", F.lit(False))
@@ -233,7 +234,7 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     outcomes = (
         opens.select(F.lit("session_open").alias("kind"), *common)
         .unionByName(synced.select(F.lit("cart_sync").alias("kind"), *common, "line_count"), allowMissingColumns=True)
-        .unionByName(paid.select(F.lit("checkout").alias("kind"), *common, "total_amount"), allowMissingColumns=True)
+        .unionByName(paid.select(F.lit("checkout").alias("kind"), *common, "total_amount", "cart_ref"), allowMissingColumns=True)
     )
     new_store = store.replace(
         shop_sessions=shop_sessions,

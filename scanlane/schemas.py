@@ -35,6 +35,9 @@ ACCOUNTS = _schema(
     ("updated_at", TimestampType()),
 )
 
+# For jobs that write kept accounts anew and have to carry their password hashes over.
+ACCOUNTS_TO_COPY = StructType([*ACCOUNTS.fields, StructField("password_hash", StringType(), True)])
+
 PRODUCTS = _schema(
     ("id", LongType()),
     ("code", StringType()),
@@ -143,6 +146,12 @@ WEIGHT_ALERT_ICON = "⚖️"
 WEIGHT_ALERT_TITLE = "Weight limit exceeded"
 WEIGHT_ALERT_DETAIL = "Cart weight {w}kg exceeds 5kg — security check required"
 
+# The alert for a cart line charged at another price than the shopper's phone showed.
+MISMATCH_ALERT_TYPE = "price_mismatch"
+MISMATCH_ALERT_ICON = "⚠️"
+MISMATCH_ALERT_TITLE = "Price mismatch"
+MISMATCH_ALERT_DETAIL = "Product %d was charged at %d RWF, shown at %d RWF"
+
 # Prefixes of generated trip and payment ids.
 SESSION_ID_PREFIX = "SESS-"
 PAYMENT_ID_PREFIX = "TXN-"

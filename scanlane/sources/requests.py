@@ -161,12 +161,13 @@ def cart_sync_requests(raw: DataFrame) -> DataFrame:
     )
 
 
-def cart_sync_elements(syncs: DataFrame) -> DataFrame:
+def cart_sync_elements(syncs: DataFrame, shown_price: bool = False) -> DataFrame:
     """Every sync with one row per items element (one row with null position
     when items is null or empty), product_id and qty coerced.
 
     product_id and qty take a JSON integer or a string of only an integer;
-    anything else is null.  The client's unit_price is never read.  All sync
+    anything else is null.  The client's unit_price is only read on demand, as
+    ``shown_price``: carts take catalog prices.  All sync
     columns are kept, so per-sync checks can regroup these rows on
     request_id without joining back to the syncs (and parsing them again).
     """
@@ -182,6 +183,7 @@ def cart_sync_elements(syncs: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         F.try_variant_get("element", "$.product_id", "variant").alias("_product_id"),
         F.try_variant_get("element", "$.qty", "variant").alias("_qty"),
+        *([F.try_variant_get("element", "$.unit_price", "variant").alias("_shown")] if shown_price else []),
     )
     return fields.select(
         *keep,
@@ -189,6 +191,7 @@ def cart_sync_elements(syncs: DataFrame) -> DataFrame:
         "position",
         J.integer_value(F.col("_product_id")).alias("product_id"),
         J.integer_value(F.col("_qty")).alias("qty"),
+        *([J.integer_value(F.col("_shown")).alias("shown_price")] if shown_price else []),
     )
 
 

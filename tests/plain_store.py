@@ -65,6 +65,7 @@ class PlainStore:
         for r in tables["cart_lines"]:
             self.carts[r["session_id"]].append((r["product_id"], r["qty"], r["unit_price"]))
         self.prices = {i: [(None, price)] for i, (price, _) in self.products.items()}
+        self.shown, self.mismatches = {}, []
         self.payments, self.alerts, self.outcomes, self.days, self.opened = [], [], {}, {}, {}
 
     def run(self, requests):
@@ -170,13 +171,14 @@ class PlainStore:
             return reason
         if trip["status"] != "active":
             return "not_active"
-        lines, self.carts[trip["id"]] = [], []
+        lines, self.carts[trip["id"]], self.shown[trip["id"]] = [], [], []
         for item in items:
             product, qty = (whole(item.get(k)) if isinstance(item, dict) else None for k in ("product_id", "qty"))
             if product not in self.products or qty is None or qty < 0 or product in [line[0] for line in lines]:
                 return "bad_line"
             lines.append((product, qty, self.products[product][0]))
         self.carts[trip["id"]] = lines
+        self.shown[trip["id"]] = [whole(item.get("unit_price")) for item in items]
         if sum(qty * self.products[product][1] for product, qty, _ in lines) > 5:
             self.alerts.append((r["ts"], trip["id"]))
         if trip["id"] in self.opened and lines:
@@ -200,6 +202,9 @@ class PlainStore:
         trip["status"] = "completed"
         amount, weight = sum(q * p for _, q, p in lines), sum(q * self.products[i][1] for i, q, _ in lines)
         self.payments.append((r["ts"], trip["id"], amount, weight))
+        for (product, qty, price), shown in zip(lines, self.shown.get(trip["id"], []), strict=False):
+            if qty and shown is not None and shown != price:
+                self.mismatches.append((r["request_id"], trip["id"], product, qty, shown, price, qty * (price - shown)))
         if own := self.opened.get(trip["id"]):
             own["revenue"] += amount
             own["paid"] = own["paid"] or r["ts"]
