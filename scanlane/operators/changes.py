@@ -408,7 +408,7 @@ def cascade_delete(store, ids: DataFrame) -> tuple[DataFrame, object]:
     trips = store.shop_sessions.join(known.select(F.col("id").alias("user_id")), "user_id", "left_semi").select(
         F.col("id").alias("session_id"), F.col("user_id").alias("owner")
     )
-    by_user = store.payments.select(F.col("user_id").alias("blocked_id"))
+    by_user = store.payments.select(F.col("user_id").alias("blocked_id")).join(known.select(F.col("id").alias("blocked_id")), "blocked_id", "left_semi")
     by_trip = store.payments.join(trips, "session_id").select(F.col("owner").alias("blocked_id"))
     blocked = by_user.unionByName(by_trip).distinct()
     lines_per_trip = store.cart_lines.join(trips.select("session_id"), "session_id", "left_semi").groupBy(

@@ -272,17 +272,14 @@ def dashboard_snapshot(store, as_of: str | dt.date = DEFAULT_AS_OF, open_k: int
     return out
 
 
-def approx_user_sessions(accounts: DataFrame, shop_sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct trips per account with HyperLogLog++ (relative error ``rsd``).
+def approx_user_sessions(accounts: DataFrame, shop_sessions: DataFrame) -> DataFrame:
+    """Number of trips per account, 0 without any.
 
-    Sketches are merged map-side, so no per-user set of trip ids is ever
-    shuffled.  Accounts without trips get exactly 0.
+    Trip ids are unique, so trips are counted as rows, which is exact and costs less than a sketch per account.
     """
-    est = shop_sessions.groupBy(F.col("user_id").alias("_uid")).agg(
-        F.approx_count_distinct("id", rsd).alias("_est")
-    )
-    out = accounts.join(est, accounts["id"] == est["_uid"], "left")
-    return out.select("id", F.coalesce("_est", F.lit(0)).cast("bigint").alias("approx_sessions"))
+    trips = shop_sessions.groupBy(F.col("user_id").alias("_uid")).agg(F.count("id").alias("_trips"))
+    out = accounts.join(trips, accounts["id"] == trips["_uid"], "left")
+    return out.select("id", F.coalesce("_trips", F.lit(0)).alias("approx_sessions"))
 
 
 def approx_top_products(cart_lines: DataFrame, shop_sessions: DataFrame, k: int = 20) -> DataFrame:

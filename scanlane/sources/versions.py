@@ -74,7 +74,8 @@ def write_table(df: DataFrame, location: str, name: str) -> None:
     writer_df = df = df.select(*STORE_TABLES[name].fieldNames(), *extra)
     part = PARTITION_COLUMN.get(name)
     if part:
-        writer_df = df.withColumn(part, utc_date("created_at"))
+        # One file per date, or several where a date has many rows, instead of one per date and task.
+        writer_df = df.withColumn(part, utc_date("created_at")).hint("rebalance", part)
         writer_df.write.mode("overwrite").partitionBy(part).parquet(location)
     else:
         writer_df.write.mode("overwrite").parquet(location)

@@ -77,3 +77,9 @@ def test_live_completed_movement_spend_revenue_alerts(spark):
     ]
     assert ids(reports.open_alerts(s.alerts).orderBy("rank"), "id") == [(3,), (1,)]
     assert ids(reports.recent_alerts(s.alerts).orderBy("rank"), "id") == [(3,), (2,), (1,)]
+
+
+def test_trips_per_account(spark):
+    store = build_store(spark)
+    got = {r.id: r.approx_sessions for r in reports.approx_user_sessions(store.accounts, store.shop_sessions).collect()}
+    assert got == {1: 0, 2: 4, 3: 4}
