@@ -304,21 +304,24 @@ def run_register_users(spark: SparkSession, path: str) -> DataFrame:
     return new.drop("password_hash")
 
 
-def run_registration_job(spark: SparkSession, path: str) -> DataFrame:
-    """Whole sign-up job: judge in order, create accepted accounts, publish them."""
-    s = load_store(spark, path)
-    judged = materialize(validation.judge_registrations(read_api_requests(spark, path), s.accounts))
-    _quarantine(judged.drop("password_hash"), spark, "registration_job", path)
-    new = write_once(
-        changes.register_users(judged, s.accounts),
-        lake_path(spark, "registration_job", version_label(spark, "registration_job", path)),
-    )
-    publish_store(
-        spark, path, _store_root(spark), version_label(spark, "registration_job-store", path),
-        appended={"accounts": new.drop("request_id")},
-    )
-    ids = new.select("request_id", F.col("id").alias("new_id"))
-    return judged.select("request_id", "reason").join(ids, "request_id", "left")
+def run_registration_job(spark: SparkSession, path: str, line: str | None = None) -> DataFrame:
+    """Whole sign-up job: judge in order, create accepted accounts, publish them.
+
+    With a ``line`` the job extends that line's current version (see ``apply_job``).
+    """
+
+    def work(store: Store) -> Change:
+        judged = materialize(validation.judge_registrations(read_api_requests(spark, path), store.accounts))
+        new = materialize(changes.register_users(judged, store.accounts))
+
+        def report(_: Store) -> DataFrame:
+            _quarantine(judged.drop("password_hash"), spark, "registration_job", path, line)
+            ids = new.select("request_id", F.col("id").alias("new_id"))
+            return judged.select("request_id", "reason").join(ids, "request_id", "left")
+
+        return Change({}, {"accounts": new.drop("request_id")}, report)
+
+    return apply_job(spark, path, "registration_job", work, line)
 
 
 # ------------------------------------------------------------------ products
@@ -343,29 +346,37 @@ def run_update_products(spark: SparkSession, path: str) -> DataFrame:
     return read_published_table(spark, _store_root(spark), label, "products").drop("created_at")
 
 
-def run_product_admin_job(spark: SparkSession, path: str) -> DataFrame:
+def run_product_admin_job(spark: SparkSession, path: str, line: str | None = None) -> DataFrame:
     """Creates and edits applied together in arrival order, published as a new catalog.
 
     Edits never change codes or barcodes, so creates are judged on their own;
-    an edit may target a product created earlier in the same run.
+    an edit may target a product created earlier in the same run.  With a
+    ``line`` the job extends that line's current version.
     """
-    s = load_store(spark, path)
     requests = read_api_requests(spark, path)
-    judged = materialize(validation.judge_product_creates(requests, s.accounts, s.products))
-    _quarantine(judged, spark, "product_admin_job", path)
-    created = changes.create_products(judged, s.products)
-    edits = applied_edits(changes.valid_product_edits(requests, s.accounts), s.products, created)
-    catalog = s.products.unionByName(created.drop("request_id"))
-    final = changes.apply_product_edits(catalog, edits)
-    label = version_label(spark, "product_admin_job", path)
-    publish_store(spark, path, _store_root(spark), label, products=final)
-    published = read_published_table(spark, _store_root(spark), label, "products")
+
+    def work(store: Store) -> Change:
+        judged = materialize(validation.judge_product_creates(requests, store.accounts, store.products))
+        created = changes.create_products(judged, store.products)
+        edits = applied_edits(changes.valid_product_edits(requests, store.accounts), store.products, created)
+        final = changes.apply_product_edits(store.products.unionByName(created.drop("request_id")), edits)
+
+        def report(after: Store) -> DataFrame:
+            _quarantine(judged, spark, "product_admin_job", path, line)
+            return _changed_products(store.products, created, after.products)
+
+        return Change({"products": final}, {}, report)
+
+    return apply_job(spark, path, "product_admin_job", work, line)
+
+
+def _changed_products(old: DataFrame, created: DataFrame, new: DataFrame) -> DataFrame:
     new_ids = created.select(F.col("id").alias("_new"))
-    before = s.products.select(
+    before = old.select(
         F.col("id").alias("_old"),
         F.struct(*[F.col(c) for c in changes.EDITABLE]).alias("_was"),
     )
-    cur = published.select("*", F.struct(*[F.col(c) for c in changes.EDITABLE]).alias("_now"))
+    cur = new.select("*", F.struct(*[F.col(c) for c in changes.EDITABLE]).alias("_now"))
     out = cur.join(new_ids, cur["id"] == new_ids["_new"], "left").join(before, cur["id"] == before["_old"], "left")
     is_new = F.col("_new").isNotNull()
     changed = F.col("_old").isNotNull() & ~F.col("_now").eqNullSafe(F.col("_was"))
