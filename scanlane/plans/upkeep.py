@@ -45,7 +45,7 @@ def run_merge_accounts_job(spark: SparkSession, path: str) -> DataFrame:
     store = load_store(spark, path)
     signups = validation.judge_registrations(read_api_requests(spark, path), store.accounts)
     new = changes.register_users(signups, store.accounts).drop("request_id")
-    # Kept accounts are written anew, so their password hashes are carried over unread.
+    # Kept accounts are written anew, so their password hashes have to be carried over.
     accounts = spark.read.schema(ACCOUNTS_TO_COPY).parquet(table_path(path, "accounts")).unionByName(new)
     kept = materialize(upkeep.kept_accounts(accounts))
     label = version_label(spark, "merge_accounts", path)
