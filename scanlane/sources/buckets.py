@@ -28,8 +28,28 @@ def folders_by_bucket(location: str) -> dict[int, str]:
     return {int(name.removeprefix(_FOLDER)): folder for folder, name in found if name.startswith(_FOLDER)}
 
 
-def write_buckets(rows: DataFrame, name: str, location: str, buckets: int) -> dict[int, str]:
-    """Write the rows of changed buckets; returns the folder of each bucket that has rows."""
-    placed = rows.withColumn("bucket", bucket_of(TRIP_COLUMN[name], buckets))
+def write_in_buckets(rows: DataFrame, trip: str, location: str, buckets: int) -> dict[int, str]:
+    """Write rows by the bucket of their ``trip`` column; returns the folder of each bucket that has rows."""
+    placed = rows.withColumn("bucket", bucket_of(trip, buckets))
     placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(location)
     return folders_by_bucket(",".join(f"{location}/{folder}" for folder in names_in(rows.sparkSession, location)))
+
+
+def write_buckets(rows: DataFrame, name: str, location: str, buckets: int) -> dict[int, str]:
+    """Write the rows of changed buckets of a store table; returns the folder of each bucket that has rows."""
+    return write_in_buckets(rows, TRIP_COLUMN[name], location, buckets)
+
+
+def list_buckets(spark: SparkSession, root: str, number: int, folders: dict[int, str]) -> None:
+    """Make ``folders`` the table's buckets from version ``number`` on.  Readers see them only now."""
+    listed = spark.createDataFrame(list(folders.items()), "bucket int, folder string")
+    listed.coalesce(1).write.mode("overwrite").json(f"{root}/_buckets/{number:012d}")
+
+
+def newest_buckets(spark: SparkSession, root: str) -> tuple[int | None, dict[int, str]]:
+    """Number of the newest listed version and the folder of each of its buckets."""
+    for number in reversed(names_in(spark, f"{root}/_buckets")):
+        rows = spark.read.schema("bucket int, folder string").json(f"{root}/_buckets/{number}").collect()
+        if rows:
+            return int(number), {row.bucket: row.folder for row in rows}
+    return None, {}

@@ -92,6 +92,25 @@ def read_table_at(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(STORE_TABLES[name]).option("recursiveFileLookup", "true").parquet(*location.split(","))
 
 
+def merge_appended(spark: SparkSession, location: str, name: str, new: str, most: int = 16) -> str:
+    """Keep the list of folders of an appended table short.
+
+    When the last ``most`` folders after the table's base were merged equally often, they are written as one,
+    whose name starts with ``new``.  So n appends leave about ``most`` * log(n) folders, and each row is
+    copied log(n) times.  The merged folders stay for the versions that list them.
+    """
+    base, *folders = location.split(",")
+
+    def merges(folder: str) -> int:
+        return int(folder.rpartition("~")[2]) if "~" in folder else 0
+
+    while len(folders) >= most and merges(folders[-most]) == merges(folders[-1]):
+        merged = f"{new}~{merges(folders[-1]) + 1}"
+        write_table(read_table_at(spark, ",".join(folders[-most:]), name), merged, name)
+        folders[-most:] = [merged]
+    return ",".join([base, *folders])
+
+
 def locations(spark: SparkSession, root: str, label: str | None, snapshot: str) -> dict[str, str]:
     """Where each table of a version lies, or of the snapshot folder without a ``label``."""
     if label is None:

@@ -24,7 +24,7 @@ from scanlane.operators.reports import dashboard_snapshot
 from scanlane.schemas import ROUTE_CART_SYNC, ROUTE_CHECKOUT, ROUTE_SESSION_OPEN, SESSION_ID_PREFIX
 from scanlane.sources.buckets import TRIP_COLUMN, bucket_of, folders_by_bucket, write_buckets
 from scanlane.sources.store import Store
-from scanlane.sources.versions import locations, manifest, publish, read_table_at, read_version
+from scanlane.sources.versions import locations, manifest, merge_appended, publish, read_table_at, read_version
 from scanlane.streaming.streams import cached_batch, read_batches, request_stream, run_stream
 
 LIFECYCLE_ROUTES = (ROUTE_SESSION_OPEN, ROUTE_CART_SYNC, ROUTE_CHECKOUT)
@@ -57,7 +57,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot:
     """Replay a batch against the buckets of the trips it touches, and publish the next version.
 
     The first version writes every bucket.  Later ones read and write only the touched ones, and list the others
-    where they are; new payments and alerts are appended.
+    where they are; new payments and alerts are appended, and their small folders merged now and then.
     """
     located = locations(spark, root, previous, snapshot)
     touched = touched_buckets(batch, buckets)
@@ -74,6 +74,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot:
         written = write_buckets(new_store.tables()[name], name, f"{root}/{label}/{name}", buckets)
         kept = {b: folder for b, folder in own.items() if b not in touched}
         located[name] = ",".join((kept | written).values())
+    for name in added.keys() - held.keys():
+        located[name] = merge_appended(spark, located[name], name, f"{root}/{label}/{name}-merged")
     unchanged = {name: at for name, at in located.items() if name not in added}
     publish(spark, root, label, {}, unchanged, appended={name: (located[name], rows) for name, rows in added.items()})
 

@@ -7,9 +7,11 @@ micro-batch id, overwritten when Spark replays a batch after a failure, so
 every batch is written exactly once.  Readers combine the batch folders into
 the current result.
 
-Lateness: the request log arrives in ``received_at`` order and ``ts`` may
-trail it by up to 12 hours, so event-time state is kept for a 12-hour
-watermark and nothing within it is dropped.
+Lateness: a request counts once however late it arrives.  The ids seen so far
+are state that is kept for good, so it lies in RocksDB on the executors'
+disks and only its changes are written to the checkpoint.  Only the append
+mode of the cart edit bursts needs a watermark, and leaves out edits that come
+more than 12 hours late.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from scanlane.functions.keys import utc_date
 from scanlane.operators.changes import ALERT_OUTPUT, sync_weights, weight_alert_rows
 from scanlane.operators.validation import judge_cart_syncs
 from scanlane.schemas import API_REQUESTS, PAYMENTS, ROUTE_CART_SYNC
+from scanlane.sources.buckets import bucket_of, list_buckets, newest_buckets, write_in_buckets
 from scanlane.sources.requests import (
     LANDED_COLUMNS,
     LANDED_SCHEMA,
@@ -36,6 +39,12 @@ from scanlane.sources.requests import (
 )
 
 LATENESS = "12 hours"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STREAM_SETTINGS = {
+    REPEATED_KEYS_SETTING: "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def table_stream(spark: SparkSession, pattern: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,19 +56,21 @@ def table_stream(spark: SparkSession, pattern: str, schema, max_files_per_trigge
 
 
 def request_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None,
-                   event_time: str = "received_at", routes: tuple[str, ...] = ()) -> DataFrame:
+                   event_time: str | None = None, routes: tuple[str, ...] = ()) -> DataFrame:
     """The request log as a stream, repeats removed across micro-batches and restarts.
 
-    A copy of a request carries the same times, so deduplication state is
-    kept for the lateness bound on ``event_time``, which also becomes the
-    stream's watermark column.  With ``routes`` the stream has only their
-    requests, and keeps no state for others.
+    Every request passes once, whenever it arrives.  With ``event_time`` that column gets a
+    watermark instead, ids are forgotten after the lateness bound, and later requests are dropped.
+    With ``routes`` the stream has only their requests, and keeps no state for others.
     """
-    spark.conf.set(REPEATED_KEYS_SETTING, "true")
+    for setting, value in STREAM_SETTINGS.items():
+        spark.conf.set(setting, value)
     raw = table_stream(spark, pattern, API_REQUESTS, max_files_per_trigger)
     if routes:
         raw = raw.where(F.col("route").isin(*routes))
-    return raw.withWatermark(event_time, LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    if event_time:
+        return raw.withWatermark(event_time, LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    return raw.dropDuplicates(["request_id"])
 
 
 def cached_batch(df: DataFrame) -> DataFrame | None:
@@ -158,7 +169,7 @@ def hourly_bursts(requests: DataFrame, gap: str = "600 milliseconds") -> DataFra
     spaces, upper-cased) and hour of ``ts``, so the edits of a busy trip are
     spread over as many groups as it has hours.  Each burst keeps its first
     and last edit time, its size and its last request: enough to join it
-    with a neighbour.  ``requests`` must carry a watermark on ``ts``.
+    with a neighbour.  To be written in append mode, ``requests`` must carry a watermark on ``ts``.
     """
     edits = requests.where((F.col("route") == ROUTE_CART_SYNC) & F.col("path_param").isNotNull()).select(
         F.upper(F.rtrim("path_param")).alias("session_key"), F.date_trunc("hour", "ts").alias("hour"), "ts", "request_id"
@@ -205,7 +216,8 @@ def start_debounce(spark: SparkSession, pattern: str, out: str, checkpoint: str,
     ``append`` mode emits each burst once the watermark passes it and lets
     Spark drop its state (the long-running choice).
     """
-    bursts = hourly_bursts(request_stream(spark, pattern, max_files_per_trigger, "ts", (ROUTE_CART_SYNC,)), gap)
+    event_time = "ts" if output_mode == "append" else None
+    bursts = hourly_bursts(request_stream(spark, pattern, max_files_per_trigger, event_time, (ROUTE_CART_SYNC,)), gap)
     return run_stream(bursts, batch_writer(out), checkpoint, output_mode)
 
 
@@ -222,23 +234,41 @@ def read_bursts(spark: SparkSession, out: str, output_mode: str = "complete", ga
 
 
 CART_STATE_SCHEMA = "session_id string, request_id bigint, ts timestamp, line_count int"
+CART_BUCKETS = 32
 
 
-def cart_state_sink(shop_sessions: DataFrame, products: DataFrame, out: str) -> Callable[[DataFrame, int], None]:
-    """Judge each micro-batch's syncs and keep each trip's latest accepted sync of the batch."""
+def latest_carts(accepted: DataFrame) -> DataFrame:
+    """Each trip's newest accepted sync."""
+    newest = F.max_by(F.struct("request_id", "ts", "line_count"), F.struct("ts", "request_id")).alias("_w")
+    return accepted.groupBy("session_id").agg(newest).select("session_id", "_w.request_id", "_w.ts", "_w.line_count")
+
+
+def cart_state_sink(shop_sessions: DataFrame, products: DataFrame, out: str, buckets: int = CART_BUCKETS) -> Callable[[DataFrame, int], None]:
+    """Judge each micro-batch's syncs and merge them into the kept carts.
+
+    A batch reads and writes only the buckets of trips that it touches.  A batch that
+    Spark replays after it was written changes nothing.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        done, held = newest_buckets(spark, out)
+        if done is not None and done >= batch_id:
+            return
         df = cached_batch(df)
         if df is None:
             return
         judged, _ = judge_cart_syncs(df, shop_sessions, products)
-        latest = (
-            judged.where(F.col("reason").isNull())
-            .groupBy("session_id")
-            .agg(F.max_by(F.struct("request_id", "ts", "line_count"), F.struct("ts", "request_id")).alias("_w"))
-            .select("session_id", "_w.request_id", "_w.ts", "_w.line_count")
-        )
-        latest.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        latest = cached_batch(latest_carts(judged.where(F.col("reason").isNull())))
+        if latest is not None:
+            numbers = latest.select(bucket_of("session_id", buckets).alias("bucket")).distinct().collect()
+            before = [held[row.bucket] for row in numbers if row.bucket in held]
+            merged = latest
+            if before:
+                merged = latest_carts(latest.unionByName(spark.read.schema(CART_STATE_SCHEMA).parquet(*before)))
+            written = write_in_buckets(merged, "session_id", f"{out}/batch={batch_id}", buckets)
+            list_buckets(spark, out, batch_id, held | written)
+            latest.unpersist()
         df.unpersist()
 
     return write
@@ -251,11 +281,11 @@ def start_cart_state(spark: SparkSession, pattern: str, shop_sessions: DataFrame
 
 
 def read_cart_state(spark: SparkSession, out: str) -> DataFrame:
-    """Latest accepted cart per trip over all batches: a late sync never wins over a newer one."""
-    batches = read_batches(spark, out, CART_STATE_SCHEMA)
-    return batches.groupBy("session_id").agg(
-        F.max_by(F.struct("request_id", "ts", "line_count"), F.struct("ts", "request_id")).alias("_w")
-    ).select("session_id", "_w.request_id", "_w.ts", "_w.line_count")
+    """Latest accepted cart per trip: a late sync never wins over a newer one.  Reads one row per trip, however many batches there were."""
+    _, held = newest_buckets(spark, out)
+    if not held:
+        return spark.createDataFrame([], CART_STATE_SCHEMA)
+    return spark.read.schema(CART_STATE_SCHEMA).parquet(*held.values())
 
 
 # --------------------------------------------------------- weight alerts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scanlane.operators.reports import dashboard_snapshot, live_sessions, product_movement
 from scanlane.sources.export import trip_documents
 from scanlane.sources.store import load_store
-from scanlane.sources.versions import manifest, publish_store_version, read_version, write_once
+from scanlane.sources.versions import manifest, merge_appended, publish_store_version, read_table_at, read_version, write_once
 
 from .conftest import assert_same_rows
 from .tiny import AS_OF, build_store
@@ -86,3 +86,15 @@ def test_appended_rows_are_written_alone_and_read_with_the_base(spark, data_dir,
     back = read_version(spark, root, "v2")
     assert back.payments.count() == store.payments.count() + 3
     assert_same_rows(back.payments.collect(), store.payments.unionByName(new).collect())
+
+
+def test_appended_folders_stay_few(spark, sf001, tmp_path):
+    stored = load_store(spark, sf001).alerts.limit(1).persist()
+    location, counts = "", []
+    for i in range(30):
+        folder = f"{tmp_path}/{i}"
+        stored.withColumn("id", F.lit(i).cast("bigint")).write.parquet(folder)
+        location = merge_appended(spark, f"{location},{folder}" if i else folder, "alerts", f"{folder}-merged", most=3)
+        counts.append(len(location.split(",")))
+    assert max(counts) <= 8
+    assert sorted(r.id for r in read_table_at(spark, location, "alerts").collect()) == list(range(30))

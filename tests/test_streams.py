@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scanlane.operators import changes, reports, validation
 from scanlane.plans import streams
 from scanlane.schemas import API_REQUESTS
+from scanlane.sources.buckets import newest_buckets
 from scanlane.sources.lake import lake_path
 from scanlane.sources.requests import ingest_request_log, read_api_requests
 from scanlane.sources.store import load_store
@@ -59,7 +60,9 @@ def test_ingest_stream_equals_batch(spark, data_dir, log_parts, tmp_path):
     assert_same_rows(got.collect(), expected.collect())
 
 
-def test_weight_alerts_and_cart_state_equal_batch(spark, data_dir, log_parts, tmp_path):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)], ids=["in time", "days late"])
+def test_weight_alerts_and_cart_state_equal_batch(spark, data_dir, log_parts, tmp_path, order):
+    log_parts = [log_parts[i] for i in order]
     folder = tmp_path / "log"
     folder.mkdir()
     write_parts(folder, [(0, log_parts[0]), (1, log_parts[1])])
@@ -100,6 +103,24 @@ def test_weight_alerts_and_cart_state_equal_batch(spark, data_dir, log_parts, tm
     assert_same_rows(S.read_cart_state(spark, state_out).collect(), latest.collect())
 
 
+def test_a_cart_batch_rewrites_only_its_buckets(spark, data_dir, log_parts, tmp_path):
+    store = load_store(spark, f"{data_dir}/sf0.001")
+    out = str(tmp_path)
+    sink = S.cart_state_sink(store.shop_sessions, store.products, out)
+    log = read_api_requests(spark, f"{data_dir}/sf0.001")
+    sink(log, 0)
+    _, first = newest_buckets(spark, out)
+    carts = S.read_cart_state(spark, out).collect()
+    newest = max(carts, key=lambda r: (r.ts, r.request_id))
+    again = log.where(F.col("request_id") == newest.request_id).withColumn("request_id", F.lit(10**9).cast("bigint"))
+    for _ in range(2):  # the second call is a batch that is replayed after a failure
+        sink(again, 1)
+        number, then = newest_buckets(spark, out)
+        assert number == 1 and sum(then[b] != first[b] for b in first) == 1
+    expected = [r if r != newest else (r.session_id, 10**9, r.ts, r.line_count) for r in carts]
+    assert_same_rows(S.read_cart_state(spark, out).collect(), expected)
+
+
 def test_daily_revenue_stream_equals_batch(spark, data_dir, tmp_path):
     payments = pq.read_table(f"{data_dir}/sf0.01/payments.parquet")
     folder = tmp_path / "payments"
