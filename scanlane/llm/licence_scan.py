@@ -1,15 +1,18 @@
 """Name the licence families that documents state, by a trained paragraph classifier.
 
-Every line is a paragraph.  A logistic regression over its word n-grams (one to
-three words that occur in a notice) names its licence family, or none.  Its confidence is
-calibrated on held-out paragraphs, and a named family counts only if the
-paragraph also shares enough of its words, in order, with a notice of that family.
+Wrapped lines are joined into paragraphs, and of a paragraph only the stretches around words
+such as "licensed" or "permission" are judged.  A logistic regression over a stretch's word n-grams (one to three
+words) names its licence family, an ``unknown`` licence, or none.  Its confidence is calibrated on
+held-out paragraphs.  A named family counts only if the stretch also holds enough of what sets one of that family's notices
+apart from others; else the licence is unknown.
 """
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,61 +22,69 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 FOUND = "array<struct<line:bigint,family:string,probability:double,overlap:double>>"
+UNKNOWN, NONE = "unknown", "none"
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
-UNKNOWN = "unknown"
-
-#: Phrases that public licences ask authors to use, by family.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "This project is licensed under the MIT License, see the LICENSE file for details.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
-    ],
-    "BSD": [
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Released under the BSD 3-Clause License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ],
-    "GPL": [
-        "Released under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "Licensed under the GPL v2 or later.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
-    "LGPL": [
-        "Released under the GNU Lesser General Public License, version 2.1.",
-        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
-        "SPDX-License-Identifier: LGPL-2.1-or-later",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Released under the Mozilla Public License 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-    ],
-    "CC-BY": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-        "Licensed under CC BY 4.0.",
-        "Licensed under CC BY-SA 4.0.",
-    ],
-    "CC-BY-NC": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-    ],
-    "CC0": [
-        "To the extent possible under law, the author has waived all copyright and related rights to this work.",
-        "Released into the public domain under CC0 1.0 Universal.",
-    ],
+_CUE = re.compile(r"licen[cs]|spdx|permission|permitted|redistribut|public domain|waive|unlicen", re.IGNORECASE)
+_AROUND = 12  # words judged before and after a cue
+#: Comment signs before a line's text.
+_MARGIN = re.compile(r"^[\s#*/;%>|-]*")
+_ENDS = re.compile(r"[.!?:]\W*$")
+#: Stands for every word that occurs in no notice.
+_OTHER = "*"
+
+#: Names of each licence family, as notices give them.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License", "MIT"],
+    "BSD": ["BSD 3-Clause License", "BSD 2-Clause License", "BSD License", "BSD-3-Clause", "BSD-2-Clause", "BSD-style license"],
+    "ISC": ["ISC License", "ISC"],
+    "Zlib": ["zlib License", "zlib/libpng License", "Zlib"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License", "BSL-1.0"],
+    "GPL": ["GNU General Public License, version 3", "GNU General Public License v2.0", "GNU GPL", "GPL v2", "GPLv3", "GPL-3.0-or-later", "GPL-2.0-only"],
+    "LGPL": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License", "LGPL", "LGPLv3", "LGPL-2.1-or-later"],
+    "AGPL": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "AGPL", "AGPLv3", "AGPL-3.0-only"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL-2.0", "MPL 2.0"],
+    "EPL": ["Eclipse Public License 2.0", "Eclipse Public License v1.0", "EPL-2.0", "EPL-1.0"],
+    "EUPL": ["European Union Public Licence 1.2", "European Union Public License", "EUPL-1.2", "EUPL"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License", "Artistic-2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License", "OFL-1.1"],
+    "Unlicense": ["Unlicense", "The Unlicense"],
+    "WTFPL": ["WTFPL", "Do What The Fuck You Want To Public License"],
+    "CC0": ["CC0 1.0 Universal", "CC0-1.0", "CC0", "Creative Commons Zero"],
+    "CC-BY": ["Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License", "CC BY 4.0", "CC-BY-3.0", "CC BY"],
+    "CC-BY-SA": ["Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC-BY-SA-3.0"],
+    "CC-BY-NC": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "CC-BY-NC-4.0"],
+}
+#: Sentences of licence texts and notices that tell the family without its name.
+SENTENCES = {
+    "Apache-2.0": ["you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"],
+    "BSL-1.0": ["to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
+    "GPL": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "LGPL": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "AGPL": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
+#: How notices state a licence by name.
+FRAMES = [
+    "{}", "License: {}", "Licence: {}", "SPDX-License-Identifier: {}", "Licensed under the {}.", "Licensed under {}.", "Released under the {}.",
+    "This work is licensed under the {}.", "This work is licensed under a {}.", "This project is licensed under the terms of the {}, see the LICENSE file for details.",
+    "Distributed under the {}.", "Text is available under the {}.", "Use of this source code is governed by a {} that can be found in the LICENSE file.",
+    "made available under the terms of the {}", "license = \"{}\"",
+]
+#: Ordinary phrases with the same words.
+HARMLESS = [
+    "a driving licence", "his licence to drive", "the license plate of the car", "poetic licence", "a licensed pilot", "the licence fee", "without permission",
+    "asked for permission to leave", "with the permission of the author", "permission denied", "permission to enter the building", "is not permitted here",
+    "smoking is permitted", "he waived his right", "waived the fee", "lost her license", "the license expired", "a fishing license", "licensed under",
+    "redistribution of income", "redistribute the wealth", "check file permissions", "the pub has a licence", "license agreement talks", "the licence of a poet, free of charge",
+]
 
 
 def _words(text: str) -> list[str]:
@@ -81,80 +92,80 @@ def _words(text: str) -> list[str]:
 
 
 def _grams(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
+    grams = {tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
+    return {gram for gram in grams if set(gram) != {_OTHER}}
+
+
+def _templates(family: str) -> list[list[str]]:
+    """A family's names, and its sentences in overlapping parts of up to twelve words."""
+    found = [_words(name) for name in NAMES[family]]
+    for words in map(_words, SENTENCES.get(family, [])):
+        found += [words[at : at + 12] for at in range(0, max(1, len(words) - 8), 4)]
+    return found
 
 
-def example_paragraphs(notices: dict[str, list[str]], per_family: int = 250, seed: int = 0) -> list[tuple[list[str], str]]:
-    """Training paragraphs made up from the notices: cut, with other words around or lost words.
+def example_paragraphs(per_family: int = 120, seed: int = 0) -> list[tuple[list[str], str]]:
+    """Training paragraphs made up from names, sentences and frames, with other words around them.
 
-    Unknown ones are scraps too short to name a licence, and shuffled notice words.
+    Unknown licences have made-up names, partly of words that other names use.
     """
     draw = random.Random(seed)
-    every = [_words(text) for texts in notices.values() for text in texts]
-    pool = [word for words in every for word in words]
+    parts = sorted({word for names in NAMES.values() for name in names for word in _words(name)} - {"mit", "isc", "zlib", "wtfpl", "unlicense"})
+    plain = sorted({word for frame in FRAMES for word in _words(frame)} - {"license", "licence", "licensed"})
+
+    def around(words: list[str]) -> list[str]:
+        before, after = ([draw.choice([_OTHER, _OTHER, draw.choice(plain)]) for _ in range(draw.randint(0, _AROUND))] for _ in range(2))
+        return before + words + after if draw.random() < 0.7 else words
+
     found = []
-    for family, texts in notices.items():
+    for family, names in NAMES.items():
         for _ in range(per_family):
-            words = _words(draw.choice(texts))
-            if len(words) > 12 and draw.random() < 0.5:
-                first = draw.randint(0, len(words) - 10)
-                words = words[first : first + draw.randint(9, 14)]
-            words = [w for w in words if draw.random() > 0.04]
-            found.append((["x"] * draw.randint(0, 3) + words + ["x"] * draw.randint(0, 6), family))
-    for _ in range(4 * per_family):
-        words = draw.sample(pool, draw.randint(0, 12))
-        for _ in range(draw.randint(0, 2)):
-            scrap = draw.choice(every)
-            first = draw.randint(0, len(scrap) - 2)
-            words += ["x", *scrap[first : first + 2]]
-        found.append((words, UNKNOWN))
+            if family in SENTENCES and draw.random() < 0.4:
+                words = _words(draw.choice(SENTENCES[family]))
+                first = draw.randint(0, max(0, len(words) - 12))
+                words = words[first : first + draw.randint(12, 30)]
+            else:
+                words = _words(draw.choice(FRAMES).format(draw.choice(names)))
+            found.append((around(words), family))
+    for _ in range(6 * per_family):
+        name = [_OTHER] * draw.randint(1, 3) + draw.choice([[], [draw.choice(parts)], ["public"], ["general", "public"], ["software"], ["community"]])
+        name += draw.choice([["license"], ["licence"], ["license", draw.choice(["1.0", "2.0", "3.0", "version"])]])
+        found.append((around(_words(draw.choice(FRAMES[1:]).format("0")[:-1].replace("0", "")) + name), UNKNOWN))
+        found.append((around(_words(draw.choice(HARMLESS))), NONE))
     draw.shuffle(found)
     return found
 
 
 @dataclass
 class Licences:
-    """The fitted classifier: n-gram numbers, their weights by family, and what a paragraph must reach."""
+    """The fitted classifier: known words, n-gram numbers, their weights by family, and what a paragraph must reach."""
 
     families: list[str]
+    words: frozenset[str]
     numbers: dict[tuple[str, ...], int]
     weights: np.ndarray
     bias: np.ndarray
     heat: float
-    notices: dict[str, list[set[tuple[str, ...]]]]
+    templates: dict[str, list[dict[tuple[str, ...], float]]]
     least_probability: float
     least_overlap: float
 
-    def known_grams(self, words: list[str]) -> set[tuple[str, ...]]:
-        """N-grams of the runs of words that occur in notices; others can't be features."""
-        found, run = set(), []
-        for word in [*words, ""]:
-            if (word,) in self.numbers:
-                run.append(word)
-            elif run:
-                found |= _grams(run)
-                run = []
-        return found
-
-    def overlap(self, words: list[str], family: str) -> float:
-        """Largest share of a notice's word pairs in the paragraph, or of the paragraph's in a notice."""
-        own = set(zip(words, words[1:], strict=False))
-        shared = [(len(own & pairs), min(len(own), len(pairs))) for pairs in self.notices[family]]
-        return max((n / of for n, of in shared if of >= 2), default=0.0)
-
-    def judge(self, paragraph: str) -> tuple[str, float, float] | None:
+    def overlap(self, grams: set[tuple[str, ...]], family: str) -> float:
+        """Largest share of a template in the paragraph; words that many families use count little."""
+        shares = (sum(w for gram, w in own.items() if gram in grams) / sum(own.values()) for own in self.templates[family])
+        return max(shares, default=0.0)
+
+    def judge(self, words: list[str]) -> tuple[str, float, float] | None:
         """Family, probability and overlap of a paragraph that states a licence, else None."""
-        words = _words(paragraph)
-        known = [self.numbers[g] for g in self.known_grams(words) if g in self.numbers]
-        if not known:
-            return None
+        grams = _grams([word if word in self.words else _OTHER for word in words])
+        known = [self.numbers[gram] for gram in grams if gram in self.numbers]
         chances = _softmax((self.bias + self.weights[known].sum(axis=0))[None] / self.heat)[0]
-        best = int(chances.argmax())
+        best = int(chances[:-2].argmax())
         family, chance = self.families[best], float(chances[best])
-        if family == UNKNOWN or chance < self.least_probability:
-            return None
-        overlap = self.overlap(words, family)
-        return (family, chance, overlap) if overlap >= self.least_overlap else None
+        if chance >= self.least_probability and (overlap := self.overlap(grams, family)) >= self.least_overlap:
+            return family, chance, overlap
+        stated = 1 - float(chances[-1])
+        return (UNKNOWN, stated, 0.0) if stated >= self.least_probability else None
 
 
 def _softmax(margins: np.ndarray) -> np.ndarray:
@@ -162,38 +173,92 @@ def _softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def train(
-    notices: dict[str, list[str]] = NOTICES, least_probability: float = 0.7, least_overlap: float = 0.5, steps: int = 200, seed: int = 0
-) -> Licences:
-    """Fit the classifier on examples made from ``notices``; a fifth of them calibrates its confidence."""
-    examples = example_paragraphs(notices, seed=seed)
-    families = [*notices, UNKNOWN]
-    numbers = {g: i for i, g in enumerate(sorted({g for texts in notices.values() for text in texts for g in _grams(_words(text))}))}
-    rows = np.zeros((len(examples), len(numbers)), np.float32)
-    for row, (words, _) in enumerate(examples):
-        rows[row, [numbers[g] for g in _grams(words) if g in numbers]] = 1
+def _weighted_templates() -> dict[str, list[dict[tuple[str, ...], float]]]:
+    """Each template's words and word pairs, weighted by how few families use them."""
+    own = {family: [{g for g in _grams(words) if len(g) < 3} for words in _templates(family)] for family in NAMES}
+    users = Counter(gram for sets in own.values() for gram in set().union(*sets))
+    return {family: [{gram: math.log(len(own) / users[gram]) for gram in grams} for grams in sets] for family, sets in own.items()}
+
+
+def train(least_probability: float = 0.6, least_overlap: float = 0.6, least_count: int = 4, steps: int = 150, seed: int = 0) -> Licences:
+    """Fit the classifier on made-up examples; a fifth of them calibrates its confidence."""
+    examples = example_paragraphs(seed=seed)
+    families = [*NAMES, UNKNOWN, NONE]
+    counts = Counter(gram for words, _ in examples for gram in _grams(words))
+    numbers = {gram: i for i, gram in enumerate(sorted(gram for gram, n in counts.items() if n >= least_count))}
+    own = [[numbers[gram] for gram in _grams(words) if gram in numbers] for words, _ in examples]
+    rows, columns = np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate(own).astype(np.int64)
     truth = np.array([families.index(family) for _, family in examples])
     aim = np.eye(len(families), dtype=np.float32)[truth]
     held = len(examples) // 5
+    fitted = rows >= held
+    by_gram = np.argsort(columns[fitted], kind="stable")
+    examples_of, grams_of = rows[fitted][by_gram], columns[fitted][by_gram]
+    present, first_of_gram = np.unique(grams_of, return_index=True)
+    first_of_row = np.searchsorted(rows, np.arange(len(own)))
     weights, bias = np.zeros((len(numbers), len(families)), np.float32), np.zeros(len(families), np.float32)
+    squares = np.full_like(weights, 1e-8)
     for _ in range(steps):
-        error = (_softmax(rows[held:] @ weights + bias) - aim[held:]) / (len(examples) - held)
-        weights -= 2.0 * (rows[held:].T @ error + 1e-4 * weights)
-        bias -= 2.0 * error.sum(axis=0)
-    margins = rows[:held] @ weights + bias
+        error = _softmax(np.add.reduceat(weights[columns], first_of_row) + bias) - aim
+        error[:held] = 0
+        slope = 1e-4 * weights
+        slope[present] += np.add.reduceat(error[examples_of], first_of_gram) / (len(own) - held)
+        squares += slope**2
+        weights -= 0.2 * slope / np.sqrt(squares)
+        bias -= error.sum(axis=0) / (len(own) - held)
+    margins = (np.add.reduceat(weights[columns], first_of_row) + bias)[:held]
     loss = {heat: -np.log(_softmax(margins / heat)[np.arange(held), truth[:held]] + 1e-12).mean() for heat in np.geomspace(0.2, 5, 33)}
-    pairs = {f: [set(zip(w, w[1:], strict=False)) for w in map(_words, texts)] for f, texts in notices.items()}
-    return Licences(families, numbers, weights, bias, min(loss, key=loss.get), pairs, least_probability, least_overlap)
+    words = frozenset(word for gram in numbers for word in gram) - {_OTHER}
+    return Licences(families, words, numbers, weights, bias, min(loss, key=loss.get), _weighted_templates(), least_probability, least_overlap)
+
+
+def paragraphs(text: str) -> Iterator[tuple[int, str]]:
+    """First line's number and text of each paragraph: lines up to one that ends a sentence, or to an empty one."""
+    first, own = 0, []
+    for number, line in enumerate(text.split("\n")):
+        line = line[_MARGIN.match(line).end() :]
+        if own and not line:
+            yield first, "\n".join(own)
+            own = []
+        if line:
+            first = first if own else number
+            own.append(line)
+            if _ENDS.search(line[-8:]):
+                yield first, "\n".join(own)
+                own = []
+    if own:
+        yield first, "\n".join(own)
+
+
+def stretches(paragraph: str) -> Iterator[tuple[int, list[str]]]:
+    """Lines before, and words, of each part of a paragraph that lies around cues."""
+    spans: list[list[int]] = []
+    words = [match.span() for match in _WORD.finditer(paragraph.lower())]
+    starts = [first for first, _ in words]
+    cues = np.searchsorted(starts, [match.start() for match in _CUE.finditer(paragraph)], side="right") - 1
+    for cue in cues.tolist():
+        if spans and cue - spans[-1][1] <= _AROUND:
+            spans[-1][1] = cue
+        else:
+            spans.append([cue, cue])
+    for first, last in spans:
+        own = words[max(0, first - _AROUND) : last + _AROUND + 1]
+        yield paragraph.count("\n", 0, own[0][0]), [paragraph[a:b].lower() for a, b in own]
 
 
 def scan(text: str, licences: Licences) -> list[dict]:
-    """Every line that states a licence: its number from 0, family, probability and overlap."""
-    judged = ((line, licences.judge(paragraph)) for line, paragraph in enumerate(text.split("\n")))
-    return [{"line": line, "family": x[0], "probability": x[1], "overlap": x[2]} for line, x in judged if x]
+    """Every licence statement: the number of its first line from 0, family, probability and overlap."""
+    if not _CUE.search(text):
+        return []
+    near = ((line + skipped, licences.judge(words)) for line, own in paragraphs(text) if _CUE.search(own) for skipped, words in stretches(own))
+    return [{"line": line, "family": x[0], "probability": x[1], "overlap": x[2]} for line, x in near if x]
 
 
 def find_licences(text: Column, licences: Licences) -> Column:
-    """Licence statements in each text.  Null and empty texts have none."""
+    """Licence statements in each text, read whole however long; one of no known family is ``unknown``.
+
+    Null and empty texts have none.  Rows are judged one by one, so repeated rows get equal results, and an empty table gives none.
+    """
     shared = SparkSession.active().sparkContext.broadcast(licences)
 
     @F.arrow_udf(FOUND)
