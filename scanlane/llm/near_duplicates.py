@@ -10,7 +10,8 @@ documents whose sets have at least the wanted Jaccard similarity:
    others share a band with each near copy, but for the stated ``miss`` rate.
 3. Each band key is led by its most connected document, mostly the original
    that others were copied from, so the key's documents meet in the leader's group.
-4. Within a group, sketches are compared by counting equal bits, corrected for
+4. Within a group, only documents that share one of their rarest shingles can be
+   similar enough.  Their sketches are compared by counting equal bits, corrected for
    chance, and promising pairs are confirmed on the full sets.  Documents that are already
    connected are not compared again, and only links that connect something
    new leave the task, never all pairs of a group.
@@ -22,6 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -84,11 +86,10 @@ def signatures(documents: DataFrame, like: Similarity, doc_id: str = "doc_id", t
                 keys = mix(keys + low[:, row::rows] + np.arange(n_bands, dtype=np.uint64))
             bits = [np.packbits((low >> np.uint32(k) & np.uint32(1)).astype(np.uint8), axis=1) for k in range(planes)]
             filled = [len(x) > 0 for x in own]
-            whole = [int(x.sum()) ^ len(x) if len(x) else 0 for x in own]
             columns = [
                 batch.column(0),
                 pa.array([len(x) for x in own], pa.int64()),
-                pa.array(np.array(whole, np.uint64).view(np.int64), mask=~np.array(filled, bool)),
+                pa.array([blake2b(x, digest_size=16).digest() if len(x) else None for x in own], pa.binary()),
                 pa.array([k.view(np.int64) if f else None for k, f in zip(keys, filled, strict=True)], pa.list_(pa.int64())),
                 pa.array([b.tobytes() if f else None for b, f in zip(np.hstack(bits), filled, strict=True)], pa.binary()),
             ]
@@ -97,7 +98,7 @@ def signatures(documents: DataFrame, like: Similarity, doc_id: str = "doc_id", t
     return (
         documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
         .where("doc_id IS NOT NULL")
-        .mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_hash bigint, bands array<bigint>, sketch binary")
+        .mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_hash binary, bands array<bigint>, sketch binary")
     )
 
 
@@ -128,6 +129,34 @@ def _meetings(signed: DataFrame, like: Similarity) -> DataFrame:
     )
 
 
+def _rare_sharers(shingles: np.ndarray, first: np.ndarray, percent: int):
+    """A function from a document's number to those that may be similar enough, or None where that is no fewer than all.
+
+    Documents so similar share one of their rarest shingles, if of each document's n as many are taken as
+    a similar one may lack, and one more.
+    """
+    sizes = np.diff(first)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    count = np.bincount(shingles)
+    order = np.lexsort((shingles, count[shingles], doc))
+    place = np.arange(len(shingles)) - first[doc]
+    taken = place < (sizes - -(-percent * sizes // 100) + 1)[doc]
+    rare, owner = shingles[order][taken], doc[taken]
+    begins = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sizes)))])
+    by_shingle = np.argsort(rare, kind="stable")
+    sharers = owner[by_shingle]
+    ends = np.cumsum(np.bincount(rare, minlength=len(count)))
+
+    def sharing(i: int) -> np.ndarray | None:
+        own = rare[begins[i] : begins[i + 1]]
+        spans = [(ends[x - 1] if x else 0, ends[x]) for x in own]
+        if sum(b - a for a, b in spans) >= len(sizes):
+            return None
+        return np.unique(np.concatenate([sharers[a:b] for a, b in spans]))
+
+    return sharing
+
+
 def _links_of_group(like: Similarity):
     """A function that returns the links that connect one group's documents."""
     n_minima, planes = like.bands * like.band_rows, like.low_bits
@@ -147,11 +176,15 @@ def _links_of_group(like: Similarity):
         values, shingles = np.unique(np.concatenate(own), return_inverse=True)
         bits = np.array([np.frombuffer(x, np.uint8) for x in group["sketch"].to_pylist()])[order]
         bits = bits.reshape(len(ids), planes, -1)
+        sharing = _rare_sharers(shingles, first, like.percent)
         component, marked, found = np.arange(len(ids)), np.zeros(len(values), bool), []
 
         def connect(i: int) -> None:
             """Link document i with its near copies in other components."""
-            others = np.flatnonzero(component != component[i])
+            others = sharing(i)
+            others = np.flatnonzero(component != component[i]) if others is None else others[component[others] != component[i]]
+            fits = 100 * np.minimum(sizes[others], sizes[i]) >= like.percent * np.maximum(sizes[others], sizes[i])
+            others = others[fits]
             differ = np.bitwise_or.reduce(bits[others] ^ bits[i], axis=1)
             unequal = np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
             others = others[(1 - unequal / n_minima - by_chance) / (1 - by_chance) >= least]

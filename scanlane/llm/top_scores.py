@@ -4,12 +4,15 @@ Every query is scored against every vector in blocks, as integer matrices.  The
 first pass counts scores in coarse bins and so locates the bin that holds each
 query's k-th highest score; further passes count within that bin, until it is one
 value wide.  A last pass returns the vectors that reach this value, and ties go to smaller ids.
+
+Queries are sent to the vectors in blocks of bounded size, one after another, so the vectors stay where they are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -97,14 +100,38 @@ def _highest(k: int):
     return highest
 
 
+def _answers(vectors: DataFrame, state: DataFrame, k: int, passes: int) -> DataFrame:
+    """The k best vectors for each query of one block; ``state`` has a query's vector, the low end of its bins and how many are needed."""
+    width = _BINS ** (passes - 1)
+
+    def meetings() -> DataFrame:
+        query = F.struct("vec_id", "vector", "low", F.lit(width).cast("bigint").alias("width"), "needed")
+        together = state.groupBy("size").agg(F.collect_list(query).alias("queries"))
+        return vectors.join(F.broadcast(together), "size").select("ids", "vectors", "queries")
+
+    for _ in range(passes):
+        counts = meetings().mapInArrow(_histograms, "vec_id bigint, bin bigint, n bigint").groupBy("vec_id", "bin").agg(F.sum("n").alias("n"))
+        down = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
+        upto = counts.select("vec_id", "bin", "n", F.sum("n").over(down).alias("upto"), F.sum("n").over(Window.partitionBy("vec_id")).alias("held"))
+        reached = upto.join(state.select("vec_id", "needed"), "vec_id").withColumn("needed", F.least("needed", "held"))
+        found = reached.where("upto >= needed AND upto - n < needed").select("vec_id", "bin", (F.col("needed") - F.col("upto") + F.col("n")).alias("left"))
+        low = (F.col("low") + F.col("bin") * width).alias("low")
+        state = materialize(state.join(found, "vec_id").select("vec_id", "vector", "size", low, F.col("left").alias("needed")))
+        width = max(1, width // _BINS)
+    best = meetings().mapInArrow(_highest(k), "query_id bigint, vec_id bigint, score bigint")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block: int = 2048) -> DataFrame:
     """query_id, rank from 1, vec_id and score: the k vectors with the highest inner product to each query.
 
     Both tables have vec_id and an integer ``vector`` (see ``quantized``).  Vectors with the
     query's own id don't count, and only vectors of the query's length do.  Fewer than k are
-    returned if there are no more.  A repeated query id is answered once.
+    returned if there are no more.  A repeated query id is answered once.  About ``query_block`` queries
+    are broadcast at a time.
     """
-    blocks = materialize(vectors.select("vec_id", "vector").mapInArrow(_packed, "size int, ids binary, vectors binary"))
+    packed = materialize(vectors.select("vec_id", "vector").mapInArrow(_packed, "size int, ids binary, vectors binary"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     longest = vectors.agg(F.coalesce(F.max(length), F.lit(0.0))).first()[0]
     queries = queries.dropDuplicates(["vec_id"]).withColumn("length", length)
@@ -113,7 +140,6 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block:
     bound = math.ceil(longest * most * (1 + 1e-9)) + 1
     passes = max(1, math.ceil(math.log(2 * bound + 1, _BINS)))
     n_blocks = max(1, math.ceil(count / query_block))
-    width = _BINS ** (passes - 1)
     state = materialize(
         queries.select(
             "vec_id",
@@ -122,27 +148,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block:
             F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block"),
             F.lit(-bound).cast("bigint").alias("low"),
             F.lit(k).cast("bigint").alias("needed"),
-        )
+        ).repartition("block")
     )
-    of_all_blocks = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-
-    def meetings() -> DataFrame:
-        query = F.struct("vec_id", "vector", "low", F.lit(width).cast("bigint").alias("width"), "needed")
-        together = state.groupBy("size", "block").agg(F.collect_list(query).alias("queries"))
-        return of_all_blocks.join(together, ["size", "block"]).select("ids", "vectors", "queries")
-
-    for _ in range(passes):
-        counts = meetings().mapInArrow(_histograms, "vec_id bigint, bin bigint, n bigint").groupBy("vec_id", "bin").agg(F.sum("n").alias("n"))
-        down = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
-        upto = counts.select("vec_id", "bin", "n", F.sum("n").over(down).alias("upto"), F.sum("n").over(Window.partitionBy("vec_id")).alias("held"))
-        reached = upto.join(state.select("vec_id", "needed"), "vec_id").withColumn("needed", F.least("needed", "held"))
-        found = reached.where("upto >= needed AND upto - n < needed").select("vec_id", "bin", (F.col("needed") - F.col("upto") + F.col("n")).alias("left"))
-        state = materialize(
-            state.join(found, "vec_id").select(
-                "vec_id", "vector", "size", "block", (F.col("low") + F.col("bin") * width).alias("low"), F.col("left").alias("needed")
-            )
-        )
-        width = max(1, width // _BINS)
-    best = meetings().mapInArrow(_highest(k), "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    answers = (_answers(packed, state.where(F.col("block") == block).drop("block"), k, passes) for block in range(n_blocks))
+    return next(answers) if n_blocks == 1 else reduce(DataFrame.unionByName, map(materialize, answers))
