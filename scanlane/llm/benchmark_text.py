@@ -113,13 +113,13 @@ def _item_blocks(benchmark: DataFrame, most_chars: int) -> Iterator[list[tuple[s
 
 
 def find_benchmark_text(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, most_chars: int = 8_000_000, found: str = "found"
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, most_chars: int = 2_000_000, found: str = "found"
 ) -> DataFrame:
     """Add a struct ``found`` to each document: n_words, spans of words in benchmark passages, and the items' ids.
 
     Letters A-Z are folded, and words are runs of ASCII letters, digits and anything beyond ASCII.
     ``benchmark`` has item_id and text.  It is sent to all tasks in blocks of at most
-    ``most_chars`` characters (or one longer item), with one pass over the documents for each.
+    ``most_chars`` characters (or one longer item), with one pass over the documents for each; the search tables take about 130 bytes a character in every Python worker.
     Null and empty texts have no words.  Items without an id are searched but not listed.  Rows are judged one by one, so repeated
     rows each get their result; other columns stay, but one named as ``found`` is replaced.
     """

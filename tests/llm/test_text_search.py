@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -115,6 +116,18 @@ def test_near_copies(spark, like):
     assert sum(not kept for _, _, kept in wanted.values()) > 50
 
 
+def test_short_notices_with_a_common_phrase(spark):
+    """Notices that share most words, but only some of them enough."""
+    draw = random.Random(5)
+    phrase = " ".join(f"common{i}" for i in range(30))
+    texts = [f"{phrase} " + " ".join(f"own{draw.randrange(900)}" for _ in range(draw.randint(3, 9))) for _ in range(150)]
+    texts += [text + " end" * draw.randint(1, 2) for text in texts[:40]]
+    like = Similarity(3, 85)
+    wanted = plain_groups(list(enumerate(texts)), 3, 85)
+    assert {row.doc_id: tuple(row)[1:] for row in near_duplicates(documents(spark, list(enumerate(texts))), like).collect()} == wanted
+    assert 30 < sum(not kept for _, _, kept in wanted.values()) < 150
+
+
 def test_empty_tables(spark):
     none = documents(spark, [(1, "a b c")]).where("doc_id = 2")
     benchmark = none.select(F.col("doc_id").alias("item_id"), "text")
