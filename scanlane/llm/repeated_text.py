@@ -1,13 +1,16 @@
-"""Remove passages that occur earlier in the corpus.
+"""Remove passages that occur earlier in the corpus, by suffix trees split over tasks.
 
-A passage counts from ``window`` words on.  Every window starts one suffix of
-its document's words.  Suffixes are grouped by a short prefix: the run of
+A passage counts from ``window`` words on, so the trees are cut at that depth: every
+window stands for the suffix of its document's words that starts with it.  Suffixes are grouped by a prefix: the run of
 ``prefix`` words with the smallest hash among those that the window holds, so
-that neighbouring windows mostly share a group and travel as one row.  Within a group, windows with equal
-words are one inner node of the suffix tree; all of its leaves but the
+that neighbouring windows mostly share a group and travel as one row.  A phrase may be common in ever
+different surroundings.  Prefixes that lead to more windows than a task should hold are lengthened, step by step and at most to
+the whole window, so every group's subtree fits in memory.  Within a group, windows with equal
+words are one inner node at the cut; all of its leaves but the
 earliest are repeats.  Neighbouring repeats join into maximal repeated spans.
 
-Groups are streamed in sorted order, never held.  Before the shuffle, each batch of
+Nodes are told apart by hashes, 112 bits with the prefix's, and not by stored words.
+Groups are streamed in sorted order; only their distinct windows are held.  Before the shuffle, each batch of
 documents keeps only the first of its own equal windows, so a passage that a third
 of all documents share reaches its group once per batch.
 """
@@ -29,6 +32,8 @@ _PRINT = 6  # bytes kept of a window's hash; its prefix hash adds eight more
 _SPAN = "prefix bigint, doc_id bigint, start bigint, windows bigint, prints binary"
 _BATCH_WORDS = 2_000_000
 _GROUPS = 1 << 16
+#: Prefixes are counted in 2**16 slots first, and those of crowded slots again in 2**24.
+_SLOT_BITS = (16, 24)
 
 
 def _least_of(values: np.ndarray, size: int) -> np.ndarray:
@@ -41,6 +46,77 @@ def _least_of(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
+class Prefixes:
+    """How long the prefix of each window is; it depends on the window's words alone."""
+
+    def __init__(self, window: int, prefix: int, crowded: tuple[np.ndarray, ...] = ()):
+        self.window = window
+        self.lengths = [prefix, (prefix + window + 1) // 2, window]
+        self.crowded = crowded  # for each length but the last, the slots whose prefixes are lengthened
+
+    def hashes(self, words: np.ndarray) -> np.ndarray:
+        """One number for the prefix of each window of a text."""
+        keys = self._least(words, self.lengths[0])
+        for length, slots in zip(self.lengths[1:], self.crowded, strict=False):
+            crowded = np.isin(slots_of(keys, _SLOT_BITS[-1]), slots)
+            if crowded.any():
+                keys = np.where(crowded, self._least(words, length), keys)
+        return keys
+
+    def _least(self, words: np.ndarray, length: int) -> np.ndarray:
+        return _least_of(run_hashes(words, length), self.window - length + 1)
+
+
+def slots_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys & np.uint64((1 << bits) - 1)).astype(np.int32)
+
+
+def _crowded_slots(texts: DataFrame, prefixes: Prefixes, most: int) -> np.ndarray:
+    """Slots of prefixes with more than ``most`` windows in the whole corpus."""
+    crowded = None
+    for bits in _SLOT_BITS:
+        counts = texts.select("text").mapInArrow(_slot_counts(prefixes, bits, crowded), "slot int, windows bigint")
+        above = counts.groupBy("slot").agg(F.sum("windows").alias("windows")).where(F.col("windows") > most)
+        crowded = np.sort(above.select("slot").toArrow().column(0).to_numpy())
+        if not len(crowded):
+            break
+    return crowded
+
+
+def _slot_counts(prefixes: Prefixes, bits: int, within: np.ndarray | None):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [], 0
+            for text in texts_of(batch.column(0)):
+                words = word_hashes(text)
+                if len(words) >= prefixes.window:
+                    keys = prefixes.hashes(words)
+                    found.append(keys if within is None else keys[np.isin(slots_of(keys, _SLOT_BITS[0]), within)])
+                    size += len(words)
+                if size >= _BATCH_WORDS:
+                    yield counted(found)
+                    found, size = [], 0
+            if found:
+                yield counted(found)
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        slots, windows = np.unique(slots_of(np.concatenate(found), bits), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(windows.astype(np.int64))], ["slot", "windows"])
+
+    return count
+
+
+def fitting_prefixes(texts: DataFrame, window: int, prefix: int, most: int) -> Prefixes:
+    """Lengthen prefixes until none leads to more than ``most`` windows, or is a whole window."""
+    prefixes = Prefixes(window, prefix)
+    while len(prefixes.crowded) < len(prefixes.lengths) - 1:
+        slots = _crowded_slots(texts, prefixes, most)
+        if not len(slots):
+            break
+        prefixes = Prefixes(window, prefix, (*prefixes.crowded, slots))
+    return prefixes
+
+
 def _later(windows: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Which windows have an equal one before them, at another place (a repeated row is the same place)."""
     _, first, of = np.unique(windows, return_index=True, return_inverse=True)
@@ -60,7 +136,7 @@ def _rows(prefix, doc_id, start, windows, prints: np.ndarray | None) -> pa.Recor
     return pa.RecordBatch.from_arrays([*columns, packed], ["prefix", "doc_id", "start", "windows", "prints"])
 
 
-def _suffix_groups(window: int, prefix: int):
+def _suffix_groups(prefixes: Prefixes):
     """Turn (doc_id, text) batches into spans of windows for their groups."""
 
     def spans(own: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +166,8 @@ def _suffix_groups(window: int, prefix: int):
             own, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
                 words = word_hashes(text)
-                if len(words) >= window:
-                    keys = _least_of(run_hashes(words, prefix), window - prefix + 1)
-                    own.append((doc_id, run_hashes(words, window), keys))
+                if len(words) >= prefixes.window:
+                    own.append((doc_id, run_hashes(words, prefixes.window), prefixes.hashes(words)))
                     size += len(words)
                 if size >= _BATCH_WORDS:
                     yield from spans(own)
@@ -143,11 +218,19 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _rows(prefix[lead], doc_id[lead], start[lead] + offset[at[opens]], np.diff(np.append(opens, len(at))), None)
 
 
-def repeated_spans(documents: DataFrame, window: int = 20, prefix: int = 8) -> DataFrame:
-    """doc_id, start and windows: runs of windows that occur earlier, in a smaller doc_id or further up."""
+def suffix_groups(texts: DataFrame, window: int = 20, prefix: int = 8, most_windows: int = 2_000_000) -> DataFrame:
+    """Spans of windows by the prefix that groups them; ``prints`` is null where a span is known to repeat."""
+    return texts.mapInArrow(_suffix_groups(fitting_prefixes(texts, window, prefix, most_windows)), _SPAN)
+
+
+def repeated_spans(documents: DataFrame, window: int = 20, prefix: int = 8, most_windows: int = 2_000_000) -> DataFrame:
+    """doc_id, start and windows: runs of windows that occur earlier, in a smaller doc_id or further up.
+
+    A task holds up to ``most_windows`` distinct windows at once, at about 100 bytes each.
+    """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     return (
-        texts.mapInArrow(_suffix_groups(window, prefix), _SPAN)
+        suffix_groups(texts, window, prefix, most_windows)
         .repartition("prefix")
         .sortWithinPartitions("prefix", "doc_id", "start")
         .mapInArrow(_repeats, _SPAN)
@@ -181,7 +264,7 @@ def _cut(window: int):
     return cut
 
 
-def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 20, most_windows: int = 2_000_000) -> DataFrame:
     """Documents without the words of windows that occur earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or further up in the same one.  Windows
@@ -190,7 +273,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     Rows without a doc_id are kept as they are and compared with nothing; rows
     that repeat a doc_id are the same document, and lose the same places.
     """
-    spans = repeated_spans(documents, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = repeated_spans(documents, window, most_windows=most_windows)
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     cut = _cut(window)(F.col("text"), F.col("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")

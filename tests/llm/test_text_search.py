@@ -76,14 +76,38 @@ def plain_without_repeats(rows, size=20):
     return kept
 
 
-def test_repeated_passages(spark, corpus):
-    left = repeated_text.remove_repeats(documents(spark, corpus))
+@pytest.mark.parametrize("most_windows", [2_000_000, 300, 1])
+def test_repeated_passages(spark, corpus, most_windows):
+    left = repeated_text.remove_repeats(documents(spark, corpus), most_windows=most_windows)
     got = {row.doc_id: (row.n_words, row.n_removed, SPACED.findall(row.text or "")) for row in left.collect()}
     wanted = plain_without_repeats(corpus)
     assert got == wanted
     assert sum(removed > 0 for _, removed, _ in wanted.values()) > 50
 
 
+def test_common_phrase_is_split_into_groups_that_fit(spark):
+    """A phrase in a third of all documents, with other words around it each time."""
+    draw = random.Random(6)
+    phrase = [f"common{i}" for i in range(19)]
+    rows = []
+    for doc_id in range(900):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(60)]
+        if doc_id % 3 == 0:
+            words[30:30] = phrase
+        rows.append((doc_id, " ".join(words)))
+    rows += [(900 + i, rows[3 * i][1]) for i in range(20)]
+    texts = documents(spark, rows).select("doc_id", "text")
+
+    def largest(most):
+        groups = repeated_text.suffix_groups(texts, most_windows=most).where("prints IS NOT NULL").groupBy("prefix")
+        return groups.agg(F.sum("windows").alias("windows")).agg(F.max("windows")).first()[0]
+
+    assert largest(10**6) > 1000
+    assert largest(200) <= 200
+    got = {row.doc_id: row.n_removed for row in repeated_text.remove_repeats(texts, most_windows=200).collect()}
+    assert got == {doc_id: removed for doc_id, (_, removed, _) in plain_without_repeats(rows).items()}
+
+
 def test_repeats_without_id_or_with_equal_ids(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(None, text), (1, text), (1, text), (2, text), (3, "other " + text)]
