@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from scanlane.operators.replay import replay_session_log
+from scanlane.plans import daily
 from scanlane.plans.daily import run_product_price_history, run_store_roll_forward_job, run_trip_funnel
 from scanlane.schemas import ROUTE_KINDS
 from scanlane.sources.lake import lake_path
@@ -81,6 +83,22 @@ def test_price_history(spark, path, whole_store):
     assert set(got) == {(*row[:3], naive(row[3]), naive(row[4])) for row in whole_store.price_periods()}
 
 
+def test_a_day_reads_only_its_own_requests(spark, path, monkeypatch):
+    """The log is sorted out by day once; a day doesn't read the other days' requests."""
+
+    class Seen(Exception):
+        pass
+
+    def stop(before, requests, replies):
+        raise Seen({row[0] for row in requests.select(F.regexp_extract(F.input_file_name(), "date=([^/]*)", 1)).distinct().collect()})
+
+    monkeypatch.setattr(daily, "roll_forward", stop)
+    monkeypatch.setattr(daily, "is_published", lambda *_: False)
+    with pytest.raises(Seen) as seen:
+        daily.daily_versions(spark, path)
+    assert seen.value.args[0] == {"2026-12-01"}
+
+
 def test_store_rolls_forward_day_by_day(spark, path, whole_store):
     got = run_store_roll_forward_job(spark, path)
     assert {r.date: tuple(r)[1:] for r in got.collect()} == whole_store.days
