@@ -83,26 +83,29 @@ def _trip_reason(*request_rules: Column) -> Column:
 
 
 def _syncs(requests: DataFrame, trips: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cart syncs with the rules applied that don't depend on earlier requests, and their lines at the prices of their moment."""
-    elements = cart_sync_elements(cart_sync_requests(requests)).drop("received_at", "path_param")
+    """Cart syncs with the rules applied that don't depend on earlier requests, and the ``lines`` of each at the prices of its moment."""
+    elements = cart_sync_elements(cart_sync_requests(requests), shown_price=True).drop("received_at", "path_param")
     catalog = catalog.withColumnRenamed("product_id", "_pid")
-    priced = elements.join(catalog, (F.col("product_id") == F.col("_pid")) & holds_at(in_order()), "left").drop("since", "until")
-    # Syncs and carts are both made of these rows: parse and price them once.
-    lines = materialize(priced.withColumnRenamed("price", "unit_price"))
+    priced = elements.join(catalog, (F.col("product_id") == F.col("_pid")) & holds_at(in_order()), "left")
     bad = F.col("position").isNotNull() & (F.col("_pid").isNull() | F.col("qty").isNull() | (F.col("qty") < 0))
-    per_sync = lines.groupBy("request_id").agg(
-        *[F.first(c).alias(c) for c in ("ts", "caller_id", "session_key", "line_count")],
-        F.max(bad).alias("_bad"),
-        F.count("product_id").alias("_ids"),
-        F.size(F.collect_set("product_id")).alias("_distinct_ids"),
-        weight_total(line_weight()).alias("total_weight"),
+    line = F.when(F.col("position").isNotNull(), F.struct("product_id", "qty", F.col("price").alias("unit_price"), "shown_price"))
+    # One row per sync, with its lines: they are regrouped where they were parsed, and carried on only for carts that last or are paid.
+    carts = materialize(
+        priced.groupBy("request_id").agg(
+            *[F.first(c).alias(c) for c in ("ts", "caller_id", "session_key", "line_count")],
+            F.max(bad).alias("_bad"),
+            weight_total(line_weight()).alias("total_weight"),
+            F.collect_list(line).alias("lines"),
+        )
     )
+    ids = F.array_compact("lines.product_id")
+    bad_line = F.col("_bad") | (F.size(ids) > F.size(F.array_distinct(ids)))
     early = _trip_reason(F.when(F.col("line_count").isNull(), F.lit("items_required")))
-    bad_line = F.col("_bad") | (F.col("_ids") > F.col("_distinct_ids"))
-    syncs = per_sync.join(trips, "session_key", "left").select(
-        "request_id", "ts", "caller_id", _trip_by_then(), "status", "line_count", "total_weight", early.alias("early"), bad_line.alias("bad_line")
+    judged = carts.withColumn("bad_line", bad_line).drop("lines", "_bad")
+    syncs = judged.join(trips, "session_key", "left").select(
+        "request_id", "ts", "caller_id", _trip_by_then(), "status", "line_count", "total_weight", early.alias("early"), "bad_line"
     )
-    return materialize(syncs), lines.where(F.col("position").isNotNull()).select("request_id", "product_id", "qty", "unit_price")
+    return materialize(syncs), carts.where("line_count > 0").select("request_id", "lines")
 
 
 def _checkouts(requests: DataFrame, trips: DataFrame) -> DataFrame:
@@ -137,13 +140,21 @@ def _carts_seen(syncs: DataFrame, checkouts: DataFrame, cart_lines: DataFrame, c
 
 
 def _totals(payable: DataFrame, lines: DataFrame, cart_lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """What each checkout's cart costs, and weighs by the catalog of its moment; products unknown by then don't count."""
-    synced = payable.where("synced").join(lines.withColumnRenamed("request_id", "cart_ref"), "cart_ref")
+    """What each checkout's cart costs, and weighs by the catalog of its moment; products unknown by then don't count.
+
+    ``mispriced`` has the lines charged at another price than the shopper's phone showed.  Stored carts have no shown prices.
+    """
+    synced = payable.where("synced").join(lines.withColumnRenamed("request_id", "cart_ref"), "cart_ref").select("request_id", "ts", F.inline("lines"))
     stored = payable.where("NOT synced").join(cart_lines.select("session_id", "product_id", "qty", "unit_price"), "session_id")
     columns = ["request_id", "ts", "product_id", "qty", "unit_price"]
-    seen = synced.select(*columns).unionByName(stored.select(*columns))
-    weighed = seen.join(catalog.drop("price"), (seen["product_id"] == catalog["product_id"]) & holds_at(in_order()))
-    return weighed.groupBy("request_id").agg(money_total(line_amount()).alias("total_amount"), weight_total(line_weight()).alias("_weight"))
+    seen = synced.select(*columns, "shown_price").unionByName(stored.select(*columns), allowMissingColumns=True)
+    weighed = seen.join(catalog.drop("price"), (seen["product_id"] == catalog["product_id"]) & holds_at(in_order())).drop(catalog["product_id"])
+    line = F.struct("product_id", "qty", "shown_price", F.col("unit_price").alias("charged_price"))
+    return weighed.groupBy("request_id").agg(
+        money_total(line_amount()).alias("total_amount"),
+        weight_total(line_weight()).alias("_weight"),
+        F.collect_list(F.when((F.col("qty") > 0) & (F.col("shown_price") != F.col("unit_price")), line)).alias("mispriced"),
+    )
 
 
 def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = None, catalog: DataFrame | None = None, accounts: DataFrame | None = None,
@@ -153,7 +164,7 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     Returns (outcomes, new_store, added): outcomes has request_id, ts,
     caller_id, kind ('session_open', 'cart_sync' or 'checkout'), session_id,
     reason (null when applied), a sync's line_count, a payment's
-    total_amount and the logged sync that wrote the paid cart (cart_ref, null for a stored cart).  The new store has the opened trips, the carts as
+    total_amount and the lines of the paid cart that were charged at another price than shown (mispriced: product_id, qty, shown_price and charged_price).  The new store has the opened trips, the carts as
     the replay leaves them, one payment per accepted checkout (totalled from
     the cart that checkout saw), an alert per accepted overweight sync and the
     trips' final status.  ``added`` holds just the new payments and alerts by
@@ -185,7 +196,7 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     )
     paid = early_or_frozen.join(totals, "request_id", "left").select(
         "request_id", "ts", "caller_id", "session_id", "method", "payment_phone", "total_amount", weight.alias("total_weight"), reason.alias("reason"),
-        F.when(reason.isNull(), F.col("frozen.cart_ref")).alias("cart_ref"),
+        F.when(reason.isNull(), F.col("mispriced")).alias("mispriced"),
     )
 
     active = F.coalesce(F.col("status") == "active", F.lit(False))
@@ -200,6 +211,7 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     deciding = synced.where("reason IS NULL OR reason = 'bad_line'")
     last = deciding.groupBy("session_id").agg(F.max_by(F.struct("request_id", "reason", F.col("ts").alias("scanned_at")), in_order()).alias("_last"))
     fresh = lines.join(last.where("_last.reason IS NULL").select("session_id", "_last.request_id", "_last.scanned_at"), "request_id")
+    fresh = fresh.select("session_id", "scanned_at", F.inline("lines")).drop("shown_price")
     new_lines = unique_ids_after(fresh, max_id(store.cart_lines) if first_id is None else F.lit(first_id)).select(*store.cart_lines.columns)
     cart_lines = store.cart_lines.join(last.select("session_id"), "session_id", "left_anti").unionByName(new_lines)
 
@@ -234,7 +246,7 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     outcomes = (
         opens.select(F.lit("session_open").alias("kind"), *common)
         .unionByName(synced.select(F.lit("cart_sync").alias("kind"), *common, "line_count"), allowMissingColumns=True)
-        .unionByName(paid.select(F.lit("checkout").alias("kind"), *common, "total_amount", "cart_ref"), allowMissingColumns=True)
+        .unionByName(paid.select(F.lit("checkout").alias("kind"), *common, "total_amount", "mispriced"), allowMissingColumns=True)
     )
     new_store = store.replace(
         shop_sessions=shop_sessions,

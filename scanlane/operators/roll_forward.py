@@ -21,15 +21,13 @@ class RolledStore:
     """What a batch of writes does to the store.
 
     outcomes has request_id, ts, kind and reason (null when applied) of every write.  ``changed`` holds whole
-    new tables, ``appended`` only the new rows of the other tables.  trips are the outcomes of ``replay_session_log``, and
-    catalog the prices by moment that it used.
+    new tables, ``appended`` only the new rows of the other tables.  trips are the outcomes of ``replay_session_log``.
     """
 
     outcomes: DataFrame
     changed: dict[str, DataFrame]
     appended: dict[str, DataFrame]
     trips: DataFrame
-    catalog: DataFrame
 
 
 def roll_forward(store, requests: DataFrame, replies: DataFrame) -> RolledStore:
@@ -88,7 +86,6 @@ def roll_forward(store, requests: DataFrame, replies: DataFrame) -> RolledStore:
         },
         {"accounts": accounts, "payments": added["payments"]},
         trips,
-        catalog,
     )
 
 

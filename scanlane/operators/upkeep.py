@@ -8,10 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.functions.keys import key_text, line_amount, money_total
-from scanlane.operators.catalog_history import holds_at
-from scanlane.operators.ordered import in_order
 from scanlane.schemas import LIVE_STATUSES, MISMATCH_ALERT_DETAIL, MISMATCH_ALERT_ICON, MISMATCH_ALERT_TITLE, MISMATCH_ALERT_TYPE
-from scanlane.sources.requests import cart_sync_elements, cart_sync_requests
 
 # ------------------------------------------------------------ forgotten trips
 
@@ -80,22 +77,16 @@ def merged_accounts(kept: DataFrame, shop_sessions: DataFrame, payments: DataFra
 # ---------------------------------------------------- wrongly charged carts
 
 
-def price_mismatches(outcomes: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def price_mismatches(outcomes: DataFrame) -> DataFrame:
     """Lines of paid carts whose price differs from the one that the shopper's phone showed.
 
-    ``outcomes`` are those of ``replay_session_log``, and ``catalog`` the prices by moment that it used.  One row per accepted checkout and product:
+    ``outcomes`` are those of ``replay_session_log``.  One row per accepted checkout and product:
     request_id, session_id, product_id, qty, shown_price, charged_price and overcharge, negative when the
     shopper paid less.  Carts that no logged sync wrote have no shown prices; lines without a quantity are left out.
     """
-    paid = outcomes.where("kind = 'checkout' AND reason IS NULL AND cart_ref IS NOT NULL").select("request_id", "session_id", "ts", "cart_ref")
-    syncs = requests.join(paid.select(F.col("cart_ref").alias("request_id")), "request_id", "left_semi")
-    lines = cart_sync_elements(cart_sync_requests(syncs), shown_price=True).where("qty > 0 AND shown_price IS NOT NULL")
-    charged = lines.join(catalog, "product_id").where(holds_at(in_order())).where("shown_price <> price")
-    charged = charged.select(F.col("request_id").alias("cart_ref"), "product_id", "qty", "shown_price", F.col("price").alias("charged_price"))
+    lines = outcomes.where("kind = 'checkout' AND reason IS NULL").select("request_id", "session_id", "ts", F.inline("mispriced"))
     overcharge = F.col("qty") * (F.col("charged_price") - F.col("shown_price"))
-    return paid.join(charged, "cart_ref").select(
-        "request_id", "session_id", "product_id", "qty", "shown_price", "charged_price", overcharge.alias("overcharge"), "ts"
-    )
+    return lines.select("request_id", "session_id", "product_id", "qty", "shown_price", "charged_price", overcharge.alias("overcharge"), "ts")
 
 
 def mismatch_alert_rows(mismatches: DataFrame) -> DataFrame:

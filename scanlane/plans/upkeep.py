@@ -65,7 +65,7 @@ def run_price_mismatch_job(spark: SparkSession, path: str) -> DataFrame:
 
     def work(store: Store) -> Change:
         rolled = roll_forward(store, requests, replies)
-        found = materialize(upkeep.price_mismatches(rolled.trips, requests, rolled.catalog))
+        found = materialize(upkeep.price_mismatches(rolled.trips))
         alerts = materialize(rolled.changed["alerts"])
         raised = unique_ids_after(upkeep.mismatch_alert_rows(found), changes.max_id(alerts))
         return Change({**rolled.changed, "alerts": alerts.unionByName(raised)}, rolled.appended, lambda _: found.drop("ts"))

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from scanlane.operators.replay import replay_session_log
+from scanlane.operators.catalog_history import stored_catalog
+from scanlane.operators.replay import _syncs, _trips, judge_opens, replay_session_log
+from scanlane.operators.upkeep import price_mismatches
 from scanlane.sources.requests import parse_cart_sync_lines, read_api_requests
 from scanlane.sources.store import load_store
 
 from .plain_store import TABLES, PlainStore, rows_of
+from .tiny import JSON, build_store, requests_frame
+
+SYNC, CHECKOUT = "PUT /api/sessions/:id/items", "POST /api/sessions/:id/checkout"
+# Made up for the test: a cart whose phone shows one wrong price and one line without any, then its checkout.
+CART = '{"items":[{"product_id":1,"qty":2,"unit_price":400},{"product_id":2,"qty":"1","unit_price":870},{"product_id":3,"qty":1}]}'
+PAID = [
+    (1, "01-30 12:00:00", 2, SYNC, "SESS-2", JSON, CART),
+    (2, "01-30 12:00:01", 2, SYNC, "SESS-2", JSON, '{"items":[]}'),
+    (3, "01-30 12:00:02", 2, SYNC, "SESS-2", JSON, CART),
+    (4, "01-30 12:00:03", 2, CHECKOUT, "SESS-2", JSON, '{"payment_method":"momo"}'),
+]
 
 
 def test_replay_without_replies(spark, data_dir):
@@ -43,3 +56,18 @@ def test_replay_raises_an_alert_per_accepted_overweight_sync(spark, data_dir):
     heavy = Counter(trip[request] for request, total in weight.items() if total > 5)
     assert heavy and Counter(r.session_id for r in added["alerts"].collect()) == heavy
     assert new_store.alerts.count() == store.alerts.count() + sum(heavy.values())
+
+
+def test_a_sync_keeps_its_lines_in_one_row(spark):
+    """However many lines carts have, later steps move a row per sync."""
+    store, requests = build_store(spark), requests_frame(spark, PAID)
+    syncs, lines = _syncs(requests, _trips(store.shop_sessions, judge_opens(requests, store.accounts)), stored_catalog(store.products))
+    assert syncs.count() == 3
+    got = {r.request_id: sorted((x.product_id, x.qty, x.unit_price) for x in r.lines) for r in lines.collect()}
+    assert lines.count() == 2 and got == {i: [(1, 2, 410), (2, 1, 870), (3, 1, 330)] for i in (1, 3)}
+
+
+def test_mispriced_lines_come_with_the_outcomes(spark):
+    """The log isn't read again to find what the phone showed."""
+    outcomes, _, _ = replay_session_log(build_store(spark), requests_frame(spark, PAID))
+    assert [tuple(r)[:7] for r in price_mismatches(outcomes).collect()] == [(4, "SESS-2", 1, 2, 400, 410, 20)]
