@@ -27,9 +27,9 @@ from scanlane.functions.keys import key_text, line_amount, line_weight, money_to
 from scanlane.operators.catalog_history import MOMENT, always, holds_at, stored_catalog
 from scanlane.operators.changes import max_id, weight_alert_rows
 from scanlane.operators.ordered import in_order, with_previous
-from scanlane.schemas import PAYMENT_ID_PREFIX, PAYMENT_METHODS, ROUTE_SESSION_OPEN, SESSION_ID_PREFIX
+from scanlane.schemas import PAYMENT_ID_PREFIX, PAYMENT_METHODS, ROUTE_SESSION_OPEN, SESSION_ID_PREFIX, WEIGHT_SUM
 from scanlane.sources.lake import at_once, materialize
-from scanlane.sources.requests import cart_sync_elements, cart_sync_requests, checkout_requests, distinct_requests
+from scanlane.sources.requests import cart_sync_carts, cart_sync_requests, checkout_requests, distinct_requests
 
 #: Checkouts that fail for one of these reasons have already moved their trip to 'paying'.
 PAYMENT_FAILURES = ("bad_method", "bad_weight")
@@ -84,28 +84,32 @@ def _trip_reason(*request_rules: Column) -> Column:
 
 def _syncs(requests: DataFrame, trips: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cart syncs with the rules applied that don't depend on earlier requests, and the ``lines`` of each at the prices of its moment."""
-    elements = cart_sync_elements(cart_sync_requests(requests), shown_price=True).drop("received_at", "path_param")
+    carts = materialize(cart_sync_carts(cart_sync_requests(requests)).drop("received_at", "path_param"))
     catalog = catalog.withColumnRenamed("product_id", "_pid")
-    priced = elements.join(catalog, (F.col("product_id") == F.col("_pid")) & holds_at(in_order()), "left")
-    bad = F.col("position").isNotNull() & (F.col("_pid").isNull() | F.col("qty").isNull() | (F.col("qty") < 0))
-    line = F.when(F.col("position").isNotNull(), F.struct("product_id", "qty", F.col("price").alias("unit_price"), "shown_price"))
-    # One row per sync, with its lines: they are regrouped where they were parsed, and carried on only for carts that last or are paid.
-    carts = materialize(
-        priced.groupBy("request_id").agg(
-            *[F.first(c).alias(c) for c in ("ts", "caller_id", "session_key", "line_count")],
-            F.max(bad).alias("_bad"),
-            weight_total(line_weight()).alias("total_weight"),
-            F.collect_list(line).alias("lines"),
-        )
+    known = (F.col("product_id") == F.col("_pid")) & holds_at(in_order())
+
+    # All lines meet the catalog with no more than their product and quantity.
+    each = carts.select("request_id", "ts", F.inline("lines")).drop("shown_price")
+    checked = each.join(catalog.drop("price"), known, "left").groupBy("request_id").agg(
+        F.max(F.col("_pid").isNull()).alias("_unknown"), F.sum(line_weight()).alias("_weight")
     )
     ids = F.array_compact("lines.product_id")
-    bad_line = F.col("_bad") | (F.size(ids) > F.size(F.array_distinct(ids)))
+    wrong = F.exists("lines", lambda line: line["product_id"].isNull() | line["qty"].isNull() | (line["qty"] < 0))
+    own = carts.select(
+        "request_id", "ts", "caller_id", "session_key", F.array_size("lines").alias("line_count"),
+        (wrong | (F.size(ids) > F.size(F.array_distinct(ids)))).alias("_wrong"),
+    )
     early = _trip_reason(F.when(F.col("line_count").isNull(), F.lit("items_required")))
-    judged = carts.withColumn("bad_line", bad_line).drop("lines", "_bad")
-    syncs = judged.join(trips, "session_key", "left").select(
-        "request_id", "ts", "caller_id", _trip_by_then(), "status", "line_count", "total_weight", early.alias("early"), "bad_line"
+    bad_line = F.coalesce(F.col("_wrong"), F.lit(False)) | F.coalesce(F.col("_unknown"), F.lit(False))
+    syncs = own.join(checked, "request_id", "left").join(trips, "session_key", "left").select(
+        "request_id", "ts", "caller_id", _trip_by_then(), "status", "line_count",
+        F.coalesce("_weight", F.lit(0)).cast(WEIGHT_SUM).alias("total_weight"), early.alias("early"), bad_line.alias("bad_line"),
     )
-    return materialize(syncs), carts.where("line_count > 0").select("request_id", "lines")
+
+    # Few carts last or are paid.  Callers name them with ``isin``, which Spark applies before lines are priced; a semi join would come after.
+    line = F.struct("product_id", "qty", F.col("price").alias("unit_price"), "shown_price")
+    priced = carts.select("request_id", "ts", F.inline("lines")).join(catalog.drop("weight_kg"), known, "left")
+    return materialize(syncs), priced.groupBy("request_id").agg(F.collect_list(line).alias("lines"))
 
 
 def _checkouts(requests: DataFrame, trips: DataFrame) -> DataFrame:
@@ -186,6 +190,22 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     )
     early_or_frozen = checkouts.join(freeze, "session_id", "left").withColumn("frozen_by_then", F.coalesce(F.col("freeze") <= in_order(), F.lit(False)))
     payable = early_or_frozen.where(F.col("early").isNull() & F.col("frozen_by_then") & F.col("method").isNotNull())
+
+    active = F.coalesce(F.col("status") == "active", F.lit(False))
+    in_time = F.col("freeze").isNull() | (in_order() < F.col("freeze"))
+    sync_reason = F.coalesce(
+        F.col("early"), F.when(~active | ~in_time, F.lit("not_active")), F.when(F.col("bad_line"), F.lit("bad_line"))
+    )
+    synced = materialize(syncs.join(freeze.drop("frozen"), "session_id", "left").withColumn("reason", sync_reason).drop("early", "status", "freeze"))
+
+    # Each trip's last sync that reached the store decides its new cart; a 'bad_line' one leaves it empty.
+    deciding = synced.where("reason IS NULL OR reason = 'bad_line'")
+    last = materialize(
+        deciding.groupBy("session_id").agg(F.max_by(F.struct("request_id", "reason", F.col("ts").alias("scanned_at")), in_order()).alias("_last"))
+    )
+    wanted = last.where("_last.reason IS NULL").select("_last.request_id").union(freeze.where("frozen.synced").select("frozen.cart_ref"))
+    lines = materialize(lines.where(F.col("request_id").isin(wanted)))
+
     totals = _totals(payable.select("request_id", "ts", "session_id", "frozen.*"), lines, store.cart_lines, catalog)
     weight = F.col("_weight").try_cast("decimal(8,3)")
     reason = (
@@ -194,22 +214,11 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
         .when(F.col("method").isNull(), F.lit("bad_method"))
         .when(weight.isNull(), F.lit("bad_weight"))
     )
-    paid = early_or_frozen.join(totals, "request_id", "left").select(
+    paid = materialize(early_or_frozen.join(totals, "request_id", "left").select(
         "request_id", "ts", "caller_id", "session_id", "method", "payment_phone", "total_amount", weight.alias("total_weight"), reason.alias("reason"),
         F.when(reason.isNull(), F.col("mispriced")).alias("mispriced"),
-    )
+    ))
 
-    active = F.coalesce(F.col("status") == "active", F.lit(False))
-    in_time = F.col("freeze").isNull() | (in_order() < F.col("freeze"))
-    sync_reason = F.coalesce(
-        F.col("early"), F.when(~active | ~in_time, F.lit("not_active")), F.when(F.col("bad_line"), F.lit("bad_line"))
-    )
-    synced = syncs.join(freeze.drop("frozen"), "session_id", "left").withColumn("reason", sync_reason).drop("early", "status", "freeze")
-    paid, synced = at_once(lambda: materialize(paid), lambda: materialize(synced))
-
-    # New carts: each trip's last sync that reached the store decides; a 'bad_line' one leaves the cart empty.
-    deciding = synced.where("reason IS NULL OR reason = 'bad_line'")
-    last = deciding.groupBy("session_id").agg(F.max_by(F.struct("request_id", "reason", F.col("ts").alias("scanned_at")), in_order()).alias("_last"))
     fresh = lines.join(last.where("_last.reason IS NULL").select("session_id", "_last.request_id", "_last.scanned_at"), "request_id")
     fresh = fresh.select("session_id", "scanned_at", F.inline("lines")).drop("shown_price")
     new_lines = unique_ids_after(fresh, max_id(store.cart_lines) if first_id is None else F.lit(first_id)).select(*store.cart_lines.columns)

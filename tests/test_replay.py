@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from scanlane.operators.catalog_history import stored_catalog
 from scanlane.operators.replay import _syncs, _trips, judge_opens, replay_session_log
 from scanlane.operators.upkeep import price_mismatches
-from scanlane.sources.requests import parse_cart_sync_lines, read_api_requests
+from scanlane.sources.requests import cart_sync_carts, cart_sync_elements, cart_sync_requests, parse_cart_sync_lines, read_api_requests
 from scanlane.sources.store import load_store
 
 from .plain_store import TABLES, PlainStore, rows_of
@@ -67,6 +69,28 @@ def test_a_sync_keeps_its_lines_in_one_row(spark):
     assert lines.count() == 2 and got == {i: [(1, 2, 410), (2, 1, 870), (3, 1, 330)] for i in (1, 3)}
 
 
+def test_only_carts_that_are_asked_for_are_priced_and_regrouped(spark, capsys):
+    store, requests = build_store(spark), requests_frame(spark, PAID)
+    _, lines = _syncs(requests, _trips(store.shop_sessions, judge_opens(requests, store.accounts)), stored_catalog(store.products))
+    asked = lines.where(F.col("request_id").isin(spark.createDataFrame([(3,)], "request_id bigint")))
+    assert [r.request_id for r in asked.collect()] == [3]
+    asked.explain("extended")
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    assert 0 <= plan.index("Aggregate") < plan.index("Generate") < plan.index("LeftSemi")
+
+
+def test_lines_of_a_cart_are_read_as_single_elements_are(spark):
+    # Made up for the test: items that are no objects, and values of the wrong kind.
+    items = '[5,null,{"qty":2},"x",[1],{"product_id":"7","qty":2.0,"unit_price":1,"z":{}},{"product_id":{"a":1},"qty":null}]'
+    bodies = ['{"items":%s}' % items, '{"items":[]}', '{"items":{}}', '{"items":[]} x']
+    syncs = cart_sync_requests(requests_frame(spark, [(i, "01-30 12:00:00", 2, SYNC, "SESS-2", JSON, body) for i, body in enumerate(bodies)]))
+    carts = {r.request_id: r.lines for r in cart_sync_carts(syncs).collect()}
+    elements = cart_sync_elements(syncs).where("position IS NOT NULL").orderBy("position").collect()
+    assert [(x.product_id, x.qty) for x in carts[0]] == [(r.product_id, r.qty) for r in elements]
+    assert [x.shown_price for x in carts[0]] == [None] * 5 + [1, None]
+    assert carts[1] == [] and carts[2] is None and carts[3] is None
+
+
 def test_mispriced_lines_come_with_the_outcomes(spark):
     """The log isn't read again to find what the phone showed."""
     outcomes, _, _ = replay_session_log(build_store(spark), requests_frame(spark, PAID))
