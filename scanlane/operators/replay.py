@@ -35,13 +35,13 @@ from scanlane.sources.requests import cart_sync_carts, cart_sync_requests, check
 PAYMENT_FAILURES = ("bad_method", "bad_weight")
 
 
-def judge_opens(requests: DataFrame, accounts: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+def judge_opens(requests: DataFrame, accounts: DataFrame, replies: DataFrame | None = None, repeats: bool = True) -> DataFrame:
     """Trip opens with their new trip's id, or the reason why there is none.
 
     ``accounts`` has id and, for accounts made within the log, the moment ``since`` which they exist.  With ``replies`` (request_id and session_id) a trip
     has the id that the server returned, and an open without a reply has failed; otherwise ids are made up.
     """
-    opens = distinct_requests(requests, ROUTE_SESSION_OPEN).select("request_id", "ts", "caller_id")
+    opens = distinct_requests(requests, ROUTE_SESSION_OPEN, repeats=repeats).select("request_id", "ts", "caller_id")
     since = F.col("since") if "since" in accounts.columns else always()
     known = accounts.select(F.col("id").alias("caller_id"), since.alias("_since"))
     opens = opens.join(known, "caller_id", "left").withColumn("_known", F.col("_since") < in_order())
@@ -82,9 +82,9 @@ def _trip_reason(*request_rules: Column) -> Column:
     )
 
 
-def _syncs(requests: DataFrame, trips: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _syncs(requests: DataFrame, trips: DataFrame, catalog: DataFrame, repeats: bool = True) -> tuple[DataFrame, DataFrame]:
     """Cart syncs with the rules applied that don't depend on earlier requests, and the ``lines`` of each at the prices of its moment."""
-    carts = materialize(cart_sync_carts(cart_sync_requests(requests)).drop("received_at", "path_param"))
+    carts = materialize(cart_sync_carts(cart_sync_requests(requests, repeats)).drop("received_at", "path_param"))
     catalog = catalog.withColumnRenamed("product_id", "_pid")
     known = (F.col("product_id") == F.col("_pid")) & holds_at(in_order())
 
@@ -112,11 +112,11 @@ def _syncs(requests: DataFrame, trips: DataFrame, catalog: DataFrame) -> tuple[D
     return materialize(syncs), priced.groupBy("request_id").agg(F.collect_list(line).alias("lines"))
 
 
-def _checkouts(requests: DataFrame, trips: DataFrame) -> DataFrame:
+def _checkouts(requests: DataFrame, trips: DataFrame, repeats: bool = True) -> DataFrame:
     method = F.lower(F.rtrim("method_sent"))
     early = _trip_reason(F.when(~F.col("has_method"), F.lit("method_required")))
     return materialize(
-        checkout_requests(requests).join(trips, "session_key", "left").select(
+        checkout_requests(requests, repeats).join(trips, "session_key", "left").select(
             "request_id", "ts", "caller_id", _trip_by_then(), "status", "payment_phone", early.alias("early"),
             F.when(method.isin(*PAYMENT_METHODS), method).alias("method"),
         )
@@ -162,7 +162,7 @@ def _totals(payable: DataFrame, lines: DataFrame, cart_lines: DataFrame, catalog
 
 
 def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = None, catalog: DataFrame | None = None, accounts: DataFrame | None = None,
-                       first_id: int | None = None):
+                       first_id: int | None = None, repeats: bool = True):
     """Replay opens, syncs and checkouts against ``store``.
 
     Returns (outcomes, new_store, added): outcomes has request_id, ts,
@@ -177,12 +177,12 @@ def replay_session_log(store, requests: DataFrame, replies: DataFrame | None = N
     ``replies`` link opens to the trips they opened (see ``judge_opens``), so later requests of the log can fill and pay them.
     ``catalog`` gives prices and weights by moment (see ``catalog_periods``), and ``accounts`` the accounts by moment;
     without them the store's stand for the whole log.  New cart lines and alerts are numbered after
-    ``first_id``, or after the largest stored id.
+    ``first_id``, or after the largest stored id.  Pass ``repeats=False`` if ``requests`` has each request once.
     """
     catalog = stored_catalog(store.products) if catalog is None else catalog
-    opens = materialize(judge_opens(requests, store.accounts if accounts is None else accounts, replies))
+    opens = materialize(judge_opens(requests, store.accounts if accounts is None else accounts, replies, repeats))
     trips = materialize(_trips(store.shop_sessions, opens))
-    (syncs, lines), checkouts = at_once(lambda: _syncs(requests, trips, catalog), lambda: _checkouts(requests, trips))
+    (syncs, lines), checkouts = at_once(lambda: _syncs(requests, trips, catalog, repeats), lambda: _checkouts(requests, trips, repeats))
 
     carts = materialize(_carts_seen(syncs, checkouts, store.cart_lines, catalog))
     freeze = materialize(

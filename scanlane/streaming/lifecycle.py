@@ -68,7 +68,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot:
             **{name: read_table_at(spark, ",".join(own[b] for b in touched if b in own), name) for name, own in held.items()}
         )
     # Ids of different batches never meet, so no batch has to look for the largest one.
-    outcomes, new_store, added = replay_session_log(store, batch, first_id=(batch_id + 1) << BATCH_ID_BITS)
+    # The stream has dropped repeated requests already.
+    outcomes, new_store, added = replay_session_log(store, batch, first_id=(batch_id + 1) << BATCH_ID_BITS, repeats=False)
     outcomes.select("request_id", "kind", "session_id", "reason").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
     for name, own in held.items():
         written = write_buckets(new_store.tables()[name], name, f"{root}/{label}/{name}", buckets)

@@ -91,6 +91,32 @@ def test_lines_of_a_cart_are_read_as_single_elements_are(spark):
     assert carts[1] == [] and carts[2] is None and carts[3] is None
 
 
+def test_whole_numbers_are_read_by_schema_and_as_all_others_are(spark, capsys):
+    # Made up for the test: whole numbers in every spelling, near misses, and a very long cart.
+    line = '{"product_id":%s,"qty":%s,"unit_price":400}'
+    values = ["0", "-0", "-7", "007", '"007"', '"-0"', "1.0", '"1.0"', "1e2", '" 1"', '""', "9" * 18, "9" * 19, "9" * 25, f'"{"9" * 19}"', "true", "null"]
+    bodies = ['{"items":[%s]}' % (line % (value, 2)) for value in values]
+    bodies += ['{"items":[{}]}', '{"items":[{"qty":1,"qty":"2"}]}', '\t{ "items" :\n[ {"qty" : 1} , {"product_id":3 } ] } ', '{"items":[{"qty":\f1}]}', '{"items":[{"qty":1},]}']
+    bodies.append('{"items":[%s]}' % ",".join(line % (i, f'"{i}"') for i in range(20_000)))
+    syncs = cart_sync_requests(requests_frame(spark, [(i, "01-30 12:00:00", 2, SYNC, "SESS-2", JSON, body) for i, body in enumerate(bodies)]))
+    carts = cart_sync_carts(syncs)
+    got = {r.request_id: [(x.product_id, x.qty) for x in r.lines or []] for r in carts.collect()}
+    wanted = defaultdict(list)
+    for r in cart_sync_elements(syncs).where("position IS NOT NULL").orderBy("request_id", "position").collect():
+        wanted[r.request_id].append((r.product_id, r.qty))
+    assert got == {i: wanted[i] for i in range(len(bodies))}
+    assert len(got[len(bodies) - 1]) == 20_000
+    carts.explain()
+    assert "from_json" in capsys.readouterr().out
+
+
+def test_requests_without_repeats_are_not_shuffled_to_find_some(spark, capsys):
+    carts = cart_sync_carts(cart_sync_requests(requests_frame(spark, PAID), repeats=False))
+    assert carts.count() == 3
+    carts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_mispriced_lines_come_with_the_outcomes(spark):
     """The log isn't read again to find what the phone showed."""
     outcomes, _, _ = replay_session_log(build_store(spark), requests_frame(spark, PAID))
