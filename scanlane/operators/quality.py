@@ -23,6 +23,10 @@ from scanlane.schemas import (
     STORE_TABLES,
     UNSIGNED_MAX,
 )
+from scanlane.sources.lake import at_once
+
+#: Rows of a table per task that counts its key values.
+VALUES_PER_TASK = 500_000
 
 # Column rules of the store schema, per table: (column, rule, argument).
 # not_null takes no argument; enum takes the allowed spellings; range is
@@ -163,10 +167,12 @@ def orphan_rows(store) -> DataFrame:
     return out
 
 
-def _dupes(df: DataFrame, key_name: str, value: Column, present: Column) -> DataFrame:
+def _dupes(df: DataFrame, key_name: str, value: Column, present: Column, parts: int) -> DataFrame:
     return (
         df.where(present)
-        .groupBy(value.alias("key_value"))
+        .select(value.alias("key_value"))
+        .repartition(parts, "key_value")
+        .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .select(F.lit(key_name).alias("key_name"), "key_value", "occurrences")
@@ -185,24 +191,29 @@ def duplicate_keys(store) -> DataFrame:
     """Key values held by two or more rows, for the six primary and four unique keys.
 
     Strings compare ignoring case and trailing spaces and are reported in that
-    form; nulls are ignored.  Grouping is partially aggregated, so a value held
-    by very many rows is counted map-side first.
+    form; nulls are ignored.  Nearly every value is held by one row, so counting
+    before the shuffle would only keep a whole file's values in memory.  Values
+    are dealt out first, to more tasks the more rows a table has.
     """
+    tables = store.tables()
+    sizes = dict(zip(tables, at_once(*[df.count for df in tables.values()]), strict=True))
     pair_value = F.concat_ws("|", key_text("session_id"), F.col("product_id").cast("string"))
     pair_present = F.col("session_id").isNotNull() & F.col("product_id").isNotNull()
     specs = [
-        (store.accounts, "accounts.id", *_id_key("id")),
-        (store.accounts, "accounts.phone", *_text_key("phone")),
-        (store.products, "products.id", *_id_key("id")),
-        (store.products, "products.code", *_text_key("code")),
-        (store.products, "products.barcode", *_text_key("barcode")),
-        (store.shop_sessions, "shop_sessions.id", *_text_key("id")),
-        (store.cart_lines, "cart_lines.id", *_id_key("id")),
-        (store.cart_lines, "cart_lines (session_id, product_id)", pair_value, pair_present),
-        (store.payments, "payments.id", *_text_key("id")),
-        (store.alerts, "alerts.id", *_id_key("id")),
+        ("accounts", "accounts.id", *_id_key("id")),
+        ("accounts", "accounts.phone", *_text_key("phone")),
+        ("products", "products.id", *_id_key("id")),
+        ("products", "products.code", *_text_key("code")),
+        ("products", "products.barcode", *_text_key("barcode")),
+        ("shop_sessions", "shop_sessions.id", *_text_key("id")),
+        ("cart_lines", "cart_lines.id", *_id_key("id")),
+        ("cart_lines", "cart_lines (session_id, product_id)", pair_value, pair_present),
+        ("payments", "payments.id", *_text_key("id")),
+        ("alerts", "alerts.id", *_id_key("id")),
+    ]
+    parts = [
+        _dupes(tables[table], name, value, present, 1 + sizes[table] // VALUES_PER_TASK) for table, name, value, present in specs
     ]
-    parts = [_dupes(df, name, value, present) for df, name, value, present in specs]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
