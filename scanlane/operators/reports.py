@@ -246,6 +246,13 @@ def _json_payload(df: DataFrame, section: str, key) -> DataFrame:
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def dashboard_lines(store, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The cart lines that the dashboard shows or sums: those of live trips and of trips completed on ``as_of``."""
+    done = (F.col("status") == "completed") & on_utc_day("ended_at", as_of)
+    shown = store.shop_sessions.where(F.col("status").isin(*LIVE_STATUSES) | done).select(F.col("id").alias("session_id"))
+    return store.cart_lines.join(shown, "session_id", "left_semi").select(*store.cart_lines.columns)
+
+
 def dashboard_snapshot(store, as_of: str | dt.date = DEFAULT_AS_OF, open_k: int = 20) -> DataFrame:
     """The whole admin dashboard as one table of (section, item_key, JSON payload).
 

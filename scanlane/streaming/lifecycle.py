@@ -20,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from scanlane.functions.ids import hashed_id
 from scanlane.functions.keys import utc_date
 from scanlane.operators.replay import replay_session_log
-from scanlane.operators.reports import dashboard_snapshot
+from scanlane.operators.reports import dashboard_lines, dashboard_snapshot
 from scanlane.schemas import ROUTE_CART_SYNC, ROUTE_CHECKOUT, ROUTE_SESSION_OPEN, SESSION_ID_PREFIX
 from scanlane.sources.buckets import TRIP_COLUMN, bucket_of, folders_by_bucket, write_buckets
+from scanlane.sources.lake import materialize
 from scanlane.sources.store import Store
 from scanlane.sources.versions import locations, manifest, merge_appended, publish, read_table_at, read_version
 from scanlane.streaming.streams import cached_batch, read_batches, request_stream, run_stream
@@ -60,7 +61,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot:
     where they are; new payments and alerts are appended, and their small folders merged now and then.
     """
     located = locations(spark, root, previous, snapshot)
-    touched = touched_buckets(batch, buckets)
+    # Without a previous version there are no buckets to keep.
+    touched = touched_buckets(batch, buckets) if previous else []
     held = {name: folders_by_bucket(located[name]) for name in TRIP_COLUMN}
     store = Store(**{name: read_table_at(spark, at, name) for name, at in located.items()})
     if previous:
@@ -95,7 +97,9 @@ def lifecycle_sink(snapshot: str, root: str, prefix: str, out: str, dashboard_ou
         if dashboard_out:
             day = batch.agg(F.max(utc_date("ts"))).first()[0]
             if day is not None:
-                board = dashboard_snapshot(read_version(spark, root, label), day)
+                store = read_version(spark, root, label)
+                # Most carts are of trips long over: pick the others once, instead of in every section.
+                board = dashboard_snapshot(store.replace(cart_lines=materialize(dashboard_lines(store, day))), day)
                 board.write.mode("overwrite").parquet(f"{dashboard_out}/batch={batch_id}")
         batch.unpersist()
 

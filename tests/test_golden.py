@@ -83,3 +83,11 @@ def test_trips_per_account(spark):
     store = build_store(spark)
     got = {r.id: r.approx_sessions for r in reports.approx_user_sessions(store.accounts, store.shop_sessions).collect()}
     assert got == {1: 0, 2: 4, 3: 4}
+
+
+def test_dashboard_needs_only_the_lines_of_live_and_just_completed_trips(spark):
+    s = build_store(spark)
+    lines = reports.dashboard_lines(s, AS_OF)
+    assert {r.session_id for r in lines.collect()} == {"SESS-1", "SESS-2", "SESS-3", "SESS-5"}
+    whole, picked = (reports.dashboard_snapshot(x, AS_OF) for x in (s, s.replace(cart_lines=lines)))
+    assert sorted(map(tuple, picked.collect())) == sorted(map(tuple, whole.collect()))
